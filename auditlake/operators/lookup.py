@@ -1,0 +1,29 @@
+"""Choosing how a lookup table is joined.
+
+A lookup (dimension) table is broadcast only after its row count has been
+checked against a bound; above the bound it is joined by shuffle, with
+adaptive execution splitting skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are sent whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def sized_for_broadcast(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``lookup`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count runs as one small job over the lookup table alone.  Larger
+    tables are returned unchanged and joined by shuffle.
+    """
+    bound = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
+    if bound <= 0:
+        return lookup
+    n = lookup.limit(bound + 1).count()
+    if n <= bound:
+        return F.broadcast(lookup)
+    return lookup

@@ -134,3 +134,77 @@ def search_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.search_events(_events(spark, data_dir), type="ssh", severity="high", host="app", page_no=1)
+
+
+# --- log normalisation -------------------------------------------------------
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "log_lines")
+
+
+def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "accounts")
+
+
+def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators import logs as L
+
+    return L.clean_lines(_lines(spark, data_dir))
+
+
+def audit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators import logs as L
+
+    return L.audit_fields(_lines(spark, data_dir))
+
+
+def audit_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators import logs as L
+
+    return L.audit_classify(_lines(spark, data_dir))
+
+
+def resolve_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators import logs as L
+
+    return L.resolve_users(_lines(spark, data_dir), _accounts(spark, data_dir))
+
+
+def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators import logs as L
+
+    return L.audit_events(_lines(spark, data_dir), _accounts(spark, data_dir))
+
+
+def syslog_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators import logs as L
+
+    return L.syslog_classify(_lines(spark, data_dir))
+
+
+def syslog_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators import logs as L
+
+    return L.syslog_events(_lines(spark, data_dir))
+
+
+def shell_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators import logs as L
+
+    return L.shell_events(_lines(spark, data_dir))
+
+
+def generic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators import logs as L
+
+    return L.generic_events(_lines(spark, data_dir))
+
+
+def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalise every landed line and write the event table; returns the written events."""
+    from auditlake.operators import logs as L
+    from auditlake.session import work_dir
+
+    events = L.ingest_log_lines(_lines(spark, data_dir), _accounts(spark, data_dir))
+    return L.write_events(events, work_dir(spark, "events"))
