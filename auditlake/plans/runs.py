@@ -208,3 +208,127 @@ def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     events = L.ingest_log_lines(_lines(spark, data_dir), _accounts(spark, data_dir))
     return L.write_events(events, work_dir(spark, "events"))
+
+
+# --- document store ----------------------------------------------------------
+
+# Filters of the document lookups, as a client of the store writes them.
+FIND_FILTERS = {
+    "find": {"$or": [{"severity": "High"}, {"threshold": {"$gt": 40}}]},
+    "find_eq": {"port": 22},
+    "find_eq_null": {"age": None},
+    "find_eq_nested": {"tags": ["prod", "linux"]},
+    "find_gt": {"age": {"$gt": 30}},
+    "find_lt": {"threshold": {"$lt": 10}},
+    "find_range": {"age": {"$gt": 18, "$lt": 65}},
+    "find_like": {"name": {"$like": "web-%"}},
+    "find_in": {"port": {"$in": [22, "443", None]}},
+    "find_exists": {"Port": {}},
+    "find_all_fields": {"enabled": True, "port": 22, "addr.dc": "dc-east"},
+    "find_and": {"$and": [{"enabled": True}, {"$or": [{"port": 22}, {"port": 443}]}], "collection": "x"},
+    "find_or": {"$or": [{"severity": "critical"}, {"threshold": {"$gt": 40}}], "enabled": True},
+    "find_unknown_operator": {
+        "$or": [{"age": {"$gte": 30}}, {"port": {"$ne": 22}}, {"addr": {"dc": "dc-east"}}]
+    },
+}
+DELETE_FILTER = {"enabled": False}
+CLUSTER_FIELD = "port"
+
+
+def _doc_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "doc_store")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose body is a JSON object; rejected rows go to a quarantine folder."""
+    from auditlake.sources.documents import read_documents as read
+    from auditlake.session import work_dir
+
+    docs = read(_doc_store(spark, data_dir), quarantine=work_dir(spark, "quarantine"))
+    return docs.select("_id", "collection", "body")
+
+
+def _find(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        from auditlake.operators.documents import find_documents
+
+        return find_documents(_doc_store(spark, data_dir), FIND_FILTERS[name])
+
+    job.__name__ = name
+    job.__doc__ = f"Documents of doc_store matching {FIND_FILTERS[name]!r}."
+    return job
+
+
+find = _find("find")
+find_eq = _find("find_eq")
+find_eq_null = _find("find_eq_null")
+find_eq_nested = _find("find_eq_nested")
+find_gt = _find("find_gt")
+find_lt = _find("find_lt")
+find_range = _find("find_range")
+find_like = _find("find_like")
+find_in = _find("find_in")
+find_exists = _find("find_exists")
+find_all_fields = _find("find_all_fields")
+find_and = _find("find_and")
+find_or = _find("find_or")
+find_unknown_operator = _find("find_unknown_operator")
+
+
+def insert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the accepted doc_store rows as one batch into a new collection table."""
+    from auditlake.operators.documents import insert_documents as insert
+    from auditlake.session import work_dir
+
+    result = insert(
+        _doc_store(spark, data_dir), work_dir(spark, "collection"), batch_id="doc_store-import"
+    )
+    return result.inserted
+
+
+def delete_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove disabled documents; the remaining ones form the new table version."""
+    from auditlake.operators.documents import delete_documents as delete
+    from auditlake.session import work_dir
+
+    result = delete(_doc_store(spark, data_dir), DELETE_FILTER, work_dir(spark, "collection"))
+    return result.remaining
+
+
+def cluster_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the collection ordered by ``port``; returns its documents."""
+    from auditlake.operators.documents import DOC_COLUMNS, cluster_by as layout
+    from auditlake.session import work_dir
+
+    table = layout(_doc_store(spark, data_dir), CLUSTER_FIELD, work_dir(spark, "collection"))
+    return table.select(*DOC_COLUMNS)
+
+
+def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every document with its id as JSON lines; returns what was written."""
+    from auditlake.operators.documents import export_json as export
+    from auditlake.session import work_dir
+
+    return export(_doc_store(spark, data_dir), work_dir(spark, "export"))
+
+
+def import_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of the collection dumps; dumps that fail to parse are reported."""
+    import logging
+
+    from auditlake.session import work_dir
+    from auditlake.sources.documents import import_collection as load
+
+    result = load(load_table(spark, data_dir, "store_dumps"))
+    report = work_dir(spark, "failed-dumps")
+    result.failed.write.mode("errorifexists").parquet(report)
+    logging.getLogger(__name__).info("dumps that failed to parse are listed in %s", report)
+    return result.documents
+
+
+def load_spill_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload spilled events: accepted files go to the event table, the rest to quarantine."""
+    from auditlake.operators.spill import reload_spill_files
+
+    result = reload_spill_files(load_table(spark, data_dir, "spill_files"))
+    return result.events
