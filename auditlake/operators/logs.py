@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.lookup import sized_for_broadcast
+from auditlake.schema import EVENT_FIELDS
 
 # Control characters U+0000..U+001F other than tab, LF and CR.
 CONTROL_CHARS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]"
@@ -374,68 +375,79 @@ def line_id(columns: list[str]) -> Column:
     return F.substring(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256), 1, 32)
 
 
+def event_timestamp(ingested_at: Column | str | datetime | None) -> Column:
+    """The stored ``timestamp``: ``ingested_at`` when given, else the row's ``landed_at``."""
+    if ingested_at is None:
+        return iso_millis(F.col("landed_at"))
+    if isinstance(ingested_at, Column):
+        return ingested_at
+    if isinstance(ingested_at, datetime):
+        return iso_millis(F.lit(ingested_at))
+    return F.lit(ingested_at)
+
+
 def normalize(
     lines: DataFrame,
     accounts: DataFrame,
     ingested_at: Column | str | datetime | None = None,
     broadcast_rows: int | None = None,
+    keep: tuple[str, ...] = ("path", "inode", "line_no"),
 ) -> DataFrame:
-    """Every cleaned line as one event, routed by source name in a single projection.
-
-    ``timestamp`` is ``ingested_at`` when given, else the row's ``landed_at``;
-    times written inside lines are never read.  ``hostname`` is the row's
-    host or ``unknown-host``.  ``_id`` hashes the row's content, so the same
-    line always gets the same id.
+    """Every cleaned line as one event, routed by source name.
+
+    Audit lines need their user ids looked up in the account directory, so
+    they form their own branch with the account join; every other source is
+    a single projection.  Keeping the join to audit lines means a shuffled
+    join never sees the other sources' rows, whose lookup key would be null
+    and would all land in one partition.  ``timestamp`` is ``ingested_at``
+    when given, else the row's ``landed_at``; times written inside lines are
+    never read.  ``hostname`` is the row's host or ``unknown-host``.  The
+    columns named in ``keep`` are carried through unchanged.
     """
-    id_cols = [c for c in lines.columns]
-    cleaned = clean_lines(lines.withColumn("_id", line_id(id_cols)))
+    cleaned = clean_lines(lines)
     src = F.col("source_name")
-    is_audit = src == "auditd"
-    is_sys = src.isin("syslog", "auth")
-    is_shell = src == "bash_history"
     line = F.col("line")
+    ts = event_timestamp(ingested_at)
+    host = F.coalesce(F.col("hostname"), F.lit("unknown-host")).alias("hostname")
+    empty = F.lit("")
 
-    audit_cols = {n: F.when(is_audit, audit_value(line, n)) for n in AUDIT_FIELDS}
-    staged = cleaned.select("*", *[c.alias(n) for n, c in audit_cols.items()])
-    resolved = with_resolved_user(
-        staged.withColumn("auid", F.coalesce(F.col("auid"), F.lit("")))
-        .withColumn("uid", F.coalesce(F.col("uid"), F.lit(""))),
-        accounts,
-        broadcast_rows,
-    ).withColumnRenamed("user", "_audit_user")
-
+    audit = cleaned.filter(src == "auditd").select("*", *audit_field_columns(line))
+    resolved = with_resolved_user(audit, accounts, broadcast_rows)
     a_type, a_sev = audit_type(F.col("msg"))
+    audit_events_ = resolved.select(
+        ts.alias("timestamp"),
+        host,
+        F.lit("auditd").alias("source"),
+        a_type.alias("event_type"),
+        a_sev.alias("severity"),
+        F.col("user"),
+        audit_process(F.col("comm"), F.col("exe")).alias("process"),
+        audit_command(F.col("a0"), F.col("a1")).alias("command"),
+        line.alias("raw_log"),
+        *keep,
+    )
+
+    is_sys = src.isin("syslog", "auth")
+    is_shell = src == "bash_history"
     s_type, s_sev = syslog_type(line)
     s_user, s_proc, s_cmd = syslog_fields(line)
 
-    if ingested_at is None:
-        ts = iso_millis(F.col("landed_at"))
-    elif isinstance(ingested_at, Column):
-        ts = ingested_at
-    elif isinstance(ingested_at, datetime):
-        ts = iso_millis(F.lit(ingested_at))
-    else:
-        ts = F.lit(ingested_at)
-
-    def route(audit: Column, syslog: Column, shell: Column, other: Column) -> Column:
-        return F.when(is_audit, audit).when(is_sys, syslog).when(is_shell, shell).otherwise(other)
+    def route(syslog: Column, shell: Column, other: Column) -> Column:
+        return F.when(is_sys, syslog).when(is_shell, shell).otherwise(other)
 
-    empty = F.lit("")
-    return resolved.select(
-        "_id",
+    other_events = cleaned.filter(~src.eqNullSafe("auditd")).select(
         ts.alias("timestamp"),
-        F.coalesce(F.col("hostname"), F.lit("unknown-host")).alias("hostname"),
-        route(F.lit("auditd"), F.lit("syslog"), F.lit("bash_history"), src).alias("source"),
-        route(a_type, s_type, F.lit("command_execution"), F.lit("log_entry")).alias("event_type"),
-        route(a_sev, s_sev, shell_severity(line), F.lit("info")).alias("severity"),
-        route(F.col("_audit_user"), s_user, F.coalesce(F.col("username"), empty), empty).alias("user"),
-        route(audit_process(F.col("comm"), F.col("exe")), s_proc, F.lit("bash"), empty).alias("process"),
-        route(audit_command(F.col("a0"), F.col("a1")), s_cmd, line, empty).alias("command"),
+        host,
+        route(F.lit("syslog"), F.lit("bash_history"), src).alias("source"),
+        route(s_type, F.lit("command_execution"), F.lit("log_entry")).alias("event_type"),
+        route(s_sev, shell_severity(line), F.lit("info")).alias("severity"),
+        route(s_user, F.coalesce(F.col("username"), empty), empty).alias("user"),
+        route(s_proc, F.lit("bash"), empty).alias("process"),
+        route(s_cmd, line, empty).alias("command"),
         line.alias("raw_log"),
-        "path",
-        "inode",
-        "line_no",
+        *keep,
     )
+    return audit_events_.unionByName(other_events)
 
 
 def ingest_log_lines(
@@ -444,8 +456,17 @@ def ingest_log_lines(
     ingested_at: Column | str | datetime | None = None,
     broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Normalise landed lines into events; re-shipped identical rows become one event."""
-    return normalize(lines.dropDuplicates(), accounts, ingested_at, broadcast_rows)
+    """Normalise landed lines into events; re-shipped identical rows become one event.
+
+    ``_id`` hashes the whole row to 128 bits, so it is unique over distinct
+    rows and the same line always gets the same id.
+    """
+    distinct = lines.dropDuplicates()
+    with_id = distinct.withColumn("_id", line_id(list(lines.columns)))
+    events = normalize(
+        with_id, accounts, ingested_at, broadcast_rows, keep=("_id", "path", "inode", "line_no")
+    )
+    return events.select("_id", *EVENT_FIELDS, "path", "inode", "line_no")
 
 
 def write_events(events: DataFrame, table: str) -> DataFrame:

@@ -332,3 +332,45 @@ def load_spill_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     result = reload_spill_files(load_table(spark, data_dir, "spill_files"))
     return result.events
+
+
+# --- file tailing ------------------------------------------------------------
+
+TAIL_INGESTED_AT = "2026-03-31T12:00:00.000Z"
+
+
+def new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines written to watched files since the saved positions."""
+    from auditlake.operators import tailing
+
+    return tailing.new_lines(
+        load_table(spark, data_dir, "file_snapshots"), load_table(spark, data_dir, "file_positions")
+    )
+
+
+def next_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the positions table for the next tailing run; returns what was saved."""
+    from auditlake.operators import tailing
+    from auditlake.session import work_dir
+
+    out = work_dir(spark, "positions")
+    tailing.next_positions(
+        load_table(spark, data_dir, "file_snapshots"), load_table(spark, data_dir, "file_positions")
+    ).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def tail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One collection run over all hosts; returns the events it committed."""
+    from auditlake.operators import tailing
+    from auditlake.session import work_dir
+
+    run = tailing.tail_ingest(
+        load_table(spark, data_dir, "file_snapshots"),
+        load_table(spark, data_dir, "file_positions"),
+        load_table(spark, data_dir, "log_sources"),
+        _accounts(spark, data_dir),
+        work_dir(spark, "tailing"),
+        ingested_at=TAIL_INGESTED_AT,
+    )
+    return run.events.drop("run_id")
