@@ -149,7 +149,10 @@ def _leading_int(value: Column) -> Column:
 
 
 def with_resolved_user(
-    fields: DataFrame, accounts: DataFrame, broadcast_rows: int | None = None
+    fields: DataFrame,
+    accounts: DataFrame,
+    broadcast_rows: int | None = None,
+    names_ready: bool = False,
 ) -> DataFrame:
     """Add ``user``: the account name of the line's auid, else its uid.
 
@@ -158,9 +161,10 @@ def with_resolved_user(
     stops; a known id gives its name; an unknown id moves on to the next.
     The account lookup is joined twice on (hostname, uid); it is broadcast
     only when its row count is checked to be small, and joined by shuffle
-    otherwise.
+    otherwise.  With ``names_ready`` the caller passes the result of
+    :func:`account_names` (already size-checked) instead of the raw table.
     """
-    names = sized_for_broadcast(account_names(accounts), broadcast_rows)
+    names = accounts if names_ready else sized_for_broadcast(account_names(accounts), broadcast_rows)
     tried_a = ~F.col("auid").isin("", "-1")
     tried_u = ~F.col("uid").isin("", "-1")
     keyed = fields.withColumn("_a", F.when(tried_a, _leading_int(F.col("auid")))).withColumn(
@@ -392,6 +396,7 @@ def normalize(
     ingested_at: Column | str | datetime | None = None,
     broadcast_rows: int | None = None,
     keep: tuple[str, ...] = ("path", "inode", "line_no"),
+    names_ready: bool = False,
 ) -> DataFrame:
     """Every cleaned line as one event, routed by source name.
 
@@ -412,7 +417,7 @@ def normalize(
     empty = F.lit("")
 
     audit = cleaned.filter(src == "auditd").select("*", *audit_field_columns(line))
-    resolved = with_resolved_user(audit, accounts, broadcast_rows)
+    resolved = with_resolved_user(audit, accounts, broadcast_rows, names_ready)
     a_type, a_sev = audit_type(F.col("msg"))
     audit_events_ = resolved.select(
         ts.alias("timestamp"),

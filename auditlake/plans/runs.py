@@ -374,3 +374,84 @@ def tail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         ingested_at=TAIL_INGESTED_AT,
     )
     return run.events.drop("run_id")
+
+
+# --- streaming ---------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    from auditlake.streaming.events import read_stream
+
+    schema = load_table(spark, data_dir, name).schema
+    return read_stream(spark, data_dir, schema, name_glob=f"{name}.parquet", max_files_per_trigger=max_files)
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed log lines as a stream until caught up; returns the events written."""
+    from auditlake.session import work_dir
+    from auditlake.streaming import events as S
+
+    base = work_dir(spark, "stream-ingest")
+    query = S.ingest_stream(
+        _stream_of(spark, data_dir, "log_lines"),
+        _accounts(spark, data_dir),
+        f"{base}/events",
+        f"{base}/checkpoint",
+        available_now=True,
+    )
+    query.awaitTermination()
+    return S.read_batches(spark, f"{base}/events")
+
+
+def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the stored events as a stream to a new event table; returns the table."""
+    from auditlake.session import work_dir
+    from auditlake.streaming import events as S
+
+    base = work_dir(spark, "stream-sink")
+    query = S.deliver_stream(
+        _stream_of(spark, data_dir, "siem_events", max_files=1),
+        f"{base}/events",
+        f"{base}/checkpoint",
+        available_now=True,
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/events")
+
+
+def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts per hour, type and severity over the event stream, once caught up."""
+    from auditlake.session import work_dir
+    from auditlake.streaming import events as S
+
+    base = work_dir(spark, "stream-counts")
+    query = S.snapshot_stream(
+        S.live_event_counts(_stream_of(spark, data_dir, "siem_events")),
+        f"{base}/snapshots",
+        f"{base}/checkpoint",
+        available_now=True,
+    )
+    query.awaitTermination()
+    return S.latest_snapshot(spark, f"{base}/snapshots").drop(S.BATCH_COLUMN)
+
+
+def stream_agent_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running agent status over the event stream, once caught up, in agent-panel order."""
+    from pyspark.sql import functions as F
+
+    from auditlake.session import work_dir
+    from auditlake.streaming import events as S
+
+    base = work_dir(spark, "stream-agents")
+    query = S.snapshot_stream(
+        S.live_agent_status(_stream_of(spark, data_dir, "siem_events")),
+        f"{base}/snapshots",
+        f"{base}/checkpoint",
+        available_now=True,
+    )
+    query.awaitTermination()
+    return (
+        S.latest_snapshot(spark, f"{base}/snapshots")
+        .drop(S.BATCH_COLUMN)
+        .orderBy(F.col("last_activity").desc(), F.col("hostname"))
+    )
