@@ -455,3 +455,20 @@ def stream_agent_status(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop(S.BATCH_COLUMN)
         .orderBy(F.col("last_activity").desc(), F.col("hostname"))
     )
+
+
+# --- one-row reports ---------------------------------------------------------
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's one-row summary over all stored events."""
+    from auditlake.plans import summary
+
+    return summary.dashboard_summary(_events(spark, data_dir))
+
+
+def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last-24-hours report before the reference time."""
+    from auditlake.plans import summary
+
+    return summary.daily_report(_events(spark, data_dir), as_of=AS_OF)
