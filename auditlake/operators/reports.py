@@ -221,10 +221,17 @@ def recent_events(
 def recent_auth(
     events: DataFrame, k: int = 10, types: Iterable[str] = AUTH_TYPES
 ) -> DataFrame:
-    """The ``k`` most recent authentication events, whole, after defaults."""
+    """The ``k`` most recent authentication events, whole, after defaults.
+
+    The type test runs on the stored column, before the defaults, so it
+    reaches the Parquet scan as a pushed filter.
+    """
+    types = list(types)
+    wanted = F.col("event_type").isin(*types)
+    if "unknown" in types:
+        wanted = wanted | F.col("event_type").isNull()
     return (
-        with_defaults(events)
-        .filter(F.col("event_type").isin(*list(types)))
+        with_defaults(events.filter(wanted))
         .orderBy(*_recency())
         .limit(k)
         .select(*EVENT_COLUMNS)

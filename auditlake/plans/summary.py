@@ -1,10 +1,12 @@
 """One-row reports that hold every dashboard panel.
 
-Both reports read the events once: a single grouping-sets aggregation
-counts events per type, per severity, per host, per user, per
-(process, host) and in total, with Spark's partial aggregation before the
-shuffle.  Ranked panels then take a bounded top-k of those aggregated rows,
-and the latest authentication events are a top-k over the filtered events.
+Both reports read the counted columns of the events once: a single
+grouping-sets aggregation counts events per type, per severity, per host,
+per user, per (process, host), per hour label (daily report) and in total,
+with Spark's partial aggregation before the shuffle.  That grouped result
+is checkpointed, so every panel reads it instead of the events.  Ranked
+panels take a bounded top-k of the aggregated rows, and the latest
+authentication events are a top-k over the events filtered by type.
 The small panel results are tagged, unioned and folded into one row by a
 global aggregate; lists are put in their panel's order with ``array_sort``.
 No panel collects individual events, only aggregated rows: the longest list
@@ -22,11 +24,12 @@ from pyspark.sql import functions as F
 from auditlake.functions.events import with_defaults
 from auditlake.operators import reports as R
 from auditlake.schema import AUTH_TYPES, CRITICAL_LEVELS, DAILY_AUTH_TYPES, EVENT_COLUMNS
+from auditlake.session import ensure_checkpoint_dir
 
 TOP_K = 10
 
 # Bits of grouping_id() for the grouping columns, in this order.
-GROUP_COLUMNS = ("event_type", "severity", "hostname", "user", "process")
+GROUP_COLUMNS = ("event_type", "severity", "hostname", "user", "process", "hour")
 
 
 def _gid(*present: str) -> int:
@@ -43,28 +46,36 @@ BY_SEVERITY = _gid("severity")
 BY_HOST = _gid("hostname")
 BY_USER = _gid("user")
 BY_PROCESS_HOST = _gid("process", "hostname")
+BY_HOUR = _gid("hour")
 TOTAL = _gid()
 
+BASE_SETS = (("event_type",), ("severity",), ("hostname",), ("user",), ("process", "hostname"), ())
 
-def panel_groups(defaulted: DataFrame, critical_levels: Sequence[str]) -> DataFrame:
+
+def hour_label(ts: Column) -> Column:
+    """Text between the first ``T`` and the next colon of a timestamp; null without ``T``."""
+    rest = F.substring_index(F.substring(ts, F.instr(ts, "T") + 1, 1 << 30), ":", 1)
+    return F.when(ts.contains("T"), rest)
+
+
+def panel_groups(
+    defaulted: DataFrame,
+    critical_levels: Sequence[str],
+    sets: Sequence[Sequence[str]] = BASE_SETS,
+) -> DataFrame:
     """Counts of defaulted events for every grouping the panels need, from one scan.
 
-    Columns: the five grouping columns (null where not grouped), ``gid``,
+    Columns: the grouping columns (null where not grouped), ``gid``,
     ``n`` (events), ``last_activity`` (greatest timestamp text),
     ``critical`` (events whose severity is in ``critical_levels``) and
     ``latest`` (type and severity of the latest event by timestamp, then
-    ``_id``).
+    ``_id``).  The result is checkpointed: it holds one row per group, and
+    every panel reads it without scanning the events again.
     """
-    d = defaulted.select(*GROUP_COLUMNS, "timestamp", "_id")
-    sets = [
-        [F.col("event_type")],
-        [F.col("severity")],
-        [F.col("hostname")],
-        [F.col("user")],
-        [F.col("process"), F.col("hostname")],
-        [],
-    ]
-    return d.groupingSets(sets, *GROUP_COLUMNS).agg(
+    d = defaulted.select(
+        *GROUP_COLUMNS[:-1], hour_label(F.col("timestamp")).alias("hour"), "timestamp", "_id"
+    )
+    groups = d.groupingSets([[F.col(c) for c in s] for s in sets], *GROUP_COLUMNS).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
         F.max("timestamp").alias("last_activity"),
@@ -73,6 +84,8 @@ def panel_groups(defaulted: DataFrame, critical_levels: Sequence[str]) -> DataFr
             F.struct("event_type", "severity"), F.struct(F.col("timestamp"), F.col("_id"))
         ).alias("latest"),
     )
+    ensure_checkpoint_dir(defaulted.sparkSession)
+    return groups.checkpoint(eager=True)
 
 
 def ordered(arr: Column, keys: Sequence[tuple[str, bool]]) -> Column:
@@ -184,7 +197,7 @@ def daily_report(
     (events per hour label of the timestamp text).
     """
     recent = with_defaults(R.recent_events(events, as_of, 24))
-    groups = panel_groups(recent, ("high",))
+    groups = panel_groups(recent, ("high",), BASE_SETS + (("hour",),))
     parts = {
         "totals": groups.filter(F.col("gid") == TOTAL).select("n", "critical"),
         "by_type": groups.filter(F.col("gid") == BY_TYPE).select(
@@ -207,7 +220,9 @@ def daily_report(
         "processes": _top_processes(groups, k).select(
             "process", F.col("count").alias("event_count")
         ),
-        "timeline": R.hourly_counts(recent),
+        "timeline": groups.filter((F.col("gid") == BY_HOUR) & F.col("hour").isNotNull()).select(
+            "hour", F.col("n").alias("count")
+        ),
     }
     host_rows = F.transform(
         ordered(F.collect_list("agents"), [("event_count", True), ("hostname", False)]),

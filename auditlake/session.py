@@ -33,6 +33,17 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, giving a local session without one a scratch folder."""
+    base = _checkpoint_dir(spark)
+    if not base:
+        work_dir(spark, "checkpoints")
+        base = _checkpoint_dir(spark)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's tables, under the cluster's checkpoint folder.
 
