@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.logs import normalize
 from auditlake.operators.lookup import sized_for_broadcast
+from auditlake.session import path_exists
 
 FILE_KEY = ("hostname", "path")
 HISTORY_SOURCE = "bash_history"
@@ -160,12 +161,9 @@ class TailRun:
 
 def committed_runs(spark, state_dir: str) -> DataFrame | None:
     """The commit log of a state folder, or None before the first run."""
-    try:
-        return spark.read.parquet(f"{state_dir}/commits")
-    except Exception as exc:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+    if not path_exists(spark, f"{state_dir}/commits"):
+        return None
+    return spark.read.parquet(f"{state_dir}/commits")
 
 
 def saved_positions(spark, state_dir: str, initial: DataFrame) -> DataFrame:
