@@ -183,7 +183,7 @@ def committed_events(spark, state_dir: str) -> DataFrame:
     events = spark.read.parquet(f"{state_dir}/events")
     if commits is None:
         return events.limit(0)
-    return events.join(F.broadcast(commits.select("run_id")), "run_id", "left_semi")
+    return events.join(sized_for_broadcast(commits.select("run_id")), "run_id", "left_semi")
 
 
 def tail_ingest(
