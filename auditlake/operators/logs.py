@@ -300,6 +300,16 @@ def flag_security(lines: DataFrame) -> DataFrame:
     return lines.withColumn("security", _contains_any(ascii_lower(F.col("line")), SECURITY_KEYWORDS))
 
 
+def syslog_security_flag(lines: DataFrame) -> DataFrame:
+    """Each cleaned syslog and auth line with its security flag.
+
+    Lines without a security keyword are kept as ``system_log`` events by
+    :func:`syslog_events`; flagged lines go on to classification.
+    """
+    sys_lines = clean_lines(lines.filter(F.col("source_name").isin("syslog", "auth")))
+    return flag_security(sys_lines).select("hostname", "path", "inode", "line_no", "security")
+
+
 def syslog_classify(lines: DataFrame) -> DataFrame:
     """Event type and severity of each syslog and auth line."""
     sys_lines = clean_lines(lines.filter(F.col("source_name").isin("syslog", "auth")))

@@ -183,6 +183,12 @@ def syslog_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.syslog_classify(_lines(spark, data_dir))
 
 
+def syslog_security_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    from auditlake.operators import logs as L
+
+    return L.syslog_security_flag(_lines(spark, data_dir))
+
+
 def syslog_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from auditlake.operators import logs as L
 
