@@ -55,6 +55,10 @@ SHELL_HIGH_SUBSTRINGS = ("passwd", "chmod", "chown", "rm ", "dd ", "mkfs", "fdis
 
 PARSED_SOURCES = ("auditd", "syslog", "auth", "bash_history")
 
+# Process name of a syslog line: "name[pid]:", else "name: ".
+PROCESS_WITH_PID = "(?<!\\w)(\\w++)\\[\\d++\\]:"
+PROCESS_WITH_COLON = "(?<!\\w)(\\w++):\\s"
+
 EVENT_OUTPUT = (
     "hostname", "path", "inode", "line_no", "source", "event_type", "severity",
     "user", "process", "command", "raw_log",
@@ -229,9 +233,20 @@ def audit_events(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def syslog_type(line: Column) -> tuple[Column, Column]:
-    """Event type and severity of a syslog or auth line; each decided on its own."""
-    lc = ascii_lower(line)
+LOWER_LINE = "_lc"
+
+
+def with_lower_line(lines: DataFrame) -> DataFrame:
+    """Add the ASCII-lower-cased line once, for the many keyword tests that read it."""
+    return lines.withColumn(LOWER_LINE, ascii_lower(F.col("line")))
+
+
+def syslog_type(line: Column, lc: Column | None = None) -> tuple[Column, Column]:
+    """Event type and severity of a syslog or auth line; each decided on its own.
+
+    ``lc`` is the ASCII-lower-cased line when the caller has it already.
+    """
+    lc = ascii_lower(line) if lc is None else lc
     sshd = lc.contains("sshd")
     failure = _contains_any(lc, FAILURE_WORDS)
     etype = (
@@ -259,9 +274,9 @@ def syslog_type(line: Column) -> tuple[Column, Column]:
     return etype, sev
 
 
-def syslog_fields(line: Column) -> tuple[Column, Column, Column]:
+def syslog_fields(line: Column, lc: Column | None = None) -> tuple[Column, Column, Column]:
     """User, process and command of a security-relevant syslog or auth line."""
-    lc = ascii_lower(line)
+    lc = ascii_lower(line) if lc is None else lc
     flagged = _contains_any(lc, SECURITY_KEYWORDS)
     sshd_user = (
         F.when(lc.contains("accepted"), F.regexp_extract(line, "Accepted\\s+\\w+\\s+for\\s+(\\w+)", 1))
@@ -278,8 +293,11 @@ def syslog_fields(line: Column) -> tuple[Column, Column, Column]:
     command = F.when(
         lc.contains("sudo"), F.regexp_extract(line, "COMMAND=(/[^\\r\\n]+)", 1)
     ).otherwise(F.lit(""))
-    with_pid = F.regexp_extract(line, "(\\w+)\\[\\d+\\]:", 1)
-    with_colon = F.regexp_extract(line, "(\\w+):\\s", 1)
+    # A match can only begin where a word run begins, so each pattern starts
+    # with (?<!\w): the first match is unchanged, and a long run of word
+    # characters is scanned once instead of once per position inside it.
+    with_pid = F.regexp_extract(line, PROCESS_WITH_PID, 1)
+    with_colon = F.regexp_extract(line, PROCESS_WITH_COLON, 1)
     process = (
         F.when(with_pid != "", with_pid)
         .when(with_colon != "", with_colon)
@@ -312,8 +330,8 @@ def syslog_security_flag(lines: DataFrame) -> DataFrame:
 
 def syslog_classify(lines: DataFrame) -> DataFrame:
     """Event type and severity of each syslog and auth line."""
-    sys_lines = clean_lines(lines.filter(F.col("source_name").isin("syslog", "auth")))
-    etype, sev = syslog_type(F.col("line"))
+    sys_lines = with_lower_line(clean_lines(lines.filter(F.col("source_name").isin("syslog", "auth"))))
+    etype, sev = syslog_type(F.col("line"), F.col(LOWER_LINE))
     return sys_lines.select(
         "hostname", "path", "inode", "line_no", etype.alias("event_type"), sev.alias("severity")
     )
@@ -321,9 +339,9 @@ def syslog_classify(lines: DataFrame) -> DataFrame:
 
 def syslog_events(lines: DataFrame) -> DataFrame:
     """Complete syslog and auth events (both labelled ``syslog``)."""
-    sys_lines = clean_lines(lines.filter(F.col("source_name").isin("syslog", "auth")))
-    etype, sev = syslog_type(F.col("line"))
-    user, process, command = syslog_fields(F.col("line"))
+    sys_lines = with_lower_line(clean_lines(lines.filter(F.col("source_name").isin("syslog", "auth"))))
+    etype, sev = syslog_type(F.col("line"), F.col(LOWER_LINE))
+    user, process, command = syslog_fields(F.col("line"), F.col(LOWER_LINE))
     return sys_lines.select(
         "hostname", "path", "inode", "line_no",
         F.lit("syslog").alias("source"),
@@ -444,13 +462,17 @@ def normalize(
 
     is_sys = src.isin("syslog", "auth")
     is_shell = src == "bash_history"
-    s_type, s_sev = syslog_type(line)
-    s_user, s_proc, s_cmd = syslog_fields(line)
+    lc = F.col(LOWER_LINE)
+    s_type, s_sev = syslog_type(line, lc)
+    s_user, s_proc, s_cmd = syslog_fields(line, lc)
 
     def route(syslog: Column, shell: Column, other: Column) -> Column:
         return F.when(is_sys, syslog).when(is_shell, shell).otherwise(other)
 
-    other_events = cleaned.filter(~src.eqNullSafe("auditd")).select(
+    other_lines = cleaned.filter(~src.eqNullSafe("auditd")).withColumn(
+        LOWER_LINE, F.when(is_sys, ascii_lower(line))
+    )
+    other_events = other_lines.select(
         ts.alias("timestamp"),
         host,
         route(F.lit("syslog"), F.lit("bash_history"), src).alias("source"),
