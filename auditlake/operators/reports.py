@@ -179,11 +179,13 @@ def timeline(
     """
     t = event_time("timestamp")
     cutoff = as_of_column(as_of) - F.make_interval(hours=F.lit(hours))
+    # The time is read once per event: events outside the window still form
+    # groups but count zero, and unreadable times fall into a null hour that
+    # the 24-row hour list never matches.
     counts = (
         events.select(t.alias("t"))
-        .filter(F.col("t").isNotNull() & (F.col("t") >= cutoff))
         .groupBy(F.hour("t").alias("h"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count_if(F.col("t") >= cutoff).alias("n"))
     )
     spark = events.sparkSession
     hours_of_day = spark.range(24).select(F.col("id").cast("int").alias("h"))

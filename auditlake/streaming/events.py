@@ -75,21 +75,21 @@ def ingest_stream(
     """Normalise a stream of landed log lines into events appended to ``table``.
 
     Identical rows (a re-shipped run of lines) become one event: the stream
-    is de-duplicated on the whole row in the state store, with a watermark
-    on ``landed_at`` so state for old arrivals is dropped after
-    ``dedupe_delay``.  Lines are read in arrival order, so the watermark
+    is de-duplicated on the 128-bit hash of the whole row (the event id) and
+    ``landed_at``, so the state store holds about 40 bytes per line rather
+    than the line itself, and the watermark on ``landed_at`` drops state for
+    old arrivals after ``dedupe_delay``.  Lines are read in arrival order, so the watermark
     never discards a line, however late it was written.  Each micro-batch
     is parsed by :func:`auditlake.operators.logs.normalize` and written to
     ``table/batch_id=<n>``.
     """
-    columns = list(lines.columns)
     names = sized_for_broadcast(account_names(accounts))
-    deduped = lines.withWatermark("landed_at", dedupe_delay).dropDuplicates()
+    with_id = lines.withColumn("_id", line_id(list(lines.columns)))
+    deduped = with_id.withWatermark("landed_at", dedupe_delay).dropDuplicates(["_id", "landed_at"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with_id = batch.withColumn("_id", line_id(columns))
         events = normalize(
-            with_id, names, keep=("_id", "path", "inode", "line_no"), names_ready=True
+            batch, names, keep=("_id", "path", "inode", "line_no"), names_ready=True
         ).select("_id", *EVENT_FIELDS, "path", "inode", "line_no")
         events.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
 
