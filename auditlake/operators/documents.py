@@ -188,10 +188,11 @@ def cluster_by(table: DataFrame, field: str, out: str, partitions: int | None =
         F.when(is_num, F.variant_get(v, "$", "double")).alias(num_c),
         F.when(kind == "STRING", F.variant_get(v, "$", "string")).alias(str_c),
     )
-    n = partitions or table.sparkSession.sparkContext.defaultParallelism
-    laid_out = keyed.repartitionByRange(n, kind_c, num_c, str_c, "_id").sortWithinPartitions(
-        kind_c, num_c, str_c, "_id"
-    )
+    keys = (kind_c, num_c, str_c, "_id")
+    # Without a partition count the session's shuffle partitions apply and
+    # adaptive execution may merge small ranges.
+    ranged = keyed.repartitionByRange(partitions, *keys) if partitions else keyed.repartitionByRange(*keys)
+    laid_out = ranged.sortWithinPartitions(*keys)
     laid_out.write.mode("errorifexists").parquet(out)
     return table.sparkSession.read.parquet(out)
 

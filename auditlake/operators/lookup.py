@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are sent whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Lookup tables up to this many rows are sent whole to every task.  Lookup
+# rows here are a few short strings, so the bound keeps a broadcast to tens
+# of megabytes.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def sized_for_broadcast(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
