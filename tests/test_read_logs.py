@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from auditlake.operators import logs as L
 from auditlake.session import work_dir
 from auditlake.sources.logs import read_logs
@@ -37,7 +39,7 @@ def test_read_landed_files(spark):
         ("syslog", "h1", None, "syslog.1", 1, "Mar  2 10:04:05 h1 sshd[9]: Accepted password for ann\r"),
         ("syslog", "h1", None, "syslog.1", 2, "second"),
     ]
-    lines = read_logs(spark, root).withColumn("inode", L.F.lit("0")).withColumn("landed_at", L.F.current_timestamp())
+    lines = read_logs(spark, root).withColumn("inode", F.lit("0")).withColumn("landed_at", F.current_timestamp())
     accounts = spark.createDataFrame([], "hostname string, uid int, name string, entry_no int")
     events = {(r.source, r.event_type, r.user) for r in L.normalize(lines, accounts).collect()}
     assert ("syslog", "ssh_login", "ann") in events
