@@ -67,31 +67,27 @@ def event_time(text: Column | str) -> Column:
     A missing zone means UTC and a date alone means its midnight.  Fractions
     beyond microseconds are cut off.  Bare epoch numbers, ``N/A`` and any
     other text give null.
+
+    Text that passes the strict ISO pattern is completed to
+    ``date T HH:MM:SS[.fraction]`` with an explicit zone (``Z`` when none
+    was written) and read by Spark's own timestamp cast, so one pattern
+    match per row is the only regular expression, and the result never
+    depends on the session time zone.
     """
     text = F.col(text) if isinstance(text, str) else text
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_TIMESTAMP, i)
-
-    valid = text.rlike(ISO_TIMESTAMP)
-    hour = F.coalesce(F.nullif(part(4), F.lit("")), F.lit("00"))
-    minute = F.coalesce(F.nullif(part(5), F.lit("")), F.lit("00"))
-    second = F.concat(
-        F.coalesce(F.nullif(part(6), F.lit("")), F.lit("00")),
-        F.substring(part(7), 1, 7),
-    ).cast("decimal(16,6)")
-    zone = part(8)
-    tz = F.when((zone == "") | (zone == "Z"), F.lit("UTC")).otherwise(zone)
-    made = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        second,
-        tz,
+    n = F.length(text)
+    has_z = text.endswith("Z")
+    has_offset = F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
+    zone_length = F.when(has_z, F.lit(1)).when(has_offset, F.lit(6)).otherwise(F.lit(0))
+    body = F.substring(text, F.lit(1), n - zone_length)
+    zone = F.when(has_z | ~has_offset, F.lit("Z")).otherwise(F.substring(text, -6, 6))
+    # A date alone is its midnight; HH:MM gains :00 seconds.
+    complete = (
+        F.when(F.length(body) == 10, F.concat(body, F.lit("T00:00:00")))
+        .when(F.length(body) == 16, F.concat(body, F.lit(":00")))
+        .otherwise(body)
     )
-    return F.when(valid, made)
+    return F.when(text.rlike(ISO_TIMESTAMP), F.concat(complete, zone).try_cast("timestamp"))
 
 
 def severity_level(severity: Column | str) -> Column:
