@@ -107,8 +107,10 @@ def import_collection(dumps: DataFrame, content: str = "content") -> ImportResul
     """
     configure(dumps.sparkSession)
     text = F.col(content)
-    as_variants = F.from_json(text, "map<string,variant>")
-    as_text = F.from_json(text, "map<string,string>")
+    # Parsed maps keep every entry of a name given twice; rebuilding them
+    # from their entries applies the session's last-value-wins rule.
+    as_variants = F.map_from_entries(F.map_entries(F.from_json(text, "map<string,variant>")))
+    as_text = F.map_from_entries(F.map_entries(F.from_json(text, "map<string,string>")))
     parsed = dumps.select(
         "*",
         as_variants.alias("_v"),
@@ -178,3 +180,30 @@ def scan_spill_files(files: DataFrame, content: str = "content") -> SpillScan:
     ]
     events = exploded.select("file_path", F.col("element").cast("int").alias("element"), *fields)
     return SpillScan(events, rejected)
+
+
+# --- reading dump files from storage ------------------------------------------
+
+
+def _whole_files(spark, path: str, name_column: str, content_column: str) -> DataFrame:
+    configure(spark)
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias(name_column), F.col("value").alias(content_column)
+    )
+
+
+def read_event_dumps(spark, path: str) -> SpillScan:
+    """Event files (JSON arrays of events) under ``path``, validated file by file.
+
+    Each file is read whole by one task; see :func:`scan_spill_files` for
+    the rules.  ``file_path`` is the file's full path.
+    """
+    return scan_spill_files(_whole_files(spark, path, "file_path", "content"))
+
+
+def read_collection_dumps(spark, path: str) -> ImportResult:
+    """Whole-collection dump files under ``path``, one row per stored document.
+
+    ``dump_name`` is the file's full path; see :func:`import_collection`.
+    """
+    return import_collection(_whole_files(spark, path, "dump_name", "content"))
