@@ -28,7 +28,7 @@ from auditlake.operators.logs import account_names, line_id, normalize
 from auditlake.operators.lookup import sized_for_broadcast
 from auditlake.operators.reports import latest_event_columns
 from auditlake.schema import EVENT_FIELDS
-from auditlake.session import configure
+from auditlake.session import configure, path_exists, subfolders
 
 DEFAULT_INTERVAL = "30 seconds"
 # Re-shipped copies of a line arrive within this time of the first copy.
@@ -173,10 +173,19 @@ def snapshot_stream(
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest snapshot written by :func:`snapshot_stream`."""
-    snapshots = spark.read.parquet(out)
-    last = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
-    return spark.read.parquet(f"{out}/{BATCH_COLUMN}={last}")
+    """The newest snapshot written by :func:`snapshot_stream`.
+
+    The newest batch is found from the folder names, so the cost does not
+    grow with the number of snapshots kept; a folder counts only once its
+    write has committed (its ``_SUCCESS`` marker exists).
+    """
+    prefix = f"{BATCH_COLUMN}="
+    batches = [int(name[len(prefix):]) for name in subfolders(spark, out) if name.startswith(prefix)]
+    for batch in sorted(batches, reverse=True):
+        folder = f"{out}/{prefix}{batch}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return spark.read.parquet(folder)
+    raise FileNotFoundError(f"no committed snapshot in {out}")
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
