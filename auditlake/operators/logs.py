@@ -418,6 +418,26 @@ def event_timestamp(ingested_at: Column | str | datetime | None) -> Column:
     return F.lit(ingested_at)
 
 
+UNKNOWN_HOST = "unknown-host"
+
+
+def origin_host(hostname: Column) -> Column:
+    """The host an event came from; ``unknown-host`` when the line carries none."""
+    return F.coalesce(hostname, F.lit(UNKNOWN_HOST))
+
+
+def stamp_events(events: DataFrame, ingested_at: Column | str | datetime | None = None) -> DataFrame:
+    """Stamp parsed events with their ingest time and origin host.
+
+    ``timestamp`` becomes ``ingested_at`` (ISO text in milliseconds, UTC),
+    or the row's ``landed_at`` when none is given; times written inside the
+    lines are never read.  A missing ``hostname`` becomes ``unknown-host``.
+    """
+    return events.withColumn("timestamp", event_timestamp(ingested_at)).withColumn(
+        "hostname", origin_host(F.col("hostname"))
+    )
+
+
 def normalize(
     lines: DataFrame,
     accounts: DataFrame,
@@ -441,7 +461,7 @@ def normalize(
     src = F.col("source_name")
     line = F.col("line")
     ts = event_timestamp(ingested_at)
-    host = F.coalesce(F.col("hostname"), F.lit("unknown-host")).alias("hostname")
+    host = origin_host(F.col("hostname")).alias("hostname")
     empty = F.lit("")
 
     audit = cleaned.filter(src == "auditd").select("*", *audit_field_columns(line))
