@@ -7,10 +7,24 @@ and return DataFrames and can be composed with other Spark code.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from auditlake.functions.events import with_defaults
+from auditlake.operators import documents as D
+from auditlake.operators import logs as L
 from auditlake.operators import reports as R
+from auditlake.operators import tailing
+from auditlake.operators.spill import reload_spill_files
+from auditlake.plans import summary
+from auditlake.session import work_dir
+from auditlake.sources import documents as docsrc
 from auditlake.sources.tables import load_table
+from auditlake.streaming import events as S
+
+log = logging.getLogger(__name__)
 
 AS_OF = R.DEFAULT_AS_OF
 
@@ -23,8 +37,6 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.functions.events import with_defaults
-
     return with_defaults(_events(spark, data_dir))
 
 
@@ -148,70 +160,47 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.operators import logs as L
-
     return L.clean_lines(_lines(spark, data_dir))
 
 
 def audit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.operators import logs as L
-
     return L.audit_fields(_lines(spark, data_dir))
 
 
 def audit_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.operators import logs as L
-
     return L.audit_classify(_lines(spark, data_dir))
 
 
 def resolve_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.operators import logs as L
-
     return L.resolve_users(_lines(spark, data_dir), _accounts(spark, data_dir))
 
 
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.operators import logs as L
-
     return L.audit_events(_lines(spark, data_dir), _accounts(spark, data_dir))
 
 
 def syslog_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.operators import logs as L
-
     return L.syslog_classify(_lines(spark, data_dir))
 
 
 def syslog_security_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.operators import logs as L
-
     return L.syslog_security_flag(_lines(spark, data_dir))
 
 
 def syslog_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.operators import logs as L
-
     return L.syslog_events(_lines(spark, data_dir))
 
 
 def shell_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.operators import logs as L
-
     return L.shell_events(_lines(spark, data_dir))
 
 
 def generic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    from auditlake.operators import logs as L
-
     return L.generic_events(_lines(spark, data_dir))
 
 
 def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise every landed line and write the event table; returns the written events."""
-    from auditlake.operators import logs as L
-    from auditlake.session import work_dir
-
     events = L.ingest_log_lines(_lines(spark, data_dir), _accounts(spark, data_dir))
     return L.write_events(events, work_dir(spark, "events"))
 
@@ -247,46 +236,87 @@ def _doc_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose body is a JSON object; rejected rows go to a quarantine folder."""
-    from auditlake.sources.documents import read_documents as read
-    from auditlake.session import work_dir
-
-    docs = read(_doc_store(spark, data_dir), quarantine=work_dir(spark, "quarantine"))
+    docs = docsrc.read_documents(_doc_store(spark, data_dir), quarantine=work_dir(spark, "quarantine"))
     return docs.select("_id", "collection", "body")
 
 
-def _find(name: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        from auditlake.operators.documents import find_documents
+def _find_in_store(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return D.find_documents(_doc_store(spark, data_dir), FIND_FILTERS[name])
+
+
+def find(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose severity is the text High or whose threshold is a number above 40."""
+    return _find_in_store(spark, data_dir, "find")
+
+
+def find_eq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose ``port`` is the number 22 (22.0 too); text, booleans and null do not match."""
+    return _find_in_store(spark, data_dir, "find_eq")
+
+
+def find_eq_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents holding the key ``age`` with the value null; a missing key does not match."""
+    return _find_in_store(spark, data_dir, "find_eq_null")
+
+
+def find_eq_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose ``tags`` is exactly the array ``["prod", "linux"]``, in that order."""
+    return _find_in_store(spark, data_dir, "find_eq_nested")
+
+
+def find_gt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose ``age`` is a number strictly above 30."""
+    return _find_in_store(spark, data_dir, "find_gt")
+
+
+def find_lt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose ``threshold`` is a number strictly below 10."""
+    return _find_in_store(spark, data_dir, "find_lt")
+
+
+def find_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose ``age`` is a number strictly between 18 and 65."""
+    return _find_in_store(spark, data_dir, "find_range")
 
-        return find_documents(_doc_store(spark, data_dir), FIND_FILTERS[name])
 
-    job.__name__ = name
-    job.__doc__ = f"Documents of doc_store matching {FIND_FILTERS[name]!r}."
-    return job
+def find_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose ``name`` matches ``web-%`` as a whole, ignoring ASCII case."""
+    return _find_in_store(spark, data_dir, "find_like")
 
 
-find = _find("find")
-find_eq = _find("find_eq")
-find_eq_null = _find("find_eq_null")
-find_eq_nested = _find("find_eq_nested")
-find_gt = _find("find_gt")
-find_lt = _find("find_lt")
-find_range = _find("find_range")
-find_like = _find("find_like")
-find_in = _find("find_in")
-find_exists = _find("find_exists")
-find_all_fields = _find("find_all_fields")
-find_and = _find("find_and")
-find_or = _find("find_or")
-find_unknown_operator = _find("find_unknown_operator")
+def find_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose ``port`` is the number 22, the text "443" or null."""
+    return _find_in_store(spark, data_dir, "find_in")
+
+
+def find_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents holding the key ``Port`` (exactly so spelled), whatever its value."""
+    return _find_in_store(spark, data_dir, "find_exists")
+
+
+def find_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with ``enabled`` true, ``port`` 22 and the literal key ``addr.dc`` equal to dc-east."""
+    return _find_in_store(spark, data_dir, "find_all_fields")
+
+
+def find_and(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with ``enabled`` true and ``port`` 22 or 443; the key beside ``$and`` is ignored."""
+    return _find_in_store(spark, data_dir, "find_and")
+
+
+def find_or(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with severity critical or threshold above 40; the key beside ``$or`` is ignored."""
+    return _find_in_store(spark, data_dir, "find_or")
+
+
+def find_unknown_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups using operators the language lacks: nothing matches, and a warning says why."""
+    return _find_in_store(spark, data_dir, "find_unknown_operator")
 
 
 def insert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the accepted doc_store rows as one batch into a new collection table."""
-    from auditlake.operators.documents import insert_documents as insert
-    from auditlake.session import work_dir
-
-    result = insert(
+    result = D.insert_documents(
         _doc_store(spark, data_dir), work_dir(spark, "collection"), batch_id="doc_store-import"
     )
     return result.inserted
@@ -294,48 +324,32 @@ def insert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove disabled documents; the remaining ones form the new table version."""
-    from auditlake.operators.documents import delete_documents as delete
-    from auditlake.session import work_dir
-
-    result = delete(_doc_store(spark, data_dir), DELETE_FILTER, work_dir(spark, "collection"))
+    result = D.delete_documents(_doc_store(spark, data_dir), DELETE_FILTER, work_dir(spark, "collection"))
     return result.remaining
 
 
 def cluster_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the collection ordered by ``port``; returns its documents."""
-    from auditlake.operators.documents import DOC_COLUMNS, cluster_by as layout
-    from auditlake.session import work_dir
-
-    table = layout(_doc_store(spark, data_dir), CLUSTER_FIELD, work_dir(spark, "collection"))
-    return table.select(*DOC_COLUMNS)
+    table = D.cluster_by(_doc_store(spark, data_dir), CLUSTER_FIELD, work_dir(spark, "collection"))
+    return table.select(*D.DOC_COLUMNS)
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every document with its id as JSON lines; returns what was written."""
-    from auditlake.operators.documents import export_json as export
-    from auditlake.session import work_dir
-
-    return export(_doc_store(spark, data_dir), work_dir(spark, "export"))
+    return D.export_json(_doc_store(spark, data_dir), work_dir(spark, "export"))
 
 
 def import_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents of the collection dumps; dumps that fail to parse are reported."""
-    import logging
-
-    from auditlake.session import work_dir
-    from auditlake.sources.documents import import_collection as load
-
-    result = load(load_table(spark, data_dir, "store_dumps"))
+    result = docsrc.import_collection(load_table(spark, data_dir, "store_dumps"))
     report = work_dir(spark, "failed-dumps")
     result.failed.write.mode("errorifexists").parquet(report)
-    logging.getLogger(__name__).info("dumps that failed to parse are listed in %s", report)
+    log.info("dumps that failed to parse are listed in %s", report)
     return result.documents
 
 
 def load_spill_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload spilled events: accepted files go to the event table, the rest to quarantine."""
-    from auditlake.operators.spill import reload_spill_files
-
     result = reload_spill_files(load_table(spark, data_dir, "spill_files"))
     return result.events
 
@@ -347,8 +361,6 @@ TAIL_INGESTED_AT = "2026-03-31T12:00:00.000Z"
 
 def new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines written to watched files since the saved positions."""
-    from auditlake.operators import tailing
-
     return tailing.new_lines(
         load_table(spark, data_dir, "file_snapshots"), load_table(spark, data_dir, "file_positions")
     )
@@ -356,9 +368,6 @@ def new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the positions table for the next tailing run; returns what was saved."""
-    from auditlake.operators import tailing
-    from auditlake.session import work_dir
-
     out = work_dir(spark, "positions")
     tailing.next_positions(
         load_table(spark, data_dir, "file_snapshots"), load_table(spark, data_dir, "file_positions")
@@ -368,9 +377,6 @@ def next_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One collection run over all hosts; returns the events it committed."""
-    from auditlake.operators import tailing
-    from auditlake.session import work_dir
-
     run = tailing.tail_ingest(
         load_table(spark, data_dir, "file_snapshots"),
         load_table(spark, data_dir, "file_positions"),
@@ -386,17 +392,12 @@ def tail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    from auditlake.streaming.events import read_stream
-
     schema = load_table(spark, data_dir, name).schema
-    return read_stream(spark, data_dir, schema, name_glob=f"{name}.parquet", max_files_per_trigger=max_files)
+    return S.read_stream(spark, data_dir, schema, name_glob=f"{name}.parquet", max_files_per_trigger=max_files)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed log lines as a stream until caught up; returns the events written."""
-    from auditlake.session import work_dir
-    from auditlake.streaming import events as S
-
     base = work_dir(spark, "stream-ingest")
     query = S.ingest_stream(
         _stream_of(spark, data_dir, "log_lines"),
@@ -411,9 +412,6 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the stored events as a stream to a new event table; returns the table."""
-    from auditlake.session import work_dir
-    from auditlake.streaming import events as S
-
     base = work_dir(spark, "stream-sink")
     query = S.deliver_stream(
         _stream_of(spark, data_dir, "siem_events", max_files=1),
@@ -427,9 +425,6 @@ def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts per hour, type and severity over the event stream, once caught up."""
-    from auditlake.session import work_dir
-    from auditlake.streaming import events as S
-
     base = work_dir(spark, "stream-counts")
     query = S.snapshot_stream(
         S.live_event_counts(_stream_of(spark, data_dir, "siem_events")),
@@ -443,11 +438,6 @@ def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_agent_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running agent status over the event stream, once caught up, in agent-panel order."""
-    from pyspark.sql import functions as F
-
-    from auditlake.session import work_dir
-    from auditlake.streaming import events as S
-
     base = work_dir(spark, "stream-agents")
     query = S.snapshot_stream(
         S.live_agent_status(_stream_of(spark, data_dir, "siem_events")),
@@ -468,13 +458,9 @@ def stream_agent_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's one-row summary over all stored events."""
-    from auditlake.plans import summary
-
     return summary.dashboard_summary(_events(spark, data_dir))
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-24-hours report before the reference time."""
-    from auditlake.plans import summary
-
     return summary.daily_report(_events(spark, data_dir), as_of=AS_OF)
