@@ -6,6 +6,7 @@ New lines are checked against a plain Python reading of the same bytes.
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -131,3 +132,39 @@ def test_history_files_expand_per_user(spark):
     ev = tailing.tail_events(snaps, pos, sources, accounts, "2026-03-31T12:00:00.000Z")
     got = sorted((r.offset, r.user, r.severity, r.source) for r in ev.collect())
     assert got == [(0, "bo", "high", "bash_history"), (8, "bo", "medium", "bash_history")]
+
+
+CONTROL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+LABELS = {"auditd": "auditd", "syslog": "syslog", "auth": "syslog", "bash_history": "bash_history"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_tail_events_on_stored_tables(spark, scale):
+    data_dir = os.path.join(data_root(), scale)
+    snaps, pos, sources, accounts = (
+        spark.read.parquet(f"{data_dir}/{name}.parquet")
+        for name in ("file_snapshots", "file_positions", "log_sources", "accounts")
+    )
+    watched = {}
+    for s in sources.collect():
+        if not s.enabled:
+            continue
+        if s.name == "bash_history":
+            for user in s.users or []:
+                key = (s.hostname, s.path.replace("{USER}", user), s.name)
+                watched[key] = min(user, watched.get(key) or user)
+        else:
+            watched[(s.hostname, s.path, s.name)] = None
+    want = set()
+    for host, path, _inode, offset, line in expected_new_lines(snaps.collect(), pos.collect()):
+        if not CONTROL.sub("", line):
+            continue
+        for (h, p, name), user in watched.items():
+            if (h, p) == (host, path):
+                label = LABELS.get(name, name)
+                want.add((host, path, offset, label, user if name == "bash_history" else None))
+    events = tailing.tail_events(snaps, pos, sources, accounts, "2026-03-31T12:00:00.000Z").collect()
+    got = {(e.hostname, e.path, e.offset, e.source, e.user if e.source == "bash_history" else None) for e in events}
+    assert len(events) == len(got)
+    assert got == want
+    assert all(e.timestamp == "2026-03-31T12:00:00.000Z" for e in events)
