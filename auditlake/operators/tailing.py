@@ -11,8 +11,9 @@ Byte offsets are kept exact by reading the bytes as ISO-8859-1, where one
 character is one byte; each line is then turned back into its bytes and
 decoded as UTF-8, with every invalid byte sequence replaced by U+FFFD.
 Everything is built from Spark column expressions: one join of snapshots
-with positions (on ``hostname, path``), an explode into lines, and a running
-sum per file for the offsets.
+with positions (on ``hostname, path``), one shuffle of each file's unread
+bytes by file, an explode into lines, and a running sum per file for the
+offsets.
 """
 
 from __future__ import annotations
@@ -60,13 +61,21 @@ def new_lines(snapshots: DataFrame, positions: DataFrame) -> DataFrame:
     saved = sized_for_broadcast(_latest_position(positions))
     joined = snapshots.join(saved, list(FILE_KEY), "left")
     start = start_offset(F.col("content"), F.col("inode"), F.col("_saved_inode"), F.col("_saved_position"))
-    # One character per byte, so string positions are byte offsets.
-    tail = F.substring(F.decode(F.col("content"), "ISO-8859-1"), start + 1, F.lit(2**31 - 1))
-    pieces = joined.select(
+    # Only the unread bytes of each file move, as one row per file; the
+    # lines cut from them keep this partitioning, so the running sum per
+    # file below needs no further shuffle.
+    tails = joined.select(
         *FILE_KEY,
         "inode",
         start.alias("_start"),
-        F.posexplode(F.split(tail, "\n", -1)).alias("_pos", "_piece"),
+        F.substring(F.col("content"), start + 1, F.lit(2**31 - 1)).alias("_tail"),
+    ).repartition(*FILE_KEY)
+    # One character per byte, so string positions are byte offsets.
+    pieces = tails.select(
+        *FILE_KEY,
+        "inode",
+        "_start",
+        F.posexplode(F.split(F.decode(F.col("_tail"), "ISO-8859-1"), "\n", -1)).alias("_pos", "_piece"),
     )
     per_file = Window.partitionBy(*FILE_KEY).orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
