@@ -84,7 +84,7 @@ class _Schemaless:
             return F.variant_get(self.doc, '$["' + key + '"]', "variant")
         if "'" not in key and "\\" not in key:
             return F.variant_get(self.doc, "$['" + key + "']", "variant")
-        return F.element_at(F.variant_get(self.doc, "$", "map<string,variant>"), F.lit(key))
+        return F.element_at(F.try_variant_get(self.doc, "$", "map<string,variant>"), F.lit(key))
 
     @staticmethod
     def _kind(x: Column) -> Column:
@@ -101,23 +101,23 @@ class _Schemaless:
         if value is None:
             return F.coalesce(F.is_variant_null(x), F.lit(False)) & x.isNotNull()
         if isinstance(value, bool):
-            return (self._kind(x) == "BOOLEAN") & (F.variant_get(x, "$", "boolean") == F.lit(value))
+            return (self._kind(x) == "BOOLEAN") & (F.try_variant_get(x, "$", "boolean") == F.lit(value))
         if _is_number(value):
-            return self.is_number(x) & (F.variant_get(x, "$", "double") == F.lit(float(value)))
+            return self.is_number(x) & (F.try_variant_get(x, "$", "double") == F.lit(float(value)))
         if isinstance(value, str):
-            return (self._kind(x) == "STRING") & (F.variant_get(x, "$", "string") == F.lit(value))
+            return (self._kind(x) == "STRING") & (F.try_variant_get(x, "$", "string") == F.lit(value))
         if isinstance(value, (list, dict)):
             return canonical_json(x) == _literal_canonical(value)
         return F.lit(False)
 
     def gt(self, x: Column, n: float) -> Column:
-        return self.is_number(x) & (F.variant_get(x, "$", "double") > F.lit(float(n)))
+        return self.is_number(x) & (F.try_variant_get(x, "$", "double") > F.lit(float(n)))
 
     def lt(self, x: Column, n: float) -> Column:
-        return self.is_number(x) & (F.variant_get(x, "$", "double") < F.lit(float(n)))
+        return self.is_number(x) & (F.try_variant_get(x, "$", "double") < F.lit(float(n)))
 
     def like(self, x: Column, pattern: str) -> Column:
-        return (self._kind(x) == "STRING") & F.variant_get(x, "$", "string").rlike(like_to_regex(pattern))
+        return (self._kind(x) == "STRING") & F.try_variant_get(x, "$", "string").rlike(like_to_regex(pattern))
 
 
 class _Typed:

@@ -54,7 +54,7 @@ def without_id_member(body: Column, doc: Column) -> Column:
     """The body without a top-level ``_id`` member; unchanged text when it has none."""
     has_id = F.variant_get(doc, "$._id", "variant").isNotNull()
     rebuilt = F.to_json(
-        F.map_filter(F.variant_get(doc, "$", "map<string,variant>"), lambda k, v: k != "_id")
+        F.map_filter(F.try_variant_get(doc, "$", "map<string,variant>"), lambda k, v: k != "_id")
     )
     return F.when(has_id, rebuilt).otherwise(body)
 
@@ -185,8 +185,8 @@ def cluster_by(table: DataFrame, field: str, out: str, partitions: int | None =
     keyed = docs.select(
         *DOC_COLUMNS,
         F.when(v.isNull(), F.lit("MISSING")).otherwise(kind).alias(kind_c),
-        F.when(is_num, F.variant_get(v, "$", "double")).alias(num_c),
-        F.when(kind == "STRING", F.variant_get(v, "$", "string")).alias(str_c),
+        F.when(is_num, F.try_variant_get(v, "$", "double")).alias(num_c),
+        F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).alias(str_c),
     )
     keys = (kind_c, num_c, str_c, "_id")
     # Without a partition count the session's shuffle partitions apply and
@@ -216,7 +216,7 @@ def with_id_member(id_col: Column, body: Column, doc: Column) -> Column:
     replaced = F.to_json(
         F.map_concat(
             F.create_map(F.lit("_id"), F.variant_get(F.parse_json(head), "$._id", "variant")),
-            F.map_filter(F.variant_get(doc, "$", "map<string,variant>"), lambda k, v: k != "_id"),
+            F.map_filter(F.try_variant_get(doc, "$", "map<string,variant>"), lambda k, v: k != "_id"),
         )
     )
     return F.when(has_id, replaced).otherwise(inserted)
@@ -234,5 +234,5 @@ def export_json(table: DataFrame, out: str, flt: Any = None) -> DataFrame:
     lines.write.mode("errorifexists").text(out)
     back = table.sparkSession.read.text(out)
     parsed = F.try_parse_json(F.col("value"))
-    return back.select(F.variant_get(parsed, "$._id", "string").alias("_id"), F.col("value").alias("json"))
+    return back.select(F.try_variant_get(parsed, "$._id", "string").alias("_id"), F.col("value").alias("json"))
 

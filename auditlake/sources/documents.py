@@ -175,7 +175,7 @@ def scan_spill_files(files: DataFrame, content: str = "content") -> SpillScan:
         "file_path", F.posexplode("_e").alias("element", "_ev")
     )
     fields = [
-        F.coalesce(F.variant_get(F.col("_ev"), "$." + n, "string"), F.lit("")).alias(n)
+        F.coalesce(F.try_variant_get(F.col("_ev"), "$." + n, "string"), F.lit("")).alias(n)
         for n in EVENT_FIELDS
     ]
     events = exploded.select("file_path", F.col("element").cast("int").alias("element"), *fields)
