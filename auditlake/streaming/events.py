@@ -18,6 +18,7 @@ failure replaces its own earlier output instead of adding to it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -88,10 +89,16 @@ def ingest_stream(
     deduped = with_id.withWatermark("landed_at", dedupe_delay).dropDuplicates(["_id", "landed_at"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        events = normalize(
-            batch, names, keep=("_id", "path", "inode", "line_no"), names_ready=True
-        ).select("_id", *EVENT_FIELDS, "path", "inode", "line_no")
-        events.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+        # Audit lines and the other sources are two branches over the same
+        # micro-batch; keeping it for the write runs the de-duplication once.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            events = normalize(
+                batch, names, keep=("_id", "path", "inode", "line_no"), names_ready=True
+            ).select("_id", *EVENT_FIELDS, "path", "inode", "line_no")
+            events.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _triggered(writer, interval, available_now).start()
