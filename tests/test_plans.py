@@ -55,3 +55,14 @@ def test_columns_are_pruned(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     plan = plan_of(runs.events_by_type(spark, data_dir))
     assert "ReadSchema: struct<event_type:string>" in plan
+
+
+def test_clustered_lookups_reach_the_scan(spark):
+    from auditlake.operators.documents import cluster_by, find
+    from auditlake.session import work_dir
+    from auditlake.sources.documents import with_documents
+
+    table = spark.read.parquet(os.path.join(data_root(), "sf0.001", "doc_store.parquet"))
+    laid_out = with_documents(cluster_by(table, "port", work_dir(spark, "layout-plan")))
+    assert "GreaterThan(_by_706f7274_num,1000.0)" in plan_of(find(laid_out, {"port": {"$gt": 1000}}))
+    assert "EqualTo(_by_706f7274_num,22.0)" in plan_of(find(laid_out, {"port": 22}))
