@@ -7,7 +7,7 @@ and normalise severities for display.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,31 @@ ISO_TIMESTAMP = (
 )
 
 
+# Partition column of written event tables: the date at the start of the
+# timestamp text.
+DATE_COLUMN = "event_date"
+
+
+def event_date(text: Column | str) -> Column:
+    """The ``YYYY-MM-DD`` written at the start of a timestamp text."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.substring(text, 1, 10)
+
+
+def prune_to_window(events: DataFrame, as_of: str | datetime, hours: int) -> DataFrame:
+    """Skip date partitions that cannot hold an event after ``as_of - hours``.
+
+    Only tables with the ``event_date`` partition column are filtered.  The
+    bound is one day below the cutoff's UTC date, because a timestamp
+    written with a zone offset may carry the neighbouring date; every event
+    whose time can be read keeps its partition, so results never change.
+    """
+    if DATE_COLUMN not in events.columns:
+        return events
+    lower = (parse_as_of(as_of) - timedelta(hours=hours) - timedelta(days=1)).strftime("%Y-%m-%d")
+    return events.filter(F.col(DATE_COLUMN).cast("string") >= F.lit(lower))
+
+
 def with_defaults(events: DataFrame) -> DataFrame:
     """Fill null fields with the report defaults, keeping every other value."""
     cols = []

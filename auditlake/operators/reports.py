@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.events import (
     as_of_column,
     event_time,
+    prune_to_window,
     severity_label,
     severity_level,
     time_ago,
@@ -183,7 +184,8 @@ def timeline(
     # groups but count zero, and unreadable times fall into a null hour that
     # the 24-row hour list never matches.
     counts = (
-        events.select(t.alias("t"))
+        prune_to_window(events, as_of, hours)
+        .select(t.alias("t"))
         .groupBy(F.hour("t").alias("h"))
         .agg(F.count_if(F.col("t") >= cutoff).alias("n"))
     )
@@ -215,9 +217,13 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 def recent_events(
     events: DataFrame, as_of: str | datetime = DEFAULT_AS_OF, hours: int = 24
 ) -> DataFrame:
-    """Events strictly after ``as_of - hours``; future events stay, unreadable times go."""
+    """Events strictly after ``as_of - hours``; future events stay, unreadable times go.
+
+    On an event table partitioned by date only the partitions that can hold
+    such events are read.
+    """
     cutoff = as_of_column(as_of) - F.make_interval(hours=F.lit(hours))
-    return events.filter(event_time("timestamp") > cutoff)
+    return prune_to_window(events, as_of, hours).filter(event_time("timestamp") > cutoff)
 
 
 def recent_auth(

@@ -202,7 +202,7 @@ def generic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise every landed line and write the event table; returns the written events."""
     events = L.ingest_log_lines(_lines(spark, data_dir), _accounts(spark, data_dir))
-    return L.write_events(events, work_dir(spark, "events"))
+    return L.write_events(events, work_dir(spark, "events")).select(*events.columns)
 
 
 # --- document store ----------------------------------------------------------
