@@ -33,6 +33,12 @@ def read_logs(spark: SparkSession, root: str, sources: DataFrame | None = None)
     ``sources`` (the agents' configuration: ``hostname, name, enabled``),
     only files of enabled sources of their host are kept.
     """
+    name = root.rstrip("/").rsplit("/", 1)[-1]
+    if name.startswith((".", "_")):
+        raise ValueError(
+            f"{root!r} is hidden from Spark's file readers (its name starts with {name[0]!r}); "
+            "land logs under a visible name"
+        )
     configure(spark)
     files = (
         spark.read.text(root, wholetext=True, recursiveFileLookup=True)

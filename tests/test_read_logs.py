@@ -45,3 +45,10 @@ def test_read_landed_files(spark):
     assert ("syslog", "ssh_login", "ann") in events
     assert ("bash_history", "command_execution", "ann") in events
     assert ("nginx", "log_entry", "") in events
+
+
+def test_hidden_root_is_refused(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        read_logs(spark, "/data/logs/.bash_history")
