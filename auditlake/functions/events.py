@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.schema import EVENT_COLUMNS, SEVERITY_LEVELS
+from auditlake.schema import SEVERITY_LEVELS
 
 # Defaults the reports apply to missing (null) fields; "" is kept as it is.
 EVENT_DEFAULTS = {
@@ -150,8 +150,3 @@ def time_ago(text: Column | str, as_of: str | datetime) -> Column:
         .when(t.isNull(), F.lit("Invalid Date"))
         .otherwise(age)
     )
-
-
-def select_events(df: DataFrame) -> DataFrame:
-    """Only the ten stored event columns, in stored order."""
-    return df.select(*EVENT_COLUMNS)

@@ -240,6 +240,9 @@ class _Compiler:
         return self.form.eq(x, value)
 
     def _operator(self, key: str, x: Column, op: str, arg: Any) -> Column:
+        if op not in OPERATORS:
+            warnings.warn(f"unknown operator {op!r} on field {key!r} matches nothing", FilterWarning, stacklevel=4)
+            return F.lit(False)
         if op == "$eq":
             return self._eq(key, x, arg)
         if op in ("$gt", "$lt"):
@@ -262,7 +265,6 @@ class _Compiler:
                 dtype = self.form._type(key)
                 return x.isin(*arg) if isinstance(dtype, T.StringType) else F.lit(False)
             return _or([self._eq(key, x, a) for a in arg])
-        warnings.warn(f"unknown operator {op!r} on field {key!r} matches nothing", FilterWarning, stacklevel=4)
         return F.lit(False)
 
 

@@ -24,13 +24,3 @@ def reference_sql(name: str) -> str:
         if candidate.is_file():
             return candidate.read_text(encoding="utf-8")
     raise KeyError(name)
-
-
-def available() -> list[str]:
-    """Names of all jobs that have reference SQL."""
-    names = []
-    for package in PACKAGES:
-        for entry in resources.files(package).iterdir():
-            if entry.name.endswith(".sql"):
-                names.append(entry.name[: -len(".sql")])
-    return sorted(names)

@@ -120,3 +120,21 @@ def test_typed_form(spark):
 
 def test_like_regex_quotes_specials():
     assert like_to_regex("a.b%") == "(?i)\\Aa\\.b[^\\n\\r]*\\z"
+
+
+def test_filters_given_as_json_text(docs):
+    from auditlake.functions.filters import parse_filter
+
+    flt = parse_filter('{"$or": [{"age": {"$gt": 30}}, {"name": {"$like": "bo_"}}]}')
+    assert sorted(r["_id"] for r in find(docs, flt).collect()) == ["d3", "d5"]
+
+
+def test_json_lines_in_both_forms(spark, tmp_path):
+    from auditlake.sources.documents import read_json_documents
+
+    # Made-up documents for the test.
+    (tmp_path / "docs.json").write_text('{"port": 22, "name": "a"}\n{"port": "22"}\n[1, 2]\n')
+    schemaless = read_json_documents(spark, str(tmp_path))
+    assert [r.body for r in find(schemaless, {"port": 22}).collect()] == ['{"port": 22, "name": "a"}']
+    typed = read_json_documents(spark, str(tmp_path), schema="port long, name string")
+    assert [r.name for r in find(typed, {"port": 22}).collect()] == ["a"]
