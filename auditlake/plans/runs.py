@@ -426,30 +426,28 @@ def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts per hour, type and severity over the event stream, once caught up."""
     base = work_dir(spark, "stream-counts")
-    query = S.snapshot_stream(
+    query = S.changes_stream(
         S.live_event_counts(_stream_of(spark, data_dir, "siem_events")),
-        f"{base}/snapshots",
+        f"{base}/changes",
         f"{base}/checkpoint",
         available_now=True,
     )
     query.awaitTermination()
-    return S.latest_snapshot(spark, f"{base}/snapshots").drop(S.BATCH_COLUMN)
+    return S.current_view(spark, f"{base}/changes", ["window_start", "event_type", "severity"])
 
 
 def stream_agent_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running agent status over the event stream, once caught up, in agent-panel order."""
     base = work_dir(spark, "stream-agents")
-    query = S.snapshot_stream(
+    query = S.changes_stream(
         S.live_agent_status(_stream_of(spark, data_dir, "siem_events")),
-        f"{base}/snapshots",
+        f"{base}/changes",
         f"{base}/checkpoint",
         available_now=True,
     )
     query.awaitTermination()
-    return (
-        S.latest_snapshot(spark, f"{base}/snapshots")
-        .drop(S.BATCH_COLUMN)
-        .orderBy(F.col("last_activity").desc(), F.col("hostname"))
+    return S.current_view(spark, f"{base}/changes", ["hostname"]).orderBy(
+        F.col("last_activity").desc(), F.col("hostname")
     )
 
 

@@ -6,8 +6,11 @@ live dashboard panels.
 * :func:`deliver_stream` -- a stream of events appended to the event table by
   Spark's Parquet file sink in rate-limited micro-batches.
 * :func:`live_event_counts`, :func:`live_agent_status` -- running aggregates
-  for the dashboard, kept in the streaming state store and written as a
-  fresh snapshot after every micro-batch by :func:`snapshot_stream`.
+  for the dashboard, kept in the streaming state store.  After every
+  micro-batch :func:`changes_stream` writes only the groups that changed,
+  and :func:`current_view` reads the latest row of every group;
+  :func:`snapshot_stream` writes the whole result instead, for aggregates
+  that stay small.
 
 Every job keeps its progress in a checkpoint folder, so a restarted query
 resumes after the last committed micro-batch.  Writes are exactly-once:
@@ -179,6 +182,45 @@ def snapshot_stream(
     return _triggered(writer, interval, available_now).start()
 
 
+def changes_stream(
+    aggregate: DataFrame,
+    out: str,
+    checkpoint: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Write, after every micro-batch, the groups of a streaming aggregate that changed.
+
+    Update mode emits only the groups the batch touched, so the write grows
+    with the batch, not with the whole result.  Batch ``n`` goes to
+    ``out/batch_id=<n>``; :func:`current_view` reads the result.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+
+    writer = (
+        aggregate.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _triggered(writer, interval, available_now).start()
+
+
+def current_view(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The current result of an aggregate written by :func:`changes_stream`.
+
+    Every group keeps the row of the latest batch that changed it; a
+    grouped ``max_by`` with partial aggregation, so no group is collected.
+    """
+    changes = spark.read.parquet(out)
+    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
+    )
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest snapshot written by :func:`snapshot_stream`.
 
