@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from auditlake.functions.events import event_time, with_defaults
+from auditlake.functions.events import DATE_COLUMN, event_date, event_time, with_defaults
 from auditlake.operators.logs import account_names, line_id, normalize
 from auditlake.operators.lookup import sized_for_broadcast
 from auditlake.operators.reports import latest_event_columns
@@ -85,7 +85,8 @@ def ingest_stream(
     old arrivals after ``dedupe_delay``.  Lines are read in arrival order, so the watermark
     never discards a line, however late it was written.  Each micro-batch
     is parsed by :func:`auditlake.operators.logs.normalize` and written to
-    ``table/batch_id=<n>``.
+    ``table/batch_id=<n>``, partitioned by ``event_date`` like the batch
+    ingestion's table.
     """
     names = sized_for_broadcast(account_names(accounts))
     with_id = lines.withColumn("_id", line_id(list(lines.columns)))
@@ -99,7 +100,9 @@ def ingest_stream(
             events = normalize(
                 batch, names, keep=("_id", "path", "inode", "line_no"), names_ready=True
             ).select("_id", *EVENT_FIELDS, "path", "inode", "line_no")
-            events.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+            events.withColumn(DATE_COLUMN, event_date("timestamp")).write.mode("overwrite").partitionBy(
+                DATE_COLUMN
+            ).parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
         finally:
             batch.unpersist()
 
@@ -238,5 +241,5 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All rows written by an ingestion stream, without the batch column."""
-    return spark.read.parquet(table).drop(BATCH_COLUMN)
+    """All events written by an ingestion stream, without the partition columns."""
+    return spark.read.parquet(table).drop(BATCH_COLUMN, DATE_COLUMN)
