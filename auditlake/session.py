@@ -72,11 +72,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly inside ``path``."""
+def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders holding the files that match a glob ``pattern``, as full paths."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory()]
+    found = fs.globStatus(hadoop_path) or []
+    return [st.getPath().getParent().toString() for st in found]

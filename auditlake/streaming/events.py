@@ -14,13 +14,18 @@ live dashboard panels.
 
 Every job keeps its progress in a checkpoint folder, so a restarted query
 resumes after the last committed micro-batch.  Writes are exactly-once:
-the file sink has its own commit log, and the ``foreachBatch`` writers
-overwrite a folder named by the micro-batch id, so a batch replayed after a
-failure replaces its own earlier output instead of adding to it.
+the file sink has its own commit log, and the ``foreachBatch`` writers put
+each attempt at micro-batch ``n`` in a fresh folder
+``batch_id=<n>/attempt=<id>``.  A batch replayed after a restart is skipped
+when an attempt of it has committed (its ``_SUCCESS`` marker exists), and
+readers take exactly one committed attempt per batch, so output of a
+failed attempt is never seen and nothing has to be deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +37,47 @@ from auditlake.operators.logs import account_names, line_id, normalize
 from auditlake.operators.lookup import sized_for_broadcast
 from auditlake.operators.reports import latest_event_columns
 from auditlake.schema import EVENT_FIELDS
-from auditlake.session import configure, path_exists, subfolders
+from auditlake.session import configure, glob_parents
 
 DEFAULT_INTERVAL = "30 seconds"
 # Re-shipped copies of a line arrive within this time of the first copy.
 DEFAULT_DEDUPE_DELAY = "7 days"
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+
+
+def _committed_attempts(spark: SparkSession, out: str, batch: str = "*") -> dict[int, str]:
+    """One committed attempt folder per micro-batch written under ``out``."""
+    folders = glob_parents(spark, f"{out}/{BATCH_COLUMN}={batch}/{ATTEMPT_COLUMN}=*/_SUCCESS")
+    chosen: dict[int, str] = {}
+    for folder in sorted(folders):
+        batch_id = int(folder.rstrip("/").split("/")[-2].split("=", 1)[1])
+        chosen.setdefault(batch_id, folder)
+    return chosen
+
+
+def write_batch_once(batch: DataFrame, out: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write micro-batch ``batch_id`` under ``out`` unless an attempt of it has committed."""
+    spark = batch.sparkSession
+    if _committed_attempts(spark, out, str(batch_id)):
+        return
+    writer = batch.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{out}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
+
+
+def read_committed(spark: SparkSession, out: str) -> DataFrame:
+    """Rows of one committed attempt of every micro-batch written under ``out``.
+
+    The result keeps the ``batch_id`` column (and any partition column the
+    batches were written with).
+    """
+    attempts = _committed_attempts(spark, out)
+    if not attempts:
+        raise FileNotFoundError(f"no committed micro-batch in {out}")
+    paths = [attempts[b] for b in sorted(attempts)]
+    return spark.read.option("basePath", out).parquet(*paths).drop(ATTEMPT_COLUMN)
 
 
 def read_stream(
@@ -86,7 +126,7 @@ def ingest_stream(
     never discards a line, however late it was written.  Each micro-batch
     is parsed by :func:`auditlake.operators.logs.normalize` and written to
     ``table/batch_id=<n>``, partitioned by ``event_date`` like the batch
-    ingestion's table.
+    ingestion's table; :func:`read_batches` reads it back.
     """
     names = sized_for_broadcast(account_names(accounts))
     with_id = lines.withColumn("_id", line_id(list(lines.columns)))
@@ -100,9 +140,9 @@ def ingest_stream(
             events = normalize(
                 batch, names, keep=("_id", "path", "inode", "line_no"), names_ready=True
             ).select("_id", *EVENT_FIELDS, "path", "inode", "line_no")
-            events.withColumn(DATE_COLUMN, event_date("timestamp")).write.mode("overwrite").partitionBy(
-                DATE_COLUMN
-            ).parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+            write_batch_once(
+                events.withColumn(DATE_COLUMN, event_date("timestamp")), table, batch_id, DATE_COLUMN
+            )
         finally:
             batch.unpersist()
 
@@ -170,12 +210,12 @@ def snapshot_stream(
 ) -> StreamingQuery:
     """Write the whole current result of a streaming aggregate after every micro-batch.
 
-    Snapshot ``n`` goes to ``out/batch_id=<n>``; :func:`latest_snapshot`
-    reads the newest one.
+    Snapshot ``n`` goes to ``out/batch_id=<n>/attempt=<id>``;
+    :func:`latest_snapshot` reads the newest committed one.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+        write_batch_once(batch, out, batch_id)
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -196,11 +236,11 @@ def changes_stream(
 
     Update mode emits only the groups the batch touched, so the write grows
     with the batch, not with the whole result.  Batch ``n`` goes to
-    ``out/batch_id=<n>``; :func:`current_view` reads the result.
+    ``out/batch_id=<n>/attempt=<id>``; :func:`current_view` reads the result.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+        write_batch_once(batch, out, batch_id)
 
     writer = (
         aggregate.writeStream.outputMode("update")
@@ -216,7 +256,7 @@ def current_view(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     Every group keeps the row of the latest batch that changed it; a
     grouped ``max_by`` with partial aggregation, so no group is collected.
     """
-    changes = spark.read.parquet(out)
+    changes = read_committed(spark, out)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
@@ -225,21 +265,17 @@ def current_view(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest snapshot written by :func:`snapshot_stream`.
+    """The newest committed snapshot written by :func:`snapshot_stream`.
 
-    The newest batch is found from the folder names, so the cost does not
-    grow with the number of snapshots kept; a folder counts only once its
-    write has committed (its ``_SUCCESS`` marker exists).
+    The newest batch is found from the committed folders' names, so the
+    cost does not grow with the size of the snapshots kept.
     """
-    prefix = f"{BATCH_COLUMN}="
-    batches = [int(name[len(prefix):]) for name in subfolders(spark, out) if name.startswith(prefix)]
-    for batch in sorted(batches, reverse=True):
-        folder = f"{out}/{prefix}{batch}"
-        if path_exists(spark, f"{folder}/_SUCCESS"):
-            return spark.read.parquet(folder)
-    raise FileNotFoundError(f"no committed snapshot in {out}")
+    attempts = _committed_attempts(spark, out)
+    if not attempts:
+        raise FileNotFoundError(f"no committed snapshot in {out}")
+    return spark.read.parquet(attempts[max(attempts)])
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
     """All events written by an ingestion stream, without the partition columns."""
-    return spark.read.parquet(table).drop(BATCH_COLUMN, DATE_COLUMN)
+    return read_committed(spark, table).drop(BATCH_COLUMN, DATE_COLUMN)
