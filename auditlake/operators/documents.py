@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from auditlake.functions.filters import compile_filter
+from auditlake.session import path_exists
 from auditlake.sources.documents import read_documents
 
 log = logging.getLogger(__name__)
@@ -83,6 +84,8 @@ def insert_documents(
     anything is written.  Each document gets a new 128-bit id from
     ``batch_id`` and its ``key`` column (so re-running a batch gives the same
     ids; without a key, random ids), replacing any ``_id`` in the body.
+    Re-running a keyed batch adds only the documents a failed earlier run
+    did not store; ``count`` is the number written by this call.
     """
     spark = batch.sparkSession
     parsed = read_documents(batch) if "doc" not in batch.columns else batch
@@ -99,6 +102,11 @@ def insert_documents(
         without_id_member(F.col("body"), F.col("doc")).alias("body"),
         F.lit(batch_id).alias("batch_id"),
     )
+    if key and path_exists(spark, table):
+        # Ids come from the batch id, so a batch written before can only
+        # have rows under the same batch id: skip those, reading just them.
+        earlier = spark.read.parquet(table).filter(F.col("batch_id") == batch_id).select("_id")
+        rows = rows.join(earlier, "_id", "left_anti")
     obs = Observation("insert")
     rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(table)
     count = int(obs.get["n"])

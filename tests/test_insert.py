@@ -35,3 +35,13 @@ def test_ids_are_new_stable_and_replace_supplied_ones(spark):
     assert bodies == ['{"name": "web-1"}', '{"text": "hi"}']
     other = insert_documents(batch, work_dir(spark, "insert-c"), "b2")
     assert not set(ids) & {r._id for r in other.inserted.collect()}
+
+
+def test_rerun_of_a_batch_adds_nothing(spark):
+    batch = spark.createDataFrame(GOOD, SCHEMA)
+    table = work_dir(spark, "insert-rerun")
+    first = insert_documents(batch, table, "b1")
+    again = insert_documents(batch, table, "b1")
+    assert (first.count, again.count) == (2, 0)
+    assert spark.read.parquet(table).count() == 2
+    assert sorted(r._id for r in again.inserted.collect()) == sorted(r._id for r in first.inserted.collect())
