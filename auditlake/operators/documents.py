@@ -181,7 +181,9 @@ def cluster_by(table: DataFrame, field: str, out: str, partitions: int | None =
     rows are range-partitioned and sorted on them, with ``_id`` as the last
     key so a value shared by many documents still spreads over partitions.
     Parquet keeps min/max statistics per row group, which :func:`find` uses
-    for single-field conditions.  Document content is unchanged.
+    for single-field conditions.  The parsed document is stored too (as a
+    ``variant``), so lookups on the new table do not parse the bodies again.
+    Document content is unchanged.
     """
     from auditlake.functions.filters import _Schemaless
 
@@ -192,6 +194,7 @@ def cluster_by(table: DataFrame, field: str, out: str, partitions: int | None =
     is_num = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     keyed = docs.select(
         *DOC_COLUMNS,
+        "doc",
         F.when(v.isNull(), F.lit("MISSING")).otherwise(kind).alias(kind_c),
         F.when(is_num, F.try_variant_get(v, "$", "double")).alias(num_c),
         F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).alias(str_c),

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlake.schema import EVENT_FIELDS
 from auditlake.session import configure
@@ -30,8 +31,16 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
 
 def with_documents(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc`` (the parsed body, a variant) and ``is_document``."""
+    """Add ``doc`` (the parsed body, a variant) and ``is_document``.
+
+    A table that already stores ``doc`` (as :func:`auditlake.operators.documents.cluster_by`
+    writes it) holds only accepted documents, and its stored variant is
+    used as it is, so the bodies are not parsed again.
+    """
     configure(df.sparkSession)
+    stored = next((f for f in df.schema.fields if f.name == "doc"), None)
+    if stored is not None and isinstance(stored.dataType, T.VariantType):
+        return df.withColumn("is_document", F.col("doc").isNotNull())
     parsed = F.try_parse_json(F.col(body))
     out = df.withColumn("doc", parsed)
     return out.withColumn("is_document", is_json_object(F.col(body), F.col("doc")))
