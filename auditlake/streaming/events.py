@@ -137,6 +137,9 @@ def ingest_stream(
         # micro-batch; keeping it for the write runs the de-duplication once.
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # Batches that only move the watermark on carry no lines.
+            if batch.isEmpty():
+                return
             events = normalize(
                 batch, names, keep=("_id", "path", "inode", "line_no"), names_ready=True
             ).select("_id", *EVENT_FIELDS, "path", "inode", "line_no")
