@@ -37,114 +37,142 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events with the report defaults filled in for missing fields."""
     return with_defaults(_events(spark, data_dir))
 
 
 def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stored events per event type (dashboard panel)."""
     return R.events_by_type(_events(spark, data_dir))
 
 
 def events_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stored events per severity value, case-sensitive (dashboard panel)."""
     return R.events_by_severity(_events(spark, data_dir))
 
 
 def events_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stored events per host (host list panel)."""
     return R.events_by_host(_events(spark, data_dir))
 
 
 def event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total number of stored events (summary counter; no time filter)."""
     return R.event_count(_events(spark, data_dir))
 
 
 def critical_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of events whose severity is exactly high or critical."""
     return R.critical_count(_events(spark, data_dir))
 
 
 def unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct hosts that sent events."""
     return R.unique_hosts(_events(spark, data_dir))
 
 
 def approx_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct hosts, for very large event stores."""
     return R.approx_unique_hosts(_events(spark, data_dir))
 
 
 def approx_users_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct users seen on each host."""
     return R.approx_users_per_host(_events(spark, data_dir))
 
 
 def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with the most events, counts as estimates allow."""
     return R.approx_top_users(_events(spark, data_dir), k=10)
 
 
 def active_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every host with its last activity and event count, most recent first."""
     return R.active_agents(_events(spark, data_dir))
 
 
 def agent_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every host's last activity, event count and latest event's type and severity."""
     return R.agent_status(_events(spark, data_dir))
 
 
 def agent_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent status with the age of the last activity and the normalised severity."""
     return R.agent_board(_events(spark, data_dir), as_of=AS_OF)
 
 
 def time_ago(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human-readable age of each host's last activity at the reference time."""
     return R.agent_ages(_events(spark, data_dir), as_of=AS_OF)
 
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the day before the reference time counted by UTC hour of day (24 rows)."""
     return R.timeline(_events(spark, data_dir), as_of=AS_OF, hours=24)
 
 
 def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event counts per hour label read from the timestamp text."""
     return R.hourly_counts(_events(spark, data_dir))
 
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's timestamp text and the UTC instant read from it."""
     return R.event_times(_events(spark, data_dir))
 
 
 def severity_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's normalised severity level and display label."""
     return R.severity_levels(_events(spark, data_dir))
 
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the 24 hours before the reference time, future-dated ones included."""
     return R.recent_events(_events(spark, data_dir), as_of=AS_OF, hours=24)
 
 
 def recent_auth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most recent login and privilege events."""
     return R.recent_auth(_events(spark, data_dir), k=10)
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest users with their last activity."""
     return R.top_users(_events(spark, data_dir), k=10)
 
 
 def top_processes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest processes, each with the host that runs it most."""
     return R.top_processes(_events(spark, data_dir), k=10)
 
 
 def page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events 101 to 150 in recency order (one page of the event list)."""
     return R.page(_events(spark, data_dir), skip=100, limit=50)
 
 
 def page_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paging counters of the event list for that page."""
     return R.page_info(_events(spark, data_dir), skip=100, limit=50)
 
 
 def search_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose type contains "ssh", ignoring case."""
     return R.search_type(_events(spark, data_dir), "SSH")
 
 
 def search_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose severity is "high", ignoring case."""
     return R.search_severity(_events(spark, data_dir), "High")
 
 
 def search_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose host or source contains "bastion", ignoring case."""
     return R.search_host(_events(spark, data_dir), " BASTION ")
 
 
 def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first search page of high-severity ssh events from hosts or sources matching "app"."""
     return R.search_events(_events(spark, data_dir), type="ssh", severity="high", host="app", page_no=1)
 
 
@@ -160,42 +188,52 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed log lines without control bytes; lines left empty are dropped."""
     return L.clean_lines(_lines(spark, data_dir))
 
 
 def audit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The msg, uid, auid, pid, exe, comm, a0 and a1 fields of every audit line."""
     return L.audit_fields(_lines(spark, data_dir))
 
 
 def audit_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event type and severity of every audit line, from its msg field."""
     return L.audit_classify(_lines(spark, data_dir))
 
 
 def resolve_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account name for every audit line's auid or uid, from the host's account directory."""
     return L.resolve_users(_lines(spark, data_dir), _accounts(spark, data_dir))
 
 
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit lines as complete security events."""
     return L.audit_events(_lines(spark, data_dir), _accounts(spark, data_dir))
 
 
 def syslog_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event type and severity of every syslog and auth line."""
     return L.syslog_classify(_lines(spark, data_dir))
 
 
 def syslog_security_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each syslog and auth line holds a security keyword."""
     return L.syslog_security_flag(_lines(spark, data_dir))
 
 
 def syslog_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Syslog and auth lines as complete security events."""
     return L.syslog_events(_lines(spark, data_dir))
 
 
 def shell_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shell-history lines as command_execution events rated high or medium."""
     return L.shell_events(_lines(spark, data_dir))
 
 
 def generic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of other sources as log_entry events named after the source."""
     return L.generic_events(_lines(spark, data_dir))
 
 
