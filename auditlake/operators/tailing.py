@@ -42,7 +42,8 @@ def start_offset(content: Column, inode: Column, saved_inode: Column, saved_posi
 
 
 def _latest_position(positions: DataFrame) -> DataFrame:
-    return positions.select(
+    # One saved position per file: a copied row must not emit a file's lines twice.
+    return positions.dropDuplicates(list(FILE_KEY)).select(
         *FILE_KEY,
         F.col("inode").alias("_saved_inode"),
         F.col("position").alias("_saved_position"),
@@ -98,8 +99,10 @@ def next_positions(snapshots: DataFrame, positions: DataFrame) -> DataFrame:
         F.octet_length("content").cast("bigint").alias("position"),
         F.col("modification").cast("bigint").alias("modification"),
     )
-    untouched = positions.join(snapshots.select(*FILE_KEY), list(FILE_KEY), "left_anti").select(
-        *FILE_KEY, "inode", "position", "modification"
+    untouched = (
+        positions.dropDuplicates(list(FILE_KEY))
+        .join(snapshots.select(*FILE_KEY), list(FILE_KEY), "left_anti")
+        .select(*FILE_KEY, "inode", "position", "modification")
     )
     return read.unionByName(untouched)
 

@@ -168,3 +168,10 @@ def test_tail_events_on_stored_tables(spark, scale):
     assert len(events) == len(got)
     assert got == want
     assert all(e.timestamp == "2026-03-31T12:00:00.000Z" for e in events)
+
+
+def test_copied_position_rows_do_not_repeat_lines(spark):
+    snaps, pos = _frames(spark)
+    doubled = pos.unionByName(pos)
+    assert _rows(tailing.new_lines(snaps, doubled)) == _rows(tailing.new_lines(snaps, pos))
+    assert _rows(tailing.next_positions(snaps, doubled)) == _rows(tailing.next_positions(snaps, pos))
