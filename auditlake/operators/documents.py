@@ -215,8 +215,11 @@ def with_id_member(id_col: Column, body: Column, doc: Column) -> Column:
     """JSON text of the document with an ``_id`` member holding ``id_col``.
 
     The body's own text is kept (numbers keep their notation) unless it
-    already has an ``_id``, which is then replaced.
+    already has an ``_id``, which is then replaced.  Line breaks in valid
+    JSON text can only be white space between tokens, so they become
+    spaces and every document stays on one line.
     """
+    body = F.regexp_replace(body, "[\r\n]+", " ")
     head = F.to_json(F.struct(id_col.alias("_id")))
     prefix = F.substring(head, 1, F.length(head) - 1)
     empty = body.rlike("^[ \\t\\n\\r]*\\{[ \\t\\n\\r]*\\}[ \\t\\n\\r]*\\z")

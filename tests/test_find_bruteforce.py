@@ -163,3 +163,16 @@ def test_insert_gives_new_ids(spark, scale):
     assert not ({r._id for r in rows} & {d[0] for d in docs})
     bodies = sorted(json.dumps({k: v for k, v in d.items() if k != "_id"}, sort_keys=True) for *_, d in docs)
     assert sorted(json.dumps(json.loads(r.body), sort_keys=True) for r in rows) == bodies
+
+
+def test_export_keeps_pretty_printed_documents_on_one_line(spark):
+    from auditlake.operators.documents import export_json
+    from auditlake.session import work_dir
+
+    # Made-up documents for the test, one stored pretty-printed.
+    table = spark.createDataFrame(
+        [("p1", "notes", '{\n  "text": "two\\nlines",\n  "n": 1.50\n}'), ("p2", "notes", "{}")],
+        "_id string, collection string, body string",
+    )
+    rows = {r._id: json.loads(r.json) for r in export_json(table, work_dir(spark, "export-pretty")).collect()}
+    assert rows == {"p1": {"_id": "p1", "text": "two\nlines", "n": 1.5}, "p2": {"_id": "p2"}}
