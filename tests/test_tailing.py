@@ -175,3 +175,24 @@ def test_copied_position_rows_do_not_repeat_lines(spark):
     doubled = pos.unionByName(pos)
     assert _rows(tailing.new_lines(snaps, doubled)) == _rows(tailing.new_lines(snaps, pos))
     assert _rows(tailing.next_positions(snaps, doubled)) == _rows(tailing.next_positions(snaps, pos))
+
+
+def test_random_bytes_and_positions(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up file contents for the test: byte soup of text, line breaks,
+    # multi-byte letters and invalid UTF-8.
+    pieces = [b"a", b"bc ", b"\n", b"\r\n", b"\r", b"\xc3\xa9", b"\xe2\x82\xac", b"\xf0\x9f\x98\x80", b"\xff", b"\xe2\x82", b"\x00"]
+    snaps, pos = [], []
+    for f in range(60):
+        content = b"".join(rng.choice(pieces) for _ in range(rng.randint(0, 40)))
+        host, path = f"h{f % 7}", f"/var/log/f{f}"
+        snaps.append((host, path, str(f), 1, content))
+        roll = rng.random()
+        if roll < 0.7:
+            inode = str(f) if rng.random() < 0.85 else "rotated"
+            pos.append((host, path, inode, rng.randint(0, len(content) + 3), 1))
+    snap_df = spark.createDataFrame(snaps, SNAP_SCHEMA)
+    pos_df = spark.createDataFrame(pos, POS_SCHEMA)
+    assert _rows(tailing.new_lines(snap_df, pos_df)) == expected_new_lines(snap_df.collect(), pos_df.collect())
