@@ -7,6 +7,7 @@ stored columns reach the Parquet reader as pushed filters.
 from __future__ import annotations
 
 import os
+import re
 import warnings
 
 import pytest
@@ -39,6 +40,9 @@ def test_no_python_in_plan(spark, name):
         warnings.simplefilter("ignore")
         plan = plan_of(getattr(runs, name)(spark, data_dir))
     assert not [n for n in PYTHON_NODES if n in plan], plan
+    # Every window is partitioned, so no window gathers all rows in one task.
+    for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan):
+        assert spec.strip(), plan
 
 
 def test_filters_reach_the_scan(spark):
