@@ -122,8 +122,9 @@ def ingest_stream(
     is de-duplicated on the 128-bit hash of the whole row (the event id) and
     ``landed_at``, so the state store holds about 40 bytes per line rather
     than the line itself, and the watermark on ``landed_at`` drops state for
-    old arrivals after ``dedupe_delay``.  Lines are read in arrival order, so the watermark
-    never discards a line, however late it was written.  Each micro-batch
+    old arrivals after ``dedupe_delay``.  Lines are read in arrival order,
+    so the watermark never discards a line, however late it was written.
+    Each micro-batch
     is parsed by :func:`auditlake.operators.logs.normalize` and written to
     ``table/batch_id=<n>``, partitioned by ``event_date`` like the batch
     ingestion's table; :func:`read_batches` reads it back.
