@@ -241,7 +241,9 @@ class _Compiler:
 
     def _operator(self, key: str, x: Column, op: str, arg: Any) -> Column:
         if op not in OPERATORS:
-            warnings.warn(f"unknown operator {op!r} on field {key!r} matches nothing", FilterWarning, stacklevel=4)
+            warnings.warn(
+                f"unknown operator {op!r} on field {key!r} matches nothing", FilterWarning, stacklevel=4
+            )
             return F.lit(False)
         if op == "$eq":
             return self._eq(key, x, arg)

@@ -248,5 +248,7 @@ def export_json(table: DataFrame, out: str, flt: Any = None) -> DataFrame:
     lines.write.mode("errorifexists").text(out)
     back = table.sparkSession.read.text(out)
     parsed = F.try_parse_json(F.col("value"))
-    return back.select(F.try_variant_get(parsed, "$._id", "string").alias("_id"), F.col("value").alias("json"))
+    return back.select(
+        F.try_variant_get(parsed, "$._id", "string").alias("_id"), F.col("value").alias("json")
+    )
 

@@ -431,7 +431,9 @@ def tail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     schema = load_table(spark, data_dir, name).schema
-    return S.read_stream(spark, data_dir, schema, name_glob=f"{name}.parquet", max_files_per_trigger=max_files)
+    return S.read_stream(
+        spark, data_dir, schema, name_glob=f"{name}.parquet", max_files_per_trigger=max_files
+    )
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
