@@ -25,35 +25,26 @@ def _folder_value(path, key: str):
     return F.nullif(F.regexp_extract(path, f"/{key}=([^/]+)/", 1), F.lit(""))
 
 
-def read_logs(spark: SparkSession, root: str, sources: DataFrame | None = None) -> DataFrame:
-    """Lines of every landed log file: ``(source_name, hostname, username, path, line_no, line)``.
+def _origin(path):
+    return [
+        _folder_value(path, "source").alias("source_name"),
+        _folder_value(path, "host").alias("hostname"),
+        _folder_value(path, "user").alias("username"),
+        path.alias("path"),
+    ]
 
-    ``line_no`` is 1-based within the file.  Lines end at LF; a CR before
-    it is kept, and a file's final LF does not start another line.  With
-    ``sources`` (the agents' configuration: ``hostname, name, enabled``),
-    only files of enabled sources of their host are kept.
-    """
-    name = root.rstrip("/").rsplit("/", 1)[-1]
-    if name.startswith((".", "_")):
-        raise ValueError(
-            f"{root!r} is hidden from Spark's file readers (its name starts with {name[0]!r}); "
-            "land logs under a visible name"
-        )
-    configure(spark)
-    files = (
-        spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-        .select("value", F.col("_metadata.file_path").alias("path"))
+
+def _whole_file_lines(spark: SparkSession, root: str) -> DataFrame:
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(
+        "value", F.col("_metadata.file_path").alias("path")
     )
     pieces = files.select(
-        _folder_value(F.col("path"), "source").alias("source_name"),
-        _folder_value(F.col("path"), "host").alias("hostname"),
-        _folder_value(F.col("path"), "user").alias("username"),
-        "path",
+        *_origin(F.col("path")),
         F.size(F.split("value", "\n", -1)).alias("_n"),
         F.posexplode(F.split("value", "\n", -1)).alias("_pos", "line"),
     )
     last_is_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    lines = pieces.filter(~last_is_empty).select(
+    return pieces.filter(~last_is_empty).select(
         "source_name",
         "hostname",
         "username",
@@ -61,6 +52,39 @@ def read_logs(spark: SparkSession, root: str, sources: DataFrame | None = None)
         (F.col("_pos") + 1).cast("bigint").alias("line_no"),
         "line",
     )
+
+
+def read_logs(
+    spark: SparkSession, root: str, sources: DataFrame | None = None, whole_files: bool = True
+) -> DataFrame:
+    """Lines of every landed log file: ``(source_name, hostname, username, path, line_no, line)``.
+
+    ``line_no`` is 1-based within the file.  Lines end at LF; a CR before
+    it is kept, and a file's final LF does not start another line.  With
+    ``sources`` (the agents' configuration: ``hostname, name, enabled``),
+    only files of enabled sources of their host are kept.
+
+    Each file is one row when read whole, which bounds a file by Spark's
+    row size.  With ``whole_files=False`` files are split and read in
+    parallel, still cut only at LF, and ``line_no`` is null because a split
+    does not know how many lines came before it.
+    """
+    name = root.rstrip("/").rsplit("/", 1)[-1]
+    if name.startswith((".", "_")):
+        raise ValueError(
+            f"{root!r} is hidden from Spark's file readers (its name starts with {name[0]!r}); "
+            "land logs under a visible name"
+        )
+    configure(spark)
+    if whole_files:
+        lines = _whole_file_lines(spark, root)
+    else:
+        raw = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        lines = raw.select(
+            *_origin(F.col("_metadata.file_path")),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("value").alias("line"),
+        )
     if sources is not None:
         enabled = sources.filter(F.col("enabled")).select(
             "hostname", F.col("name").alias("source_name")

@@ -39,6 +39,11 @@ def test_read_landed_files(spark):
         ("syslog", "h1", None, "syslog.1", 1, "Mar  2 10:04:05 h1 sshd[9]: Accepted password for ann\r"),
         ("syslog", "h1", None, "syslog.1", 2, "second"),
     ]
+    split = sorted(
+        (r.source_name, r.hostname, r.username, os.path.basename(r.path), r.line_no, r.line)
+        for r in read_logs(spark, root, sources, whole_files=False).collect()
+    )
+    assert split == sorted((s, h, u, p, None, line) for s, h, u, p, _, line in got)
     lines = read_logs(spark, root).withColumn("inode", F.lit("0")).withColumn("landed_at", F.current_timestamp())
     accounts = spark.createDataFrame([], "hostname string, uid int, name string, entry_no int")
     events = {(r.source, r.event_type, r.user) for r in L.normalize(lines, accounts).collect()}
