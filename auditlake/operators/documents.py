@@ -84,6 +84,7 @@ def insert_documents(
     anything is written.  Each document gets a new 128-bit id from
     ``batch_id`` and its ``key`` column (so re-running a batch gives the same
     ids; without a key, random ids), replacing any ``_id`` in the body.
+    ``key`` must tell the rows of one batch apart.
     Re-running a keyed batch adds only the documents a failed earlier run
     did not store; ``count`` is the number written by this call.
     """
