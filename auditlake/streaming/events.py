@@ -127,7 +127,9 @@ def ingest_stream(
     Each micro-batch
     is parsed by :func:`auditlake.operators.logs.normalize` and written to
     ``table/batch_id=<n>``, partitioned by ``event_date`` like the batch
-    ingestion's table; :func:`read_batches` reads it back.
+    ingestion's table; :func:`read_batches` reads it back.  With days of
+    lines in the de-duplication state, run it with the RocksDB state store
+    provider so the state lives on executor disks rather than in memory.
     """
     names = sized_for_broadcast(account_names(accounts))
     with_id = lines.withColumn("_id", line_id(list(lines.columns)))
