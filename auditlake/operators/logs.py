@@ -20,6 +20,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlake.functions.events import DATE_COLUMN, event_date
 from auditlake.operators.lookup import sized_for_broadcast
@@ -403,9 +404,22 @@ def iso_millis(ts: Column) -> Column:
     return F.date_format(ts, ISO_MILLIS)
 
 
-def line_id(columns: list[str]) -> Column:
-    """128-bit hex id from the whole content of a line row; identical rows share it."""
-    return F.substring(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256), 1, 32)
+def line_id(lines: DataFrame) -> Column:
+    """128-bit hex id from the whole content of a line row; identical rows share it.
+
+    Each column is written as its length, a colon and its text (length -1
+    for null), so different rows never encode alike; timestamps are written
+    as epoch microseconds, so the id does not depend on the session time
+    zone.
+    """
+    parts = []
+    for field in lines.schema.fields:
+        value = F.col(field.name)
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            value = F.unix_micros(value.cast("timestamp"))
+        text = value.cast("string")
+        parts += [F.coalesce(F.length(text).cast("string"), F.lit("-1")), F.lit(":"), F.coalesce(text, F.lit(""))]
+    return F.md5(F.concat(*parts))
 
 
 def event_timestamp(ingested_at: Column | str | datetime | None) -> Column:
@@ -520,7 +534,7 @@ def ingest_log_lines(
     rows and the same line always gets the same id.
     """
     distinct = lines.dropDuplicates()
-    with_id = distinct.withColumn("_id", line_id(list(lines.columns)))
+    with_id = distinct.withColumn("_id", line_id(lines))
     events = normalize(
         with_id, accounts, ingested_at, broadcast_rows, keep=("_id", "path", "inode", "line_no")
     )

@@ -132,7 +132,7 @@ def ingest_stream(
     provider so the state lives on executor disks rather than in memory.
     """
     names = sized_for_broadcast(account_names(accounts))
-    with_id = lines.withColumn("_id", line_id(list(lines.columns)))
+    with_id = lines.withColumn("_id", line_id(lines))
     deduped = with_id.withWatermark("landed_at", dedupe_delay).dropDuplicates(["_id", "landed_at"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
