@@ -6,11 +6,15 @@ and what else it needs, and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.llm.exact_dedup import exact_copies
 from auditlake.llm.sharding import interleaved_shards
+from auditlake.llm.token_files import read_tokens, with_checksums, write_tokens
+from auditlake.session import work_dir
 from auditlake.sources.tables import load_table
 
 
@@ -36,3 +40,16 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source",
     )
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files and check what they hold.
+
+    ``tokenizers`` is the folder of the tokenizer files, ``TOKENIZER_DIR`` if
+    not given.  Each document ends with id 1.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    path = work_dir(spark, "token-files")
+    docs = load_table(spark, data_dir, "documents")
+    write_tokens(docs, os.path.join(folder, "word_bpe_49k.json"), end_id=1, path=path)
+    return with_checksums(read_tokens(spark, path))
