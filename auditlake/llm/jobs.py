@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.llm.decontamination import benchmark_overlaps
 from auditlake.llm.exact_dedup import exact_copies
 from auditlake.llm.sharding import interleaved_shards
 from auditlake.llm.token_files import read_tokens, with_checksums, write_tokens
@@ -53,3 +54,10 @@ def token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = Non
     docs = load_table(spark, data_dir, "documents")
     write_tokens(docs, os.path.join(folder, "word_bpe_49k.json"), end_id=1, path=path)
     return with_checksums(read_tokens(spark, path))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that shares a passage with a benchmark item, and the item."""
+    return benchmark_overlaps(
+        load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark")
+    )

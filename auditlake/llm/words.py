@@ -39,7 +39,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the radix and of its inverse modulo 2**64."""
     up, down = np.full(1 << bits, RADIX, np.uint64), np.full(1 << bits, pow(RADIX, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
@@ -81,7 +81,7 @@ def words_of(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
     before[cuts] = False
     after[cuts[cuts > 0] - 1] = False
     start, end = np.flatnonzero(here & ~before), np.flatnonzero(here & ~after) + 1
-    up, down = _powers(max(22, int(size).bit_length()))
+    up, down = powers(max(22, int(size).bit_length()))
     total = np.zeros(size + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:size], out=total[1:])
     back = down[start]
@@ -103,7 +103,7 @@ def shingles_of(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.concatenate([[0], np.cumsum(count)])
     place = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], count)
     padded = np.concatenate([words.hashes, np.zeros(length, np.uint64)])
-    up, _ = _powers(22)
+    up, _ = powers(22)
     out = np.zeros(len(place), np.uint64)
     for i in range(length):
         out += padded[place + i] * up[i + 1]
