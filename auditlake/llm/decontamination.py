@@ -28,7 +28,7 @@ def _seeds(words: Words, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words under a mask laid at every place where it fits its text; the places."""
     ends = np.repeat(words.first[1:], np.diff(words.first))
     place = np.flatnonzero(np.arange(len(ends)) + len(mask) <= ends)
-    up, _ = powers(22)
+    up, _ = powers(19)
     out = np.zeros(len(place), np.uint64)
     for i, bit in enumerate(mask):
         if bit == "1":

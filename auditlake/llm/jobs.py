@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.decontamination import benchmark_overlaps
 from auditlake.llm.exact_dedup import exact_copies
+from auditlake.llm.order_minhash import near_duplicates
 from auditlake.llm.sharding import interleaved_shards
 from auditlake.llm.token_files import read_tokens, with_checksums, write_tokens
 from auditlake.session import work_dir
@@ -61,3 +62,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_overlaps(
         load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark")
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the group of equal and near-equal texts it belongs to."""
+    return near_duplicates(load_table(spark, data_dir, "documents"))

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from auditlake.llm.units import UnitEncoder, cut_units
-from auditlake.llm.words import slices
+from auditlake.llm.units import UnitMemory, cut_units
+from auditlake.llm.words import slices, text_bytes
 
 TOKEN_SCHEMA = T.StructType(
     [
@@ -40,27 +43,71 @@ LAYOUT = {
 }
 
 
-def _encoder(tokenizer_file: str) -> UnitEncoder:
+SENTENCE_MARK = np.zeros(256, bool)
+SENTENCE_MARK[[*b".,;:!?)"]] = True
+# Words that the tokenizer takes as one piece: Latin letters only.
+WORD = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]+[ \n]*")
+WORDS_AT_ONCE = 1000
+
+
+def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into words with the white space after them, and what else there is.
+
+    The tokenizer looks at letters, digits and other signs apart and ignores
+    case, so a sentence mark after a letter begins a unit of its own and ASCII
+    capitals become small, save where that could alter an accent written as a
+    character of its own or a special token.
+    """
+    data, begins = text_bytes(texts)
+    after = np.append(data[1:], 0)
+    if not pc.any(pc.match_substring(texts, "<|")).as_py():
+        data = data + 32 * ((data >= 65) & (data <= 90) & (after < 128)).astype(np.uint8)
+    space = (data == 0x20) | (data == 0x0A)
+    letter = (data >= 97) & (data <= 122)
+    cut = np.zeros(len(data), bool)
+    cut[1:] = (space[:-1] & ~space[1:]) | (letter[:-1] & SENTENCE_MARK[data[1:]])
+    return cut_units(data, begins, cut)
+
+
+@lru_cache(maxsize=1)
+def _memory(tokenizer_file: str) -> UnitMemory:
+    """The worker's tokenizer with the units it has met, shared by all tasks of the worker."""
     from tokenizers import Tokenizer
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return UnitEncoder(
-        lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-    )
+    word_end = np.zeros(tokenizer.get_vocab_size(), bool)
+    word_end[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.int32) for e in encoded]
+
+    def encode(memory: UnitMemory, units: list[str]) -> None:
+        words = [u for u in units if WORD.fullmatch(u)] if word_end.any() else []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            (ids,) = ids_of([" ".join(some)])
+            ends = np.flatnonzero(word_end[ids]) + 1
+            memory.add(some, ids, np.diff(ends, prepend=0))
+        if others := [u for u in units if u not in memory.known]:
+            lists = ids_of(others)
+            memory.add(others, np.concatenate(lists), np.array([len(x) for x in lists]))
+
+    return UnitMemory(encode)
 
 
 def _tokens(tokenizer_file: str, end_id: int):
     """Encode sorted batches of one partition, keeping the running number of ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = _encoder(tokenizer_file), 0
+        memory, start = _memory(tokenizer_file), 0
         for batch in batches:
-            for at, texts in slices(batch.column("text")):
-                units, first_unit = cut_units(texts, leading=False)
+            for at, texts in slices(batch.column("text"), 2 << 20):
+                units, first_unit = _units(texts)
                 distinct = units.dictionary_encode()
-                places = encoder.places(distinct.dictionary.to_pylist())
-                ids, first = encoder.joined(places[distinct.indices.to_numpy()], first_unit)
+                places = memory.places(distinct.dictionary.to_pylist())
+                ids, first = memory.joined(places[distinct.indices.to_numpy()], first_unit)
                 first = first + np.arange(len(first))  # room for an end id after each text
                 all_ids = np.full(first[-1], end_id, np.int32)
                 own = np.ones(first[-1], bool)

@@ -1,8 +1,9 @@
 """Encoding texts through a memory of the units they are made of.
 
-Tokenizers that never join characters across white space give each unit the
-same ids wherever it stands.  Units repeat so often that encoding each
-distinct one once takes a fraction of the time of encoding whole texts.
+A tokenizer that never joins characters across certain places gives what lies
+between them the same ids wherever it stands.  Such units repeat so often that
+encoding each distinct one once takes a fraction of the time of encoding whole
+texts.
 """
 
 from __future__ import annotations
@@ -12,70 +13,66 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from auditlake.llm.words import text_bytes
+KNOWN_UNITS = 600_000
 
-KNOWN_UNITS = 400_000
 
-
-def cut_units(texts: pa.Array, leading: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where runs of blanks and line ends begin (``leading``) or end.
+def cut_units(data: np.ndarray, begins: np.ndarray, cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts, given as their bytes and where each begins, before every byte marked in ``cut``.
 
     Returns the units and the number of the first unit of each text; a text's
     units, joined, are the text.
     """
-    data, begins = text_bytes(texts)
-    space = (data == 0x20) | (data == 0x0A)
-    cut = np.zeros(len(data) + 1, bool)
-    if leading:
-        cut[1:-1] = space[1:] & ~space[:-1]
-    else:
-        cut[1:-1] = ~space[1:] & space[:-1]
-    cut[begins] = True
-    cut[-1] = True
-    places = np.flatnonzero(cut)
+    marked = np.append(cut, True)
+    marked[begins] = True
+    places = np.flatnonzero(marked)
     units = pa.StringArray.from_buffers(
         len(places) - 1, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))
     )
     return units, np.searchsorted(places, begins)
 
 
-class UnitEncoder:
-    """Ids of units, each distinct one encoded once while it is remembered.
+class UnitMemory:
+    """The ids of units, each distinct one encoded once while it is remembered.
 
-    ``encode`` turns a list of keys into a list of id lists.  At most about
-    KNOWN_UNITS keys are remembered; then the memory starts anew.
+    ``encode`` gets a list of new keys and calls ``add`` until it has added
+    them all, in any order.  When about KNOWN_UNITS keys are remembered, the
+    memory starts anew.
     """
 
-    def __init__(self, encode: Callable[[list], list[list[int]]]):
+    def __init__(self, encode: Callable[[UnitMemory, list], None]):
         self.encode = encode
         self.forget()
 
     def forget(self) -> None:
         self.known: dict = {}
         self.ids = np.zeros(1 << 16, np.int32)
-        self.first = np.zeros(1, np.int64)
+        self.first = np.zeros(1 << 16, np.int64)
+
+    def add(self, keys: list, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember ``ids``, of which each key has as many as ``sizes`` says."""
+        at = len(self.known)
+        end = int(self.first[at])
+        while end + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while at + len(keys) >= len(self.first):
+            self.first = np.concatenate([self.first, np.zeros_like(self.first)])
+        self.ids[end : end + len(ids)] = ids
+        self.first[at + 1 : at + 1 + len(keys)] = end + np.cumsum(sizes)
+        self.known.update(zip(keys, range(at, at + len(keys))))
 
     def places(self, keys: list) -> np.ndarray:
-        """The number under which each key's ids are stored; encodes new keys."""
+        """The numbers under which the ids of distinct ``keys`` are stored."""
         if len(self.known) > KNOWN_UNITS:
             self.forget()
         known = self.known
-        new = [k for k in keys if k not in known]
-        if new:
-            lists = self.encode(new)
-            ids = np.array([i for one in lists for i in one], np.int32)
-            end = self.first[-1]
-            if end + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids[:end], ids, np.zeros(end + len(ids), np.int32)])
-            self.ids[end : end + len(ids)] = ids
-            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-            known.update(zip(new, range(len(self.first) - 1, len(self.first) - 1 + len(new))))
-            self.first = np.concatenate([self.first, end + np.cumsum(sizes)])
+        if new := [k for k in keys if k not in known]:
+            self.encode(self, new)
         return np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))
 
     def joined(self, places: np.ndarray, first_unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a sequence of units in a row, and where each text's ids begin."""
-        sizes = (self.first[1:] - self.first[:-1])[places]
+        start = self.first[places]
+        sizes = self.first[places + 1] - start
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.repeat(self.first[places] - ends[:-1], sizes) + np.arange(ends[-1])
+        at = np.repeat(start - ends[:-1], sizes) + np.arange(ends[-1])
         return self.ids[at], ends[first_unit]

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18  # small enough for the arrays on a slice to stay in the processor's cache
 RADIX = 0x9E3779B97F4A7C15
 
 IS_WORD = np.zeros(256, bool)
@@ -55,8 +55,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, first.astype(np.int64) - first[0]
 
 
-def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of a text column of about SLICE_BYTES each, nulls as empty texts,
+def slices(
+    texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES
+) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of a text column of about ``size`` bytes each, nulls as empty texts,
     with the number of their first row."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     texts = texts.cast(pa.string()).fill_null("")
@@ -65,7 +67,7 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
     _, first = text_bytes(texts)
     at = 0
     while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(first, first[at] + SLICE_BYTES, side="right")) - 1)
+        end = max(at + 1, int(np.searchsorted(first, first[at] + size, side="right")) - 1)
         yield at, texts.slice(at, end - at)
         at = end
 
@@ -81,7 +83,7 @@ def words_of(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
     before[cuts] = False
     after[cuts[cuts > 0] - 1] = False
     start, end = np.flatnonzero(here & ~before), np.flatnonzero(here & ~after) + 1
-    up, down = powers(max(22, int(size).bit_length()))
+    up, down = powers(max(19, int(size).bit_length()))
     total = np.zeros(size + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:size], out=total[1:])
     back = down[start]
@@ -103,7 +105,7 @@ def shingles_of(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.concatenate([[0], np.cumsum(count)])
     place = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], count)
     padded = np.concatenate([words.hashes, np.zeros(length, np.uint64)])
-    up, _ = powers(22)
+    up, _ = powers(19)
     out = np.zeros(len(place), np.uint64)
     for i in range(length):
         out += padded[place + i] * up[i + 1]
