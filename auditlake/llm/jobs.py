@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from auditlake.llm.decontamination import benchmark_overlaps
 from auditlake.llm.exact_dedup import exact_copies
 from auditlake.llm.order_minhash import near_duplicates
+from auditlake.llm.passages import without_repeated_passages
 from auditlake.llm.sharding import interleaved_shards
 from auditlake.llm.token_files import read_tokens, with_checksums, write_tokens
 from auditlake.session import work_dir
@@ -67,3 +68,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the group of equal and near-equal texts it belongs to."""
     return near_duplicates(load_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that earlier documents have, and what was removed."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_passages(docs).withColumn(
+        "first_doc_ids", F.array_distinct("removed.first_doc_id")
+    )

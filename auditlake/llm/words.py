@@ -24,10 +24,15 @@ IS_WORD[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
 
 @dataclass
 class Words:
-    """The words of some texts: ``hashes[first[i]:first[i + 1]]`` are those of text ``i``."""
+    """The words of some texts: ``hashes[first[i]:first[i + 1]]`` are those of text ``i``.
+
+    ``start`` and ``end`` are their places in the bytes of all texts together.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
     prefixes: list[np.ndarray]
 
 
@@ -72,9 +77,13 @@ def slices(
         at = end
 
 
-def words_of(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
-    """Hash every word of ``texts``; for each length in ``prefixes``, also the word's first bytes."""
-    data, begins = text_bytes(pc.utf8_lower(texts))
+def words_of(texts: pa.Array, prefixes: tuple[int, ...] = (), in_place: bool = False) -> Words:
+    """Hash every word of ``texts``; for each length in ``prefixes``, also the word's first bytes.
+
+    With ``in_place``, only ASCII letters lose their case, so that the words'
+    places hold for the texts as given.
+    """
+    data, begins = text_bytes(pc.ascii_lower(texts) if in_place else pc.utf8_lower(texts))
     size = len(data)
     inside = np.zeros(size + 2, bool)
     inside[1:-1] = IS_WORD[data]
@@ -91,6 +100,8 @@ def words_of(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
     return Words(
         of_bytes(end),
         np.searchsorted(start, begins),
+        start,
+        end,
         [of_bytes(np.minimum(end, start + n)) for n in prefixes],
     )
 
@@ -113,3 +124,19 @@ def shingles_of(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         own = words.hashes[words.first[i] : words.first[i + 1]]
         out[first[i]] = (own * up[1 : len(own) + 1]).sum(dtype=np.uint64)
     return mixed(out), first
+
+
+class Runs:
+    """Hashes of runs of words, whatever place in their text they start at."""
+
+    def __init__(self, words: Words):
+        up, self.down = powers(max(19, len(words.hashes).bit_length()))
+        self.total = np.zeros(len(words.hashes) + 1, np.uint64)
+        np.cumsum(words.hashes * up[: len(words.hashes)], out=self.total[1:])
+
+    def sums(self, start: np.ndarray, end: np.ndarray, at: np.ndarray | int = 0) -> np.ndarray:
+        """Sums for the words from ``start`` to ``end``, as if they stood at place ``at`` of a run."""
+        return (self.total[end] - self.total[start]) * self.down[start - at]
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed(self.sums(start, end))
