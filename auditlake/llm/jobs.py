@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.decontamination import benchmark_overlaps
 from auditlake.llm.exact_dedup import exact_copies
+from auditlake.llm.near_lines import without_repeated_lines
 from auditlake.llm.order_minhash import near_duplicates
 from auditlake.llm.passages import without_repeated_passages
 from auditlake.llm.sharding import interleaved_shards
@@ -76,3 +77,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_repeated_passages(docs).withColumn(
         "first_doc_ids", F.array_distinct("removed.first_doc_id")
     )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that earlier lines have, but for one word at most."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(docs)
