@@ -16,6 +16,7 @@ from auditlake.llm.exact_dedup import exact_copies
 from auditlake.llm.near_lines import without_repeated_lines
 from auditlake.llm.order_minhash import near_duplicates
 from auditlake.llm.passages import without_repeated_passages
+from auditlake.llm.pieces import decode_pieces, encode_pieces
 from auditlake.llm.sharding import interleaved_shards
 from auditlake.llm.token_files import read_tokens, with_checksums, write_tokens
 from auditlake.session import work_dir
@@ -83,3 +84,18 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that earlier lines have, but for one word at most."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(docs)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of all documents in varied segmentations, and the texts they decode to.
+
+    ``tokenizers`` is the folder of the tokenizer files, ``TOKENIZER_DIR`` if
+    not given.
+    """
+    return with_pieces(load_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizers)
+
+
+def with_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Encode ``text`` as ``ids``, and replace it by what they decode to."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(docs, model), model)
