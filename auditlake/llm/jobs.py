@@ -17,6 +17,7 @@ from auditlake.llm.near_lines import without_repeated_lines
 from auditlake.llm.order_minhash import near_duplicates
 from auditlake.llm.passages import without_repeated_passages
 from auditlake.llm.pieces import decode_pieces, encode_pieces
+from auditlake.llm.quality import acceptable
 from auditlake.llm.sharding import interleaved_shards
 from auditlake.llm.token_files import read_tokens, with_checksums, write_tokens
 from auditlake.session import work_dir
@@ -99,3 +100,9 @@ def with_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Encode ``text`` as ``ids``, and replace it by what they decode to."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return decode_pieces(encode_pieces(docs, model), model)
+
+
+def acceptable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the quality classifier keeps, with their probabilities of being junk or toxic."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return acceptable(docs, load_table(spark, data_dir, "labels")).drop("text")

@@ -19,6 +19,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 14
 SAMPLED = 4
+# A bucket whose texts differ is split by either of the next two values.
+NEXT_VALUES = "slice(keys, value + 2, 2)"
 
 
 def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,8 +143,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Texts that agree in an Order MinHash value meet in a bucket.  There, all
     are compared with one leader, the text that meets most others, so a bucket
     costs as many comparisons as it has texts.  Those unlike the leader meet
-    again in smaller buckets of two agreeing values, then three, until no two
-    are left together.  Equal texts are compared once.
+    again in smaller buckets, where one of the next two values agrees as well,
+    until no two are left together.  Equal texts are compared once.
 
     Returns a row per input row: ``doc_id``, ``class_id`` (the smallest
     ``doc_id`` of its group) and ``class_size``.  Texts without a word (null
@@ -194,12 +196,17 @@ def _links(docs: DataFrame, keys: DataFrame) -> DataFrame:
             pairs.select("doc_id", "leader").distinct().join(near_texts, "doc_id").join(lead_texts, "leader")
         )
         links.append(stored(compared.mapInArrow(_alike, "doc_id long, leader long"), "links"))
-        apart = pairs.join(links[-1], ["doc_id", "leader"], "left_anti").join(keys, "doc_id")
-        buckets = stored(
-            apart.select("doc_id", "company", "bucket", "value", F.posexplode("keys").alias("next", "key"))
-            .where("next > value")
-            .select(F.xxhash64("bucket", "key").alias("bucket"), F.col("next").alias("value"), "doc_id", "company"),
-            "smaller-buckets",
+        apart = stored(pairs.join(links[-1], ["doc_id", "leader"], "left_anti"), "apart")
+        together = apart.groupBy("bucket").count().where("count > 1").select("bucket")
+        buckets = (
+            apart.join(stored(together, "together"), "bucket")
+            .join(keys, "doc_id")
+            .select("doc_id", "company", "bucket", "value", F.posexplode(F.expr(NEXT_VALUES)).alias("skipped", "key"))
+            .select(
+                F.xxhash64("bucket", "key").alias("bucket"),
+                (F.col("value") + F.col("skipped") + 1).alias("value"), "doc_id", "company",
+            )
         )
+        buckets = stored(buckets, "smaller-buckets")
     none = keys.select("doc_id", F.col("doc_id").alias("leader")).limit(0)
     return reduce(DataFrame.unionAll, links, none)

@@ -43,8 +43,9 @@ LAYOUT = {
 }
 
 
-SENTENCE_MARK = np.zeros(256, bool)
-SENTENCE_MARK[[*b".,;:!?)"]] = True
+# Signs that begin a piece of their own after a letter; not those of special tokens and of "it's".
+SIGN = np.zeros(256, bool)
+SIGN[[*b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"]] = True
 # Words that the tokenizer takes as one piece: Latin letters only.
 WORD = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]+[ \n]*")
 WORDS_AT_ONCE = 1000
@@ -54,7 +55,7 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words with the white space after them, and what else there is.
 
     The tokenizer looks at letters, digits and other signs apart and ignores
-    case, so a sentence mark after a letter begins a unit of its own and ASCII
+    case, so a sign after a letter begins a unit of its own and ASCII
     capitals become small, save where that could alter an accent written as a
     character of its own or a special token.
     """
@@ -62,10 +63,11 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     after = np.append(data[1:], 0)
     if not pc.any(pc.match_substring(texts, "<|")).as_py():
         data = data + 32 * ((data >= 65) & (data <= 90) & (after < 128)).astype(np.uint8)
-    space = (data == 0x20) | (data == 0x0A)
+    data = np.where(data == 0x0A, np.uint8(0x20), data)
+    space = data == 0x20
     letter = (data >= 97) & (data <= 122)
     cut = np.zeros(len(data), bool)
-    cut[1:] = (space[:-1] & ~space[1:]) | (letter[:-1] & SENTENCE_MARK[data[1:]])
+    cut[1:] = (space[:-1] & ~space[1:]) | (letter[:-1] & SIGN[data[1:]])
     return cut_units(data, begins, cut)
 
 
