@@ -16,6 +16,7 @@ from auditlake.llm.exact_dedup import exact_copies
 from auditlake.llm.near_lines import without_repeated_lines
 from auditlake.llm.order_minhash import near_duplicates
 from auditlake.llm.passages import without_repeated_passages
+from auditlake.llm.personal_data import personal_data
 from auditlake.llm.pieces import decode_pieces, encode_pieces
 from auditlake.llm.quality import acceptable
 from auditlake.llm.sharding import interleaved_shards
@@ -106,3 +107,8 @@ def acceptable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the quality classifier keeps, with their probabilities of being junk or toxic."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return acceptable(docs, load_table(spark, data_dir, "labels")).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds addresses, card and phone numbers."""
+    return personal_data(load_table(spark, data_dir, "documents"))
