@@ -27,7 +27,7 @@ MAX_TRAINING_DOCS = 1500
 EXAMPLES_PER_DOC = 8
 CONTEXT = 40
 HIDDEN = 20
-TURNS = 15
+STEPS = 700
 # Windows overlap by half: each decides on its middle, and the rest is what it sees around it.
 WINDOW, MIDDLE = 64, 32
 
@@ -153,7 +153,7 @@ def train_tagger(docs: DataFrame) -> Params | None:
             x.append(padded(_classes(before + text + after)))
             tags.append(padded(_tags(before, text, after, kind)))
     params = new_params(OTHER + 1, HIDDEN, 1 + 2 * len(KINDS))
-    return train(np.array(x), np.array(tags, np.int64), params, TURNS)
+    return train(np.array(x), np.array(tags, np.int64), params, STEPS)
 
 
 def tagged_spans(texts: list[str], params: Params) -> list[list[Span]]:

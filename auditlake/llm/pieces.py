@@ -153,7 +153,7 @@ def _memory(model_file: str, dropout: float, seed: int) -> UnitMemory:
             sums = np.add.reduceat(mixed((characters * 1_000_003 + np.arange(len(characters)) - np.repeat(first, sizes)).astype(np.uint64)), first)
             unit = np.ones(len(characters), bool)
             unit[first] = False
-            memory.add(some, *pieces.merge(characters[unit], sizes - 1, mixed(sums + np.uint64(seed)), dropout))
+            memory.add_flat(some, *pieces.merge(characters[unit], sizes - 1, mixed(sums + np.uint64(seed)), dropout))
 
     return UnitMemory(encode)
 

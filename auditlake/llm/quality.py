@@ -141,7 +141,7 @@ def label_model(votes: np.ndarray, rows: np.ndarray, turns: int = 50) -> np.ndar
         prior = (weight.sum(axis=1) + 1) / (rows.sum() + 2)
         # Labellers are taken to be right more often than wrong before any are counted.
         expected = np.tile(np.array([[2.0, 1.0, 1.0], [0.1, 3.0, 1.0]])[:, None], (1, votes.shape[1], 1))
-        expected[:, -1] = np.array([[0.495, 0.005, 0.5], [0.005, 0.495, 0.5]]) * 10 * rows.sum()
+        expected[:, -1] = np.array([[0.495, 0.005, 0.5], [0.005, 0.495, 0.5]]) * 10 * (rows.sum() + 1)
         counts = np.einsum("cp,plv->clv", weight, said) + expected
         chance = np.log(counts / counts.sum(axis=2, keepdims=True))
         both = np.log(prior)[:, None] + np.einsum("plv,clv->cp", said[:, :, :2], chance[:, :, :2])

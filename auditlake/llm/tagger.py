@@ -104,24 +104,23 @@ def loss_and_slopes(x: np.ndarray, tags: np.ndarray, p: Params) -> tuple[float,
     return float((total - own).mean()), {k: v / n for k, v in slopes.items()}
 
 
-def train(x: np.ndarray, tags: np.ndarray, p: Params, turns: int, batch: int = 64, rate: float = 0.03) -> Params:
+def train(x: np.ndarray, tags: np.ndarray, p: Params, steps: int, batch: int = 64, rate: float = 0.03) -> Params:
     """Fit ``p`` to texts and tags (both text by place) with Adam; returns it."""
     rng = np.random.default_rng(0)
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    step = 0
-    for turn in range(turns):
-        order = rng.permutation(len(x))
-        for at in range(0, len(x), batch):
-            some = order[at : at + batch]
-            _, slopes = loss_and_slopes(x[some].T, tags[some].T, p)
-            step += 1
-            size = np.sqrt(sum(float((s**2).sum()) for s in slopes.values()))
-            pace = rate * (1 - turn / turns) + rate / 20
-            for k, s in slopes.items():
-                s = s * min(1, 5 / (size + 1e-9))
-                mean[k] = 0.9 * mean[k] + 0.1 * s
-                square[k] = 0.99 * square[k] + 0.01 * s**2
-                p[k] -= pace * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+    order = np.zeros(0, np.int64)
+    for step in range(1, steps + 1):
+        if not len(order):
+            order = rng.permutation(len(x))
+        some, order = order[:batch], order[batch:]
+        _, slopes = loss_and_slopes(x[some].T, tags[some].T, p)
+        size = np.sqrt(sum(float((s**2).sum()) for s in slopes.values()))
+        pace = rate * (1 - step / steps) + rate / 20
+        for k, s in slopes.items():
+            s = s * min(1, 5 / (size + 1e-9))
+            mean[k] = 0.9 * mean[k] + 0.1 * s
+            square[k] = 0.99 * square[k] + 0.01 * s**2
+            p[k] -= pace * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
     return p
 
 

@@ -46,9 +46,10 @@ LAYOUT = {
 # Signs that begin a piece of their own after a letter; not those of special tokens and of "it's".
 SIGN = np.zeros(256, bool)
 SIGN[[*b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"]] = True
-# Words that the tokenizer takes as one piece: Latin letters only.
-WORD = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]+[ \n]*")
-WORDS_AT_ONCE = 1000
+# Words that go to the model as they are, in small letters.
+WORD = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]+ *")
+# The model's alphabet: printable bytes stand for themselves, the others for signs from 256 on.
+BYTE_SIGNS = {b: 256 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -78,23 +79,22 @@ def _memory(tokenizer_file: str) -> UnitMemory:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    word_end = np.zeros(tokenizer.get_vocab_size(), bool)
-    word_end[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    model = tokenizer.model
+    model._resize_cache(0)  # the units remembered here are all it could hold
 
-    def ids_of(texts: list[str]) -> list[np.ndarray]:
-        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.int32) for e in encoded]
+    def ids_of(word: str) -> list[int]:
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return [token.id for token in model.tokenize(word)]
 
     def encode(memory: UnitMemory, units: list[str]) -> None:
-        words = [u for u in units if WORD.fullmatch(u)] if word_end.any() else []
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            some = words[at : at + WORDS_AT_ONCE]
-            (ids,) = ids_of([" ".join(some)])
-            ends = np.flatnonzero(word_end[ids]) + 1
-            memory.add(some, ids, np.diff(ends, prepend=0))
-        if others := [u for u in units if u not in memory.known]:
-            lists = ids_of(others)
-            memory.add(others, np.concatenate(lists), np.array([len(x) for x in lists]))
+        words = [u for u in units if WORD.fullmatch(u)]
+        memory.add(words, [ids_of(w.rstrip()) for w in words])
+        others = [u for u in units if u not in memory.known]
+        if others:
+            encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            memory.add(others, [e.ids for e in encoded])
 
     return UnitMemory(encode)
 
@@ -105,7 +105,7 @@ def _tokens(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, start = _memory(tokenizer_file), 0
         for batch in batches:
-            for at, texts in slices(batch.column("text"), 2 << 20):
+            for at, texts in slices(batch.column("text"), 4 << 20):
                 units, first_unit = _units(texts)
                 distinct = units.dictionary_encode()
                 places = memory.places(distinct.dictionary.to_pylist())
@@ -141,7 +141,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -
     ``part`` with ``part_start`` says how many ids of the same file precede
     a document.
     """
-    order = [F.col("doc_id"), F.xxhash64("text")]
+    order = [F.col("doc_id"), F.octet_length("text")]
     (
         docs.select("doc_id", "text")
         .repartitionByRange(*order)

@@ -9,6 +9,7 @@ texts.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,15 @@ class UnitMemory:
         self.ids = np.zeros(1 << 16, np.int32)
         self.first = np.zeros(1 << 16, np.int64)
 
-    def add(self, keys: list, ids: np.ndarray, sizes: np.ndarray) -> None:
+    def add(self, keys: list, lists: list[list[int]]) -> None:
+        """Remember the ids of each key."""
+        self.add_flat(
+            keys,
+            np.fromiter((i for ids in lists for i in ids), np.int32),
+            np.fromiter(map(len, lists), np.int64, len(lists)),
+        )
+
+    def add_flat(self, keys: list, ids: np.ndarray, sizes: np.ndarray) -> None:
         """Remember ``ids``, of which each key has as many as ``sizes`` says."""
         at = len(self.known)
         end = int(self.first[at])
@@ -64,10 +73,13 @@ class UnitMemory:
         """The numbers under which the ids of distinct ``keys`` are stored."""
         if len(self.known) > KNOWN_UNITS:
             self.forget()
-        known = self.known
-        if new := [k for k in keys if k not in known]:
-            self.encode(self, new)
-        return np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))
+        places = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            own = [keys[i] for i in new.tolist()]
+            self.encode(self, own)
+            places[new] = np.fromiter(map(self.known.__getitem__, own), np.int64, len(own))
+        return places
 
     def joined(self, places: np.ndarray, first_unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a sequence of units in a row, and where each text's ids begin."""
