@@ -39,9 +39,9 @@ DATE_COLUMN = "event_date"
 
 
 def event_date(text: Column | str) -> Column:
-    """The ``YYYY-MM-DD`` written at the start of a timestamp text."""
+    """The ``YYYY-MM-DD`` written at the start of a timestamp text; null if it starts otherwise."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.substring(text, 1, 10)
+    return F.nullif(F.regexp_extract(text, r"^\d{4}-\d{2}-\d{2}", 0), F.lit(""))
 
 
 def prune_to_window(events: DataFrame, as_of: str | datetime, hours: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.filters import compile_filter
 from auditlake.session import path_exists
-from auditlake.sources.documents import read_documents
+from auditlake.sources.documents import members, object_text, read_documents
 
 log = logging.getLogger(__name__)
 
@@ -54,16 +54,19 @@ def document_id(batch_id: str, key: Column) -> Column:
 def without_id_member(body: Column, doc: Column) -> Column:
     """The body without a top-level ``_id`` member; unchanged text when it has none."""
     has_id = F.variant_get(doc, "$._id", "variant").isNotNull()
-    rebuilt = F.to_json(
-        F.map_filter(F.try_variant_get(doc, "$", "map<string,variant>"), lambda k, v: k != "_id")
-    )
-    return F.when(has_id, rebuilt).otherwise(body)
+    others = F.filter(members(body), lambda m: m["key"] != "_id")
+    return F.when(has_id, object_text(others)).otherwise(body)
 
 
 class InvalidBatch(ValueError):
     """A batch of documents failed validation and nothing was written."""
 
 
+def _of_batch(table: DataFrame, batch_id: str) -> DataFrame:
+    """The documents that a batch wrote; none in a table that no batch has written to."""
+    return table.filter(F.col("batch_id") == batch_id) if "batch_id" in table.columns else table.limit(0)
+
+
 @dataclass
 class InsertResult:
     inserted: DataFrame
@@ -106,12 +109,12 @@ def insert_documents(
     if key and path_exists(spark, table):
         # Ids come from the batch id, so a batch written before can only
         # have rows under the same batch id: skip those, reading just them.
-        earlier = spark.read.parquet(table).filter(F.col("batch_id") == batch_id).select("_id")
+        earlier = _of_batch(spark.read.parquet(table), batch_id).select("_id")
         rows = rows.join(earlier, "_id", "left_anti")
     obs = Observation("insert")
     rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(table)
     count = int(obs.get["n"])
-    inserted = spark.read.parquet(table).filter(F.col("batch_id") == batch_id).select(*DOC_COLUMNS)
+    inserted = _of_batch(spark.read.option("mergeSchema", True).parquet(table), batch_id).select(*DOC_COLUMNS)
     return InsertResult(inserted, count)
 
 
@@ -228,13 +231,9 @@ def with_id_member(id_col: Column, body: Column, doc: Column) -> Column:
         F.concat(prefix, F.lit(","), F.regexp_replace(body, "^[ \\t\\n\\r]*\\{", ""))
     )
     has_id = F.variant_get(doc, "$._id", "variant").isNotNull()
-    replaced = F.to_json(
-        F.map_concat(
-            F.create_map(F.lit("_id"), F.variant_get(F.parse_json(head), "$._id", "variant")),
-            F.map_filter(F.try_variant_get(doc, "$", "map<string,variant>"), lambda k, v: k != "_id"),
-        )
-    )
-    return F.when(has_id, replaced).otherwise(inserted)
+    others = F.filter(members(body), lambda m: m["key"] != "_id")
+    own = F.struct(F.lit("_id").alias("key"), F.regexp_replace(F.to_json(F.array(id_col)), r"^\[|\]$", "").alias("value"))
+    return F.when(has_id, object_text(F.concat(F.array(own), others))).otherwise(inserted)
 
 
 def export_json(table: DataFrame, out: str, flt: Any = None) -> DataFrame:

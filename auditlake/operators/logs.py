@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auditlake.functions.events import DATE_COLUMN, event_date
 from auditlake.operators.lookup import sized_for_broadcast
 from auditlake.schema import EVENT_FIELDS
 
@@ -539,16 +538,3 @@ def ingest_log_lines(
         with_id, accounts, ingested_at, broadcast_rows, keep=("_id", "path", "inode", "line_no")
     )
     return events.select("_id", *EVENT_FIELDS, "path", "inode", "line_no")
-
-
-def write_events(events: DataFrame, table: str) -> DataFrame:
-    """Append events to the event table at ``table``, partitioned by date; return the table.
-
-    The ``event_date`` partition column is the date written at the start of
-    ``timestamp``, so reports over a time window read only the days they
-    need.
-    """
-    events.withColumn(DATE_COLUMN, event_date("timestamp")).write.mode("append").partitionBy(
-        DATE_COLUMN
-    ).parquet(table)
-    return events.sparkSession.read.parquet(table)

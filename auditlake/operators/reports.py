@@ -87,13 +87,16 @@ def approx_unique_hosts(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_users_per_host(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-empty users per host."""
+def approx_users_per_host(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimate of distinct non-empty users per host, by a HyperLogLog sketch for each.
+
+    The sketches are exact for few users, and within 2% or so for many.
+    """
     return (
         with_defaults(events)
         .filter(F.col("user") != "")
         .groupBy("hostname")
-        .agg(F.approx_count_distinct("user", rsd).cast("double").alias("users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user", F.lit(sketch_bits))).cast("double").alias("users"))
     )
 
 

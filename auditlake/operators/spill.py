@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.schema import EVENT_FIELDS
+from auditlake.operators.event_table import append_events
 from auditlake.session import work_dir
 from auditlake.sources.documents import scan_spill_files
 
@@ -31,9 +31,9 @@ def reload_spill_files(
     """Validate spill files whole, quarantine rejected ones, append accepted events.
 
     Returns the accepted events as ``(file_path, element, <nine fields>)``.
-    The event table receives them with a new ``_id`` each.  The validated
-    rows are written once to a staging folder and both outputs are read from
-    it, so each file is parsed a single time.
+    The event table receives them with an ``_id`` made from the file and the
+    place in it, so loading a file again adds nothing.  The accepted events are
+    written to a staging folder first, from which both outputs are read.
     """
     spark = files.sparkSession
     event_table = event_table or work_dir(spark, "events")
@@ -43,7 +43,6 @@ def reload_spill_files(
     staged = work_dir(spark, "spill-staged")
     scan.events.write.mode("errorifexists").parquet(staged)
     events = spark.read.parquet(staged)
-    events.select(
-        spilled_event_id(F.col("file_path"), F.col("element")).alias("_id"), *EVENT_FIELDS
-    ).write.mode("append").parquet(event_table)
+    event_id = spilled_event_id(F.col("file_path"), F.col("element"))
+    append_events(events.withColumn("_id", event_id).withColumnRenamed("file_path", "path"), event_table)
     return SpillReload(events, event_table, quarantine)

@@ -25,6 +25,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditlake.operators.event_table import append_events
 from auditlake.operators.logs import normalize
 from auditlake.operators.lookup import sized_for_broadcast
 from auditlake.session import path_exists
@@ -178,15 +179,19 @@ def committed_runs(spark, state_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{state_dir}/commits")
 
 
-def saved_positions(spark, state_dir: str, initial: DataFrame) -> DataFrame:
-    """Positions of the latest committed run, or ``initial`` before the first one."""
+def last_run(spark, state_dir: str) -> str | None:
+    """The id of the latest committed run, or None before the first one."""
     commits = committed_runs(spark, state_dir)
     if commits is None:
-        return initial
+        return None
     last = commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).first()
-    if last is None:
-        return initial
-    return spark.read.parquet(f"{state_dir}/positions/run_id={last['run_id']}")
+    return last and last["run_id"]
+
+
+def saved_positions(spark, state_dir: str, initial: DataFrame) -> DataFrame:
+    """Positions of the latest committed run, or ``initial`` before the first one."""
+    last = last_run(spark, state_dir)
+    return initial if last is None else spark.read.parquet(f"{state_dir}/positions/run_id={last}")
 
 
 def committed_events(spark, state_dir: str) -> DataFrame:
@@ -205,20 +210,30 @@ def tail_ingest(
     accounts: DataFrame,
     state_dir: str,
     ingested_at: str | datetime,
+    event_table: str | None = None,
 ) -> TailRun:
-    """One collection run: append new events and save the next positions atomically.
+    """One collection run: add new events to the event table and save the next positions.
 
     The events and the positions are written under a fresh run id; the run
     becomes visible only when its row is appended to the commit log, which
     happens last.  A run that stops earlier leaves folders no reader looks
     at, and the next run starts again from the last committed positions, so
-    no line is emitted twice.
+    no line is emitted twice.  Committed events then go to ``event_table``
+    (by default ``event_table`` in the state folder); a run that stopped
+    before it got there is caught up by the next one.
     """
     spark = snapshots.sparkSession
+    event_table = event_table or f"{state_dir}/event_table"
+    last = last_run(spark, state_dir)
+    if last is not None:
+        append_events(spark.read.parquet(f"{state_dir}/events/run_id={last}"), event_table)
     positions = saved_positions(spark, state_dir, initial_positions)
     run_id = uuid.uuid4().hex
     events = tail_events(snapshots, positions, sources, accounts, ingested_at)
-    events.write.mode("errorifexists").parquet(f"{state_dir}/events/run_id={run_id}")
+    event_id = F.expr("replace(uuid(), '-', '')")
+    events.withColumn("_id", event_id).write.mode("errorifexists").parquet(
+        f"{state_dir}/events/run_id={run_id}"
+    )
     nxt = next_positions(snapshots, positions)
     nxt.write.mode("errorifexists").parquet(f"{state_dir}/positions/run_id={run_id}")
     commit = spark.range(1).select(
@@ -227,5 +242,6 @@ def tail_ingest(
     )
     commit.write.mode("append").parquet(f"{state_dir}/commits")
     written = spark.read.parquet(f"{state_dir}/events/run_id={run_id}")
+    append_events(written, event_table)
     saved = spark.read.parquet(f"{state_dir}/positions/run_id={run_id}")
-    return TailRun(run_id, written, saved)
+    return TailRun(run_id, written.drop("_id"), saved)

@@ -12,15 +12,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.functions.events import with_defaults
+from auditlake.functions.events import DATE_COLUMN, with_defaults
 from auditlake.operators import documents as D
+from auditlake.operators import event_table
 from auditlake.operators import logs as L
 from auditlake.operators import reports as R
 from auditlake.operators import tailing
+from auditlake.operators.collections import Collection
+from auditlake.operators.coverage import source_coverage as coverage_of
+from auditlake.operators.detections import guessed_logins as logins_after_failures
+from auditlake.operators.detections import rule_alerts as alerts_of
 from auditlake.operators.spill import reload_spill_files
 from auditlake.plans import summary
+from auditlake.schema import EVENT_COLUMNS
 from auditlake.session import work_dir
 from auditlake.sources import documents as docsrc
+from auditlake.sources import logs as logsrc
 from auditlake.sources.tables import load_table
 from auditlake.streaming import events as S
 
@@ -240,7 +247,74 @@ def generic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise every landed line and write the event table; returns the written events."""
     events = L.ingest_log_lines(_lines(spark, data_dir), _accounts(spark, data_dir))
-    return L.write_events(events, work_dir(spark, "events")).select(*events.columns)
+    return event_table.append_events(events, work_dir(spark, "events")).select(*events.columns)
+
+
+def stamp_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parsed line as an event with its landing time and origin host, repeats included."""
+    return L.normalize(_lines(spark, data_dir), _accounts(spark, data_dir)).select(
+        "timestamp", "hostname", "path", "inode", "line_no", "source", "event_type", "severity",
+        "user", "process", "command", "raw_log",
+    )
+
+
+def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the landed log files that the agents' configuration asks for."""
+    return logsrc.landed_lines(
+        load_table(spark, data_dir, "landed_files"), load_table(spark, data_dir, "log_sources")
+    )
+
+
+def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What landed of each configured log file, and what is missing."""
+    return coverage_of(load_table(spark, data_dir, "log_sources"), _lines(spark, data_dir))
+
+
+def fill_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring ingested, tailed and spilled events into the table that holds the stored ones."""
+    folder = work_dir(spark, "event-store")
+    table = f"{folder}/events"
+    event_table.append_events(_events(spark, data_dir), table)
+    add_new_events(spark, data_dir, folder)
+    return event_table.read_events(spark, table).select(*EVENT_COLUMNS)
+
+
+def add_new_events(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Run all three ways of ingestion into ``folder/events``; running it again adds nothing."""
+    table = f"{folder}/events"
+    event_table.append_events(L.ingest_log_lines(_lines(spark, data_dir), _accounts(spark, data_dir)), table)
+    tailing.tail_ingest(
+        load_table(spark, data_dir, "file_snapshots"),
+        load_table(spark, data_dir, "file_positions"),
+        load_table(spark, data_dir, "log_sources"),
+        _accounts(spark, data_dir),
+        f"{folder}/tailing",
+        ingested_at=TAIL_INGESTED_AT,
+        event_table=table,
+    )
+    reload_spill_files(load_table(spark, data_dir, "spill_files"), table, f"{folder}/spill-quarantine")
+
+
+def drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the event table anew without events that agents sent again."""
+    events = _events(spark, data_dir)
+    kept = event_table.append_events(event_table.drop_resent_events(events), work_dir(spark, "events"))
+    log.info("removed %d resent events", events.count() - kept.count())
+    return kept.select(*EVENT_COLUMNS)
+
+
+def rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts whose recent events reach the threshold of a stored alert rule."""
+    rules = docsrc.read_documents(_doc_store(spark, data_dir)).where("collection = 'alert_rules'")
+    result = alerts_of(rules, _events(spark, data_dir))
+    for rule in result.unusable_rules.select("rule_id", "rule_name").toLocalIterator():
+        log.warning("rule %s (%s) has no match or no number as threshold", rule.rule_id, rule.rule_name)
+    return result.alerts
+
+
+def guessed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ssh logins that came after repeated failures of the same account."""
+    return logins_after_failures(_events(spark, data_dir))
 
 
 # --- document store ----------------------------------------------------------
@@ -386,6 +460,47 @@ def import_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.documents
 
 
+def restore_collections(spark: SparkSession, data_dir: str, as_of: str = "2026-03-20T00:00:00Z") -> DataFrame:
+    """All collections as of their newest readable dumps; what could not be read is reported."""
+    result = docsrc.restore_collections(load_table(spark, data_dir, "store_dumps"), as_of)
+    out = work_dir(spark, "restored")
+    result.documents.write.partitionBy("collection").parquet(f"{out}/documents")
+    result.unreadable.write.parquet(f"{out}/unreadable-dumps")
+    result.lost.write.parquet(f"{out}/lost-collections")
+    log.info("unreadable dumps and lost collections are listed in %s", out)
+    restored = spark.read.schema(result.documents.schema).parquet(f"{out}/documents")
+    return restored.select("collection", "_id", "body")
+
+
+# What happens to a collection in turn: a request and what it works on.
+EDITS = (
+    ("insert", "assets"),
+    ("delete", {"enabled": False}),
+    ("cluster", "port"),
+    ("insert", "users"),
+    ("delete", {"age": {"$gt": 40}}),
+    ("insert", "assets"),
+)
+
+
+def edit_collection(spark: SparkSession, data_dir: str, requests: tuple = EDITS) -> DataFrame:
+    """Carry out inserts, deletes and layout changes on one collection; returns what it then holds.
+
+    ``insert`` names a collection of ``doc_store`` whose documents are added.
+    """
+    collection = Collection(spark, work_dir(spark, "collection"))
+    store = _doc_store(spark, data_dir)
+    for request, argument in requests:
+        if request == "insert":
+            _, count, refused = collection.insert(store.where(F.col("collection") == argument))
+            log.info("inserted %d documents of %s, refused %d", count, argument, refused.count())
+        elif request == "delete":
+            log.info("deleted %d documents", collection.delete(argument))
+        else:
+            collection.cluster(argument)
+    return collection.documents().select("_id", "body")
+
+
 def load_spill_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload spilled events: accepted files go to the event table, the rest to quarantine."""
     result = reload_spill_files(load_table(spark, data_dir, "spill_files"))
@@ -440,14 +555,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed log lines as a stream until caught up; returns the events written."""
     base = work_dir(spark, "stream-ingest")
     query = S.ingest_stream(
-        _stream_of(spark, data_dir, "log_lines"),
+        _stream_of(spark, data_dir, "log_lines", max_files=100),
         _accounts(spark, data_dir),
         f"{base}/events",
         f"{base}/checkpoint",
         available_now=True,
     )
     query.awaitTermination()
-    return S.read_batches(spark, f"{base}/events")
+    return event_table.read_events(spark, f"{base}/events").drop(DATE_COLUMN)
 
 
 def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,55 @@ from auditlake.session import configure
 
 log = logging.getLogger(__name__)
 
-# Text that starts with "{" and ends with "}" after JSON white space.
-OBJECT_TEXT = "^[ \\t\\n\\r]*\\{[\\s\\S]*\\}[ \\t\\n\\r]*\\z"
-ARRAY_TEXT = "^[ \\t\\n\\r]*\\[[\\s\\S]*\\][ \\t\\n\\r]*\\z"
+OBJECT_START = "^[ \\t\\n\\r]*\\{"
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` parsed and is one JSON object with nothing after it."""
-    return parsed.isNotNull() & F.coalesce(text.rlike(OBJECT_TEXT), F.lit(False))
+def marked(text: Column, before: str = '"', after: str = '"') -> Column:
+    """``text`` in a JSON array, before an element that holds its MD5 digest.
+
+    Spark's parser stops after the first JSON value and ignores what follows.
+    In the array, anything after the value breaks the array or moves the
+    digest, so text that parses with the digest in second place is one value.
+    ``before`` and ``after`` make the digest an element of the kind expected.
+    """
+    return F.concat(F.lit("["), text, F.lit("," + before), F.md5(text), F.lit(after + "]"))
+
+
+def parsed_object(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one JSON value, else null."""
+    both = F.try_parse_json(marked(text))
+    whole = F.try_variant_get(both, "$[1]", "string") == F.md5(text)
+    return F.when(whole, F.variant_get(both, "$[0]", "variant"))
+
+
+def members(text: Column) -> Column:
+    """The members of a JSON object as ``array<struct<key, value>>``, each value as JSON text.
+
+    Values keep the way they are written (22.0 stays 22.0), and of a key given
+    twice the last value stays.  Null if ``text`` is not exactly one object.
+    """
+    objects = F.from_json(marked(text, '{"', '":0}'), "array<map<string,variant>>")
+    whole = (F.size(objects) == 2) & F.map_contains_key(F.element_at(objects, 2), F.md5(text))
+    # Parsed maps keep every entry of a key given twice; rebuilding them from
+    # their entries applies the session's last-value-wins rule.
+    rebuilt = lambda entries: F.map_from_entries(F.map_entries(entries))
+    variants = rebuilt(F.element_at(objects, 1))
+    texts = rebuilt(F.from_json(text, "map<string,string>"))
+    entries = F.arrays_zip(
+        F.map_keys(variants).alias("key"), F.map_values(variants).alias("v"), F.map_values(texts).alias("t")
+    )
+    value = lambda e: F.when(F.schema_of_variant(e["v"]) == "STRING", F.to_json(e["v"])).otherwise(
+        F.coalesce(e["t"], F.lit("null"))
+    )
+    listed = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), value(e).alias("value")))
+    return F.when(whole & text.rlike(OBJECT_START), listed)
+
+
+def object_text(entries: Column) -> Column:
+    """The JSON object with these members (see :func:`members`)."""
+    quoted = lambda key: F.regexp_replace(F.to_json(F.array(key)), r"^\[|\]$", "")
+    pairs = F.transform(entries, lambda e: F.concat(quoted(e["key"]), F.lit(":"), e["value"]))
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
 
 def with_documents(df: DataFrame, body: str = "body") -> DataFrame:
@@ -41,9 +82,14 @@ def with_documents(df: DataFrame, body: str = "body") -> DataFrame:
     stored = next((f for f in df.schema.fields if f.name == "doc"), None)
     if stored is not None and isinstance(stored.dataType, T.VariantType):
         return df.withColumn("is_document", F.col("doc").isNotNull())
-    parsed = F.try_parse_json(F.col(body))
-    out = df.withColumn("doc", parsed)
-    return out.withColumn("is_document", is_json_object(F.col(body), F.col("doc")))
+    is_object = F.schema_of_variant(F.col("doc")).startswith("OBJECT")
+    return df.withColumn("doc", parsed_object(F.col(body))).withColumn(
+        "is_document", F.coalesce(is_object, F.lit(False))
+    )
+
+
+# Spark's limit for one parsed value.
+LARGEST_DOCUMENT = 128 << 20
 
 
 @dataclass
@@ -58,8 +104,10 @@ def scan_documents(df: DataFrame, body: str = "body") -> DocumentScan:
     """Split rows into JSON-object documents and rejected rows."""
     parsed = with_documents(df, body)
     documents = parsed.filter(F.col("is_document")).drop("is_document")
-    reason = F.when(F.col("doc").isNull(), F.lit("not valid JSON")).otherwise(
-        F.lit("not a JSON object")
+    reason = (
+        F.when(F.octet_length(body) >= LARGEST_DOCUMENT, F.lit("too large to parse"))
+        .when(F.col("doc").isNull(), F.lit("not valid JSON"))
+        .otherwise(F.lit("not a JSON object"))
     )
     rejected = (
         parsed.filter(~F.col("is_document"))
@@ -115,27 +163,51 @@ def import_collection(dumps: DataFrame, content: str = "content") -> ImportResul
     values, so no single value has to hold a whole dump.
     """
     configure(dumps.sparkSession)
-    text = F.col(content)
-    # Parsed maps keep every entry of a name given twice; rebuilding them
-    # from their entries applies the session's last-value-wins rule.
-    as_variants = F.map_from_entries(F.map_entries(F.from_json(text, "map<string,variant>")))
-    as_text = F.map_from_entries(F.map_entries(F.from_json(text, "map<string,string>")))
-    parsed = dumps.select(
-        "*",
-        as_variants.alias("_v"),
-        as_text.alias("_t"),
-    ).withColumn("_ok", F.col("_v").isNotNull() & F.coalesce(text.rlike(OBJECT_TEXT), F.lit(False)))
-    failed = parsed.filter(~F.col("_ok")).drop("_v", "_t", "_ok", content)
-    members = parsed.filter(F.col("_ok")).select(
-        "dump_name", F.explode("_v").alias("_id", "_value"), "_t"
+    parsed = dumps.withColumn("_members", members(F.col(content)))
+    failed = parsed.filter(F.col("_members").isNull()).drop("_members", content)
+    documents = parsed.select("dump_name", F.explode("_members").alias("_m")).select(
+        "dump_name", F.col("_m.key").alias("_id"), F.col("_m.value").alias("value")
     )
-    value = F.when(
-        F.schema_of_variant(F.col("_value")) == "STRING", F.to_json(F.col("_value"))
-    ).otherwise(F.coalesce(F.element_at(F.col("_t"), F.col("_id")), F.lit("null")))
-    documents = members.select("dump_name", "_id", value.alias("value"))
     return ImportResult(documents, failed)
 
 
+@dataclass
+class Restored:
+    """Documents of the newest readable dumps; dumps passed over; collections without a readable dump."""
+
+    documents: DataFrame
+    unreadable: DataFrame
+    lost: DataFrame
+
+
+def restore_collections(dumps: DataFrame, as_of: str) -> Restored:
+    """Take each collection's newest dump, not later than ``as_of``, that is one JSON object.
+
+    A dump's collection is what follows the last hyphen of ``dump_name``,
+    without ``.json``.  Of dumps made at the same time the greatest name wins.
+    Documents of older dumps are gone on purpose and stay gone.
+    """
+    configure(dumps.sparkSession)
+    name = F.regexp_replace(F.substring_index("dump_name", "-", -1), r"\.json$", "")
+    due = dumps.where(F.col("dumped_at") <= F.lit(as_of).cast("timestamp")).select(
+        "dump_name", "dumped_at", "content", name.alias("collection")
+    )
+    readable = members(F.col("content")).isNotNull()
+    checked = due.select("dump_name", "dumped_at", "collection", readable.alias("readable"))
+    newest = checked.groupBy("collection").agg(
+        F.max(F.when(F.col("readable"), F.struct("dumped_at", "dump_name")))["dump_name"].alias("dump_name")
+    )
+    taken = due.join(newest.where("dump_name IS NOT NULL"), ["dump_name", "collection"])
+    documents = taken.select("collection", F.explode(members(F.col("content"))).alias("m")).select(
+        "collection", F.col("m.key").alias("_id"), F.col("m.value").alias("body")
+    )
+    return Restored(
+        documents,
+        checked.where("NOT readable").drop("readable"),
+        newest.where("dump_name IS NULL").select("collection"),
+    )
+
+
 # --- spilled event files -----------------------------------------------------
 
 
@@ -163,8 +235,9 @@ def scan_spill_files(files: DataFrame, content: str = "content") -> SpillScan:
     """
     configure(files.sparkSession)
     text = F.col(content)
-    elements = F.from_json(text, "array<variant>")
-    parsed = files.withColumn("_e", elements)
+    both = F.from_json(marked(text, '["', '"]'), "array<array<variant>>")
+    whole = (F.size(both) == 2) & (F.try_variant_get(both[1][0], "$", "string") == F.md5(text))
+    parsed = files.withColumn("_e", F.when(whole, both[0]))
 
     def element_ok(e: Column) -> Column:
         ok = F.schema_of_variant(e).startswith("OBJECT")
@@ -172,7 +245,7 @@ def scan_spill_files(files: DataFrame, content: str = "content") -> SpillScan:
             ok = ok & _string_or_missing(e, name)
         return ok
 
-    array_ok = F.col("_e").isNotNull() & F.coalesce(text.rlike(ARRAY_TEXT), F.lit(False))
+    array_ok = F.col("_e").isNotNull()
     checked = parsed.withColumn("_ok", array_ok & F.forall(F.col("_e"), element_ok))
     reason = F.when(~array_ok, F.lit("not a JSON array")).otherwise(
         F.lit("an element is not an event object with string fields")

@@ -22,7 +22,7 @@ LOG_LINE_COLUMNS = ("source_name", "hostname", "username", "path", "line_no", "l
 
 
 def _folder_value(path, key: str):
-    return F.nullif(F.regexp_extract(path, f"/{key}=([^/]+)/", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(path, f"(?:^|/){key}=([^/]+)/", 1), F.lit(""))
 
 
 def _origin(path):
@@ -91,3 +91,39 @@ def read_logs(
         ).distinct()
         lines = lines.join(enabled, ["hostname", "source_name"], "left_semi")
     return lines.select(*LOG_LINE_COLUMNS)
+
+
+def landed_lines(files: DataFrame, sources: DataFrame) -> DataFrame:
+    """Lines of landed files held in a table of ``(file_path, content)``.
+
+    Like :func:`read_logs`, for files of sources that their host has enabled;
+    a shell history is read if the source lists its owner.  Bytes that are
+    not UTF-8 become U+FFFD.
+    """
+    configure(files.sparkSession)
+    enabled = sources.where("enabled").select("hostname", F.col("name").alias("source_name"), "users")
+    history = F.col("source_name") == "bash_history"
+    others = enabled.where(~history).select("hostname", "source_name", F.lit(None).cast("string").alias("owner"))
+    owners = enabled.where(history).select("hostname", "source_name", F.explode("users").alias("owner"))
+    wanted = files.select(*_origin(F.col("file_path")), "content").withColumn(
+        "owner", F.when(history, F.col("username"))
+    )
+    configured = others.unionAll(owners.where("owner IS NOT NULL")).distinct().toDF("_host", "_source", "_owner")
+    same = (
+        (F.col("hostname") == F.col("_host"))
+        & (F.col("source_name") == F.col("_source"))
+        & F.col("owner").eqNullSafe(F.col("_owner"))
+    )
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\n\\z", "")
+    return (
+        wanted.where(F.octet_length("content") > 0)
+        .join(configured, same, "left_semi")
+        .select(
+            "source_name", "hostname", "username", "path",
+            F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"),
+        )
+        .select(
+            "source_name", "hostname", "username", "path",
+            (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line",
+        )
+    )

@@ -14,7 +14,8 @@ live dashboard panels.
 
 Every job keeps its progress in a checkpoint folder, so a restarted query
 resumes after the last committed micro-batch.  Writes are exactly-once:
-the file sink has its own commit log, and the ``foreachBatch`` writers put
+the event table takes each event once, the file sink has its own commit log,
+and the writers of the panels put
 each attempt at micro-batch ``n`` in a fresh folder
 ``batch_id=<n>/attempt=<id>``.  A batch replayed after a restart is skipped
 when an attempt of it has committed (its ``_SUCCESS`` marker exists), and
@@ -26,22 +27,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from auditlake.functions.events import DATE_COLUMN, event_date, event_time, with_defaults
-from auditlake.operators.logs import account_names, line_id, normalize
-from auditlake.operators.lookup import sized_for_broadcast
+from auditlake.functions.events import event_time, with_defaults
+from auditlake.operators.event_table import append_events
+from auditlake.operators.logs import ingest_log_lines
 from auditlake.operators.reports import latest_event_columns
-from auditlake.schema import EVENT_FIELDS
 from auditlake.session import configure, glob_parents
 
 DEFAULT_INTERVAL = "30 seconds"
-# Re-shipped copies of a line arrive within this time of the first copy.
-DEFAULT_DEDUPE_DELAY = "7 days"
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 
@@ -114,45 +111,19 @@ def ingest_stream(
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
     available_now: bool = False,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> StreamingQuery:
-    """Normalise a stream of landed log lines into events appended to ``table``.
-
-    Identical rows (a re-shipped run of lines) become one event: the stream
-    is de-duplicated on the 128-bit hash of the whole row (the event id) and
-    ``landed_at``, so the state store holds about 40 bytes per line rather
-    than the line itself, and the watermark on ``landed_at`` drops state for
-    old arrivals after ``dedupe_delay``.  Lines are read in arrival order,
-    so the watermark never discards a line, however late it was written.
-    Each micro-batch
-    is parsed by :func:`auditlake.operators.logs.normalize` and written to
-    ``table/batch_id=<n>``, partitioned by ``event_date`` like the batch
-    ingestion's table; :func:`read_batches` reads it back.  With days of
-    lines in the de-duplication state, run it with the RocksDB state store
-    provider so the state lives on executor disks rather than in memory.
+    """Normalise a stream of landed log lines into events added to the event table ``table``.
+
+    Each micro-batch goes through batch ingestion, which gives identical rows
+    one event and one id, and the table takes an event only once.  So a line
+    shipped again in a later batch, or a batch repeated after a failure, adds
+    nothing, and lines may arrive in any order and however late.
     """
-    names = sized_for_broadcast(account_names(accounts))
-    with_id = lines.withColumn("_id", line_id(lines))
-    deduped = with_id.withWatermark("landed_at", dedupe_delay).dropDuplicates(["_id", "landed_at"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Audit lines and the other sources are two branches over the same
-        # micro-batch; keeping it for the write runs the de-duplication once.
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Batches that only move the watermark on carry no lines.
-            if batch.isEmpty():
-                return
-            events = normalize(
-                batch, names, keep=("_id", "path", "inode", "line_no"), names_ready=True
-            ).select("_id", *EVENT_FIELDS, "path", "inode", "line_no")
-            write_batch_once(
-                events.withColumn(DATE_COLUMN, event_date("timestamp")), table, batch_id, DATE_COLUMN
-            )
-        finally:
-            batch.unpersist()
-
-    writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        append_events(ingest_log_lines(batch, accounts), table)
+
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _triggered(writer, interval, available_now).start()
 
 
@@ -280,8 +251,3 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     if not attempts:
         raise FileNotFoundError(f"no committed snapshot in {out}")
     return spark.read.parquet(attempts[max(attempts)])
-
-
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All events written by an ingestion stream, without the partition columns."""
-    return read_committed(spark, table).drop(BATCH_COLUMN, DATE_COLUMN)

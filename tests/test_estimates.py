@@ -40,3 +40,13 @@ def test_estimates_within_bounds(spark, scale):
         assert abs(r["count"] - counts[r.user]) <= 0.02 * counts[r.user]
     missing = {r.user for r in exact_top} - {r.user for r in approx_top}
     assert all(abs(counts[u] - kth) <= 0.02 * kth for u in missing)
+
+
+def test_hosts_with_few_users_are_within_bounds(spark):
+    """Made-up events of many hosts with 10 to 20 users each."""
+    events = spark.range(20_000).selectExpr(
+        "cast(id as string) as hostname", "explode(sequence(1, 10 + cast(id % 11 as int))) as n"
+    ).selectExpr("hostname", "concat(hostname, '-', n) as user", "n")
+    exact = events.groupBy("hostname").agg(F.max("n").alias("exact"))
+    far = R.approx_users_per_host(events).join(exact, "hostname").where("abs(users - exact) > 0.05 * exact")
+    assert far.count() == 0

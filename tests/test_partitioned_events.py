@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from auditlake.operators import logs as L
 from auditlake.operators import reports as R
+from auditlake.operators.event_table import append_events
 from auditlake.plans import summary
 from auditlake.schema import EVENT_COLUMNS
 from auditlake.session import work_dir
@@ -21,7 +21,7 @@ def _rows(df):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_window_reports_on_partitioned_table(spark, scale):
     events = spark.read.parquet(os.path.join(data_root(), scale, "siem_events.parquet"))
-    stored = L.write_events(events, work_dir(spark, "dated-events"))
+    stored = append_events(events, work_dir(spark, "dated-events"))
     assert "event_date" in stored.columns
     as_of = "2026-03-20T00:00:00Z"
     recent = R.recent_events(stored, as_of, 24)
