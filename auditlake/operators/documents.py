@@ -132,6 +132,9 @@ def delete_documents(table: DataFrame, flt: Any, out: str) -> DeleteResult:
     observed during the same write, in one pass over the table.
     """
     docs = read_documents(table)
+    if flt == {}:  # nothing is left to observe the rest of
+        docs.limit(0).select(*DOC_COLUMNS).write.mode("errorifexists").parquet(out)
+        return DeleteResult(table.sparkSession.read.parquet(out), docs.count())
     match = F.coalesce(compile_filter(flt, docs), F.lit(False))
     obs = Observation("delete")
     observed = docs.observe(obs, F.count_if(match).alias("removed"))
