@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from auditlake.llm.units import UnitMemory, cut_units
+from auditlake.llm.units import UnitMemory, cut_units, unit_hashes
 from auditlake.llm.words import mixed, slices, text_bytes
 
 # Each place of a word uses one of so many segmentations of it.
@@ -109,10 +109,10 @@ class Pieces:
             stays[due + 1] = False
             now = np.cumsum(stays)[due] - 1
             piece, unit, place, rank = (x[stays] for x in (piece, unit, place, rank))
-            changed = np.unique(np.concatenate([now, now[now > 0] - 1]))
-            rank[changed] = NO_MERGE
-            changed = changed[changed + 1 < len(unit)]
-            changed = changed[unit[changed] == unit[changed + 1]]
+            changed = np.zeros(len(piece) + 1, bool)
+            changed[now] = changed[now - 1] = True
+            rank[changed[:-1]] = NO_MERGE
+            changed = np.flatnonzero(changed[:-2] & (unit[:-1] == unit[1:]))
             rank[changed] = self.ranks(piece[changed], piece[changed + 1])
         if not done:
             return np.zeros(0, np.int32), np.zeros(len(sizes), np.int64)
@@ -141,19 +141,13 @@ def pieces_of(model_file: str) -> Pieces:
 
 @lru_cache(maxsize=1)
 def _memory(model_file: str, dropout: float, seed: int) -> UnitMemory:
-    """Segmentations met by this worker; a key is a unit behind the digit of its variant."""
+    """Segmentations met by this worker; the key of a unit also depends on its variant."""
     pieces = pieces_of(model_file)
 
-    def encode(memory: UnitMemory, keys: list[str]) -> None:
-        for at in range(0, len(keys), 50_000):
-            some = keys[at : at + 50_000]
-            sizes = np.fromiter(map(len, some), np.int64, len(some))
-            characters = np.frombuffer("".join(some).encode("utf-32-le"), np.uint32).astype(np.int64)
-            first = np.cumsum(sizes) - sizes
-            sums = np.add.reduceat(mixed((characters * 1_000_003 + np.arange(len(characters)) - np.repeat(first, sizes)).astype(np.uint64)), first)
-            unit = np.ones(len(characters), bool)
-            unit[first] = False
-            memory.add_flat(some, *pieces.merge(characters[unit], sizes - 1, mixed(sums + np.uint64(seed)), dropout))
+    def encode(units: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        characters = np.frombuffer("".join(units.to_pylist()).encode("utf-32-le"), np.uint32)
+        sizes = pc.utf8_length(units).to_numpy().astype(np.int64)
+        return pieces.merge(characters, sizes, mixed(keys + np.uint64(seed)), dropout)
 
     return UnitMemory(encode)
 
@@ -162,21 +156,18 @@ def _encoded(model_file: str, dropout: float, seed: int, batches: Iterator[pa.Re
     memory = _memory(model_file, dropout, seed)
     for batch in batches:
         ids = batch.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy()
-        for at, texts in slices(batch.column("text"), 2 << 20):
+        for at, texts in slices(batch.column("text"), 1 << 20):
             lead = pc.if_else(pc.equal(texts, ""), "", " ")
             data, begins = text_bytes(pc.binary_join_element_wise(lead, texts, ""))
             space = (data == 0x20) | (data == 0x0A)
             cut = np.zeros(len(data), bool)
             cut[1:] = space[1:] & ~space[:-1]
             units, first_unit = cut_units(data, begins, cut)
-            distinct = units.dictionary_encode()
             own = np.repeat(ids[at : at + len(texts)].astype(np.uint64), np.diff(first_unit))
             place = (np.arange(len(units)) - np.repeat(first_unit[:-1], np.diff(first_unit))).astype(np.uint64)
-            variant = (mixed(mixed(own + np.uint64(seed)) + place) % np.uint64(VARIANTS)).astype(np.int64)
-            kinds, which = np.unique(distinct.indices.to_numpy() * VARIANTS + variant, return_inverse=True)
-            strings = distinct.dictionary.to_pylist()
-            keys = [f"{k % VARIANTS}{strings[k // VARIANTS]}" for k in kinds.tolist()]
-            found, first = memory.joined(memory.places(keys)[which], first_unit)
+            variant = mixed(mixed(own + np.uint64(seed)) + place) % np.uint64(VARIANTS)
+            places = memory.places(unit_hashes(units) + variant, units)
+            found, first = memory.joined(places, first_unit)
             rows = batch.slice(at, len(texts))
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(found))],

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from auditlake.llm.units import UnitMemory, cut_units
+from auditlake.llm.units import UnitMemory, cut_units, unit_hashes
 from auditlake.llm.words import slices, text_bytes
 
 TOKEN_SCHEMA = T.StructType(
@@ -88,13 +89,15 @@ def _memory(tokenizer_file: str) -> UnitMemory:
             word = word.encode().decode("latin-1").translate(BYTE_SIGNS)
         return [token.id for token in model.tokenize(word)]
 
-    def encode(memory: UnitMemory, units: list[str]) -> None:
-        words = [u for u in units if WORD.fullmatch(u)]
-        memory.add(words, [ids_of(w.rstrip()) for w in words])
-        others = [u for u in units if u not in memory.known]
-        if others:
-            encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
-            memory.add(others, [e.ids for e in encoded])
+    def encode(units: pa.Array, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = units.to_pylist()
+        lists = [ids_of(u.rstrip()) if WORD.fullmatch(u) else None for u in texts]
+        others = [i for i, ids in enumerate(lists) if ids is None]
+        encoded = tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)
+        for i, e in zip(others, encoded):
+            lists[i] = e.ids
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(chain.from_iterable(lists), np.int32, sizes.sum()), sizes
 
     return UnitMemory(encode)
 
@@ -105,11 +108,9 @@ def _tokens(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, start = _memory(tokenizer_file), 0
         for batch in batches:
-            for at, texts in slices(batch.column("text"), 4 << 20):
+            for at, texts in slices(batch.column("text"), 1 << 20):
                 units, first_unit = _units(texts)
-                distinct = units.dictionary_encode()
-                places = memory.places(distinct.dictionary.to_pylist())
-                ids, first = memory.joined(places[distinct.indices.to_numpy()], first_unit)
+                ids, first = memory.joined(memory.places(unit_hashes(units), units), first_unit)
                 first = first + np.arange(len(first))  # room for an end id after each text
                 all_ids = np.full(first[-1], end_id, np.int32)
                 own = np.ones(first[-1], bool)

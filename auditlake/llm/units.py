@@ -9,11 +9,13 @@ texts.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from auditlake.llm.words import mixed, powers, text_bytes
+
 KNOWN_UNITS = 600_000
 
 
@@ -32,54 +34,49 @@ def cut_units(data: np.ndarray, begins: np.ndarray, cut: np.ndarray) -> tuple[pa
     return units, np.searchsorted(places, begins)
 
 
+def unit_hashes(units: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each unit's bytes."""
+    data, first = text_bytes(units)
+    up, down = powers(max(19, len(data).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=total[1:])
+    return mixed((total[first[1:]] - total[first[:-1]]) * down[first[:-1]])
+
+
 class UnitMemory:
     """The ids of units, each distinct one encoded once while it is remembered.
 
-    ``encode`` gets a list of new keys and calls ``add`` until it has added
-    them all, in any order.  When about KNOWN_UNITS keys are remembered, the
-    memory starts anew.
+    Units go by a 64-bit key, so that known ones need not become strings.
+    ``encode`` turns an array of new units and their keys into the ids of all
+    in a row and how many each has.  When about KNOWN_UNITS are remembered,
+    the memory starts anew.
     """
 
-    def __init__(self, encode: Callable[[UnitMemory, list], None]):
+    def __init__(self, encode: Callable[[pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict = {}
-        self.ids = np.zeros(1 << 16, np.int32)
-        self.first = np.zeros(1 << 16, np.int64)
-
-    def add(self, keys: list, lists: list[list[int]]) -> None:
-        """Remember the ids of each key."""
-        self.add_flat(
-            keys,
-            np.fromiter((i for ids in lists for i in ids), np.int32),
-            np.fromiter(map(len, lists), np.int64, len(lists)),
-        )
-
-    def add_flat(self, keys: list, ids: np.ndarray, sizes: np.ndarray) -> None:
-        """Remember ``ids``, of which each key has as many as ``sizes`` says."""
-        at = len(self.known)
-        end = int(self.first[at])
-        while end + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while at + len(keys) >= len(self.first):
-            self.first = np.concatenate([self.first, np.zeros_like(self.first)])
-        self.ids[end : end + len(ids)] = ids
-        self.first[at + 1 : at + 1 + len(keys)] = end + np.cumsum(sizes)
-        self.known.update(zip(keys, range(at, at + len(keys))))
-
-    def places(self, keys: list) -> np.ndarray:
-        """The numbers under which the ids of distinct ``keys`` are stored."""
+        self.known = pd.Index(np.zeros(0, np.uint64))
+        self.ids = np.zeros(0, np.int32)
+        self.first = np.zeros(1, np.int64)
+
+    def places(self, keys: np.ndarray, units: pa.Array) -> np.ndarray:
+        """The numbers under which the ids of units with these keys are stored."""
         if len(self.known) > KNOWN_UNITS:
             self.forget()
-        places = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        which, distinct = pd.factorize(keys)
+        places = self.known.get_indexer(distinct)
         new = np.flatnonzero(places < 0)
         if len(new):
-            own = [keys[i] for i in new.tolist()]
-            self.encode(self, own)
-            places[new] = np.fromiter(map(self.known.__getitem__, own), np.int64, len(own))
-        return places
+            at = np.zeros(len(distinct), np.int64)
+            at[which] = np.arange(len(which))
+            ids, sizes = self.encode(units.take(pa.array(at[new])), distinct[new])
+            places[new] = len(self.known) + np.arange(len(new))
+            self.known = self.known.append(pd.Index(distinct[new]))
+            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, ids])
+        return places[which]
 
     def joined(self, places: np.ndarray, first_unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a sequence of units in a row, and where each text's ids begin."""
