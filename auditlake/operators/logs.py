@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auditlake.operators.lookup import sized_for_broadcast
 from auditlake.schema import EVENT_FIELDS
 
 # Control characters U+0000..U+001F other than tab, LF and CR.
@@ -153,28 +152,25 @@ def _leading_int(value: Column) -> Column:
     return F.regexp_extract(value, "^[+-]?[0-9]+", 0).try_cast("int")
 
 
-def with_resolved_user(
-    fields: DataFrame,
-    accounts: DataFrame,
-    broadcast_rows: int | None = None,
-    names_ready: bool = False,
-) -> DataFrame:
+def with_resolved_user(fields: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``user``: the account name of the line's auid, else its uid.
 
     ``""`` and ``-1`` are skipped.  A value with no leading integer, or one
     outside the 32-bit range, gives ``auid:<value>`` / ``uid:<value>`` and
     stops; a known id gives its name; an unknown id moves on to the next.
-    The account lookup is joined twice on (hostname, uid); it is broadcast
-    only when its row count is checked to be small, and joined by shuffle
-    otherwise.  With ``names_ready`` the caller passes the result of
-    :func:`account_names` (already size-checked) instead of the raw table.
+    The account lookup is joined twice on (hostname, uid).  Lines without an
+    id to look up get a key of their own in place of the host, so that a
+    shuffled join spreads them over all tasks.
     """
-    names = accounts if names_ready else sized_for_broadcast(account_names(accounts), broadcast_rows)
+    names = account_names(accounts)
     tried_a = ~F.col("auid").isin("", "-1")
     tried_u = ~F.col("uid").isin("", "-1")
     keyed = fields.withColumn("_a", F.when(tried_a, _leading_int(F.col("auid")))).withColumn(
         "_u", F.when(tried_u, _leading_int(F.col("uid")))
     )
+    own_key = F.concat(F.lit("\u0000"), F.xxhash64("line").cast("string"))
+    keyed = keyed.withColumn("_host_a", F.when(F.col("_a").isNull(), own_key).otherwise(F.col("hostname")))
+    keyed = keyed.withColumn("_host_u", F.when(F.col("_u").isNull(), own_key).otherwise(F.col("hostname")))
     by_a = names.select(
         F.col("hostname").alias("_ah"), F.col("uid").alias("_au"), F.col("name").alias("_an")
     )
@@ -182,10 +178,10 @@ def with_resolved_user(
         F.col("hostname").alias("_uh"), F.col("uid").alias("_uu"), F.col("name").alias("_un")
     )
     joined = keyed.join(
-        by_a, (keyed["hostname"] == by_a["_ah"]) & (keyed["_a"] == by_a["_au"]), "left"
+        by_a, (keyed["_host_a"] == by_a["_ah"]) & (keyed["_a"] == by_a["_au"]), "left"
     )
     joined = joined.join(
-        by_u, (joined["hostname"] == by_u["_uh"]) & (joined["_u"] == by_u["_uu"]), "left"
+        by_u, (joined["_host_u"] == by_u["_uh"]) & (joined["_u"] == by_u["_uu"]), "left"
     )
     user = (
         F.when(tried_a & F.col("_a").isNull(), F.concat(F.lit("auid:"), F.col("auid")))
@@ -194,13 +190,15 @@ def with_resolved_user(
         .when(tried_u & F.col("_un").isNotNull(), F.col("_un"))
         .otherwise(F.lit(""))
     )
-    return joined.withColumn("user", user).drop("_a", "_u", "_ah", "_au", "_an", "_uh", "_uu", "_un")
+    return joined.withColumn("user", user).drop(
+        "_a", "_u", "_ah", "_au", "_an", "_uh", "_uu", "_un", "_host_a", "_host_u"
+    )
 
 
 def resolve_users(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Account name resolved from each audit line's auid and uid."""
-    fields = audit_fields(lines)
-    resolved = with_resolved_user(fields, accounts)
+    audit = clean_lines(lines.filter(F.col("source_name") == "auditd"))
+    resolved = with_resolved_user(audit.select("*", *audit_field_columns(F.col("line"))), accounts)
     return resolved.select("hostname", "path", "inode", "line_no", "auid", "uid", "user")
 
 
@@ -456,76 +454,51 @@ def normalize(
     lines: DataFrame,
     accounts: DataFrame,
     ingested_at: Column | str | datetime | None = None,
-    broadcast_rows: int | None = None,
     keep: tuple[str, ...] = ("path", "inode", "line_no"),
-    names_ready: bool = False,
 ) -> DataFrame:
     """Every cleaned line as one event, routed by source name.
 
-    Audit lines need their user ids looked up in the account directory, so
-    they form their own branch with the account join; every other source is
-    a single projection.  Keeping the join to audit lines means a shuffled
-    join never sees the other sources' rows, whose lookup key would be null
-    and would all land in one partition.  ``timestamp`` is ``ingested_at``
-    when given, else the row's ``landed_at``; times written inside lines are
-    never read.  ``hostname`` is the row's host or ``unknown-host``.  The
-    columns named in ``keep`` are carried through unchanged.
+    All sources are one projection over the lines, which are read once.
+    Audit lines have their user ids looked up in the account directory; the
+    others pass through that join without a match.  ``timestamp`` is
+    ``ingested_at`` when given, else the row's ``landed_at``; times written
+    inside lines are never read.  ``hostname`` is the row's host or
+    ``unknown-host``.  The columns named in ``keep`` are carried through
+    unchanged.
     """
-    cleaned = clean_lines(lines)
-    src = F.col("source_name")
-    line = F.col("line")
-    ts = event_timestamp(ingested_at)
-    host = origin_host(F.col("hostname")).alias("hostname")
-    empty = F.lit("")
-
-    audit = cleaned.filter(src == "auditd").select("*", *audit_field_columns(line))
-    resolved = with_resolved_user(audit, accounts, broadcast_rows, names_ready)
+    line, empty = F.col("line"), F.lit("")
+    source = F.coalesce(F.col("source_name"), empty)
+    is_audit = source == "auditd"
+    is_sys = source.isin("syslog", "auth")
+    is_shell = source == "bash_history"
+    fields = audit_field_columns(F.when(is_audit, line))
+    cleaned = clean_lines(lines).select("*", *fields)
+    resolved = with_resolved_user(cleaned, accounts).withColumn(LOWER_LINE, F.when(is_sys, ascii_lower(line)))
     a_type, a_sev = audit_type(F.col("msg"))
-    audit_events_ = resolved.select(
-        ts.alias("timestamp"),
-        host,
-        F.lit("auditd").alias("source"),
-        a_type.alias("event_type"),
-        a_sev.alias("severity"),
-        F.col("user"),
-        audit_process(F.col("comm"), F.col("exe")).alias("process"),
-        audit_command(F.col("a0"), F.col("a1")).alias("command"),
-        line.alias("raw_log"),
-        *keep,
-    )
+    s_type, s_sev = syslog_type(line, F.col(LOWER_LINE))
+    s_user, s_proc, s_cmd = syslog_fields(line, F.col(LOWER_LINE))
 
-    is_sys = src.isin("syslog", "auth")
-    is_shell = src == "bash_history"
-    lc = F.col(LOWER_LINE)
-    s_type, s_sev = syslog_type(line, lc)
-    s_user, s_proc, s_cmd = syslog_fields(line, lc)
+    def route(audit: Column, syslog: Column, shell: Column, other: Column) -> Column:
+        return F.when(is_audit, audit).when(is_sys, syslog).when(is_shell, shell).otherwise(other)
 
-    def route(syslog: Column, shell: Column, other: Column) -> Column:
-        return F.when(is_sys, syslog).when(is_shell, shell).otherwise(other)
-
-    other_lines = cleaned.filter(~src.eqNullSafe("auditd")).withColumn(
-        LOWER_LINE, F.when(is_sys, ascii_lower(line))
-    )
-    other_events = other_lines.select(
-        ts.alias("timestamp"),
-        host,
-        route(F.lit("syslog"), F.lit("bash_history"), src).alias("source"),
-        route(s_type, F.lit("command_execution"), F.lit("log_entry")).alias("event_type"),
-        route(s_sev, shell_severity(line), F.lit("info")).alias("severity"),
-        route(s_user, F.coalesce(F.col("username"), empty), empty).alias("user"),
-        route(s_proc, F.lit("bash"), empty).alias("process"),
-        route(s_cmd, line, empty).alias("command"),
+    return resolved.select(
+        event_timestamp(ingested_at).alias("timestamp"),
+        origin_host(F.col("hostname")).alias("hostname"),
+        route(F.lit("auditd"), F.lit("syslog"), F.lit("bash_history"), F.col("source_name")).alias("source"),
+        route(a_type, s_type, F.lit("command_execution"), F.lit("log_entry")).alias("event_type"),
+        route(a_sev, s_sev, shell_severity(line), F.lit("info")).alias("severity"),
+        route(F.col("user"), s_user, F.coalesce(F.col("username"), empty), empty).alias("user"),
+        route(audit_process(F.col("comm"), F.col("exe")), s_proc, F.lit("bash"), empty).alias("process"),
+        route(audit_command(F.col("a0"), F.col("a1")), s_cmd, line, empty).alias("command"),
         line.alias("raw_log"),
         *keep,
     )
-    return audit_events_.unionByName(other_events)
 
 
 def ingest_log_lines(
     lines: DataFrame,
     accounts: DataFrame,
     ingested_at: Column | str | datetime | None = None,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Normalise landed lines into events; re-shipped identical rows become one event.
 
@@ -534,7 +507,5 @@ def ingest_log_lines(
     """
     distinct = lines.dropDuplicates()
     with_id = distinct.withColumn("_id", line_id(lines))
-    events = normalize(
-        with_id, accounts, ingested_at, broadcast_rows, keep=("_id", "path", "inode", "line_no")
-    )
+    events = normalize(with_id, accounts, ingested_at, keep=("_id", "path", "inode", "line_no"))
     return events.select("_id", *EVENT_FIELDS, "path", "inode", "line_no")

@@ -261,14 +261,17 @@ def top_users(events: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_top_users(events: DataFrame, k: int = 10) -> DataFrame:
-    """Top users by event count, with counts as doubles.
+def approx_top_users(events: DataFrame, k: int = 10, tracked: int = 100_000) -> DataFrame:
+    """Estimate of the ``k`` busiest users, for stores with too many to count each.
 
-    The counts come from Spark's partial aggregation, which keeps one counter
-    per distinct user per task, so the result is exact and well inside the
-    estimate's error allowance.
+    Every task keeps counters for at most ``tracked`` users, so what is sent on
+    does not grow with the number of users.  Counts are exact while no task
+    meets more; beyond that they err by a small part of all events divided by
+    ``tracked``.
     """
-    return top_users(events, k).select("user", F.col("count").cast("double").alias("count"))
+    named = with_defaults(events).filter(F.col("user") != "")
+    top = named.select(F.explode(F.expr(f"approx_top_k(user, {int(k)}, {int(tracked)})")).alias("top"))
+    return top.select(F.col("top.item").alias("user"), F.col("top.count").cast("double").alias("count"))
 
 
 def process_host_counts(events: DataFrame) -> DataFrame:

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.event_table import append_events
 from auditlake.operators.logs import normalize
-from auditlake.operators.lookup import sized_for_broadcast
 from auditlake.session import path_exists
 
 FILE_KEY = ("hostname", "path")
@@ -60,7 +59,7 @@ def new_lines(snapshots: DataFrame, positions: DataFrame) -> DataFrame:
     a line too, and empty pieces give nothing.  ``offset`` is the line's
     first byte within the file.
     """
-    saved = sized_for_broadcast(_latest_position(positions))
+    saved = _latest_position(positions)
     joined = snapshots.join(saved, list(FILE_KEY), "left")
     start = start_offset(F.col("content"), F.col("inode"), F.col("_saved_inode"), F.col("_saved_position"))
     # Only the unread bytes of each file move, as one row per file; the
@@ -149,7 +148,7 @@ def tail_events(
     source gives nothing; a file named by several sources gives each one's
     events.
     """
-    files = sized_for_broadcast(watched_files(sources))
+    files = watched_files(sources)
     lines = new_lines(snapshots, positions).join(files, list(FILE_KEY), "inner")
     events = normalize(
         lines.withColumn("line_no", F.col("offset")),
@@ -200,7 +199,7 @@ def committed_events(spark, state_dir: str) -> DataFrame:
     events = spark.read.parquet(f"{state_dir}/events")
     if commits is None:
         return events.limit(0)
-    return events.join(sized_for_broadcast(commits.select("run_id")), "run_id", "left_semi")
+    return events.join(commits.select("run_id"), "run_id", "left_semi")
 
 
 def tail_ingest(

@@ -43,13 +43,12 @@ def _gid(*present: str) -> int:
 
 BY_TYPE = _gid("event_type")
 BY_SEVERITY = _gid("severity")
-BY_HOST = _gid("hostname")
 BY_USER = _gid("user")
 BY_PROCESS_HOST = _gid("process", "hostname")
 BY_HOUR = _gid("hour")
 TOTAL = _gid()
 
-BASE_SETS = (("event_type",), ("severity",), ("hostname",), ("user",), ("process", "hostname"), ())
+BASE_SETS = (("event_type",), ("severity",), ("user",), ("process", "hostname"), ())
 
 
 def hour_label(ts: Column) -> Column:
@@ -66,23 +65,17 @@ def panel_groups(
     """Counts of defaulted events for every grouping the panels need, from one scan.
 
     Columns: the grouping columns (null where not grouped), ``gid``,
-    ``n`` (events), ``last_activity`` (greatest timestamp text),
-    ``critical`` (events whose severity is in ``critical_levels``) and
-    ``latest`` (type and severity of the latest event by timestamp, then
-    ``_id``).  The result is checkpointed: it holds one row per group, and
-    every panel reads it without scanning the events again.
+    ``n`` (events) and ``critical`` (events whose severity is in
+    ``critical_levels``).  These are numbers only, so the copies of an event
+    are counted by hash, without a sort.  The result is checkpointed: it holds
+    one row per group, and every panel reads it without scanning the events
+    again.
     """
-    d = defaulted.select(
-        *GROUP_COLUMNS[:-1], hour_label(F.col("timestamp")).alias("hour"), "timestamp", "_id"
-    )
+    d = defaulted.select(*GROUP_COLUMNS[:-1], hour_label(F.col("timestamp")).alias("hour"))
     groups = d.groupingSets([[F.col(c) for c in s] for s in sets], *GROUP_COLUMNS).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
-        F.max("timestamp").alias("last_activity"),
         F.count_if(F.col("severity").isin(*critical_levels)).cast("bigint").alias("critical"),
-        F.max_by(
-            F.struct("event_type", "severity"), F.struct(F.col("timestamp"), F.col("_id"))
-        ).alias("latest"),
     )
     ensure_checkpoint_dir(defaulted.sparkSession)
     return groups.checkpoint(eager=True)
@@ -114,13 +107,16 @@ def _tagged(parts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _top(groups: DataFrame, gid: int, key: str, k: int) -> DataFrame:
-    return (
-        groups.filter((F.col("gid") == gid) & (F.col(key) != ""))
-        .select(key, F.col("n").alias("count"), "last_activity")
-        .orderBy(F.col("count").desc(), F.col(key))
+def _top_users(groups: DataFrame, defaulted: DataFrame, k: int) -> DataFrame:
+    """The ``k`` busiest users; their last activity is looked up for them alone."""
+    top = (
+        groups.filter((F.col("gid") == BY_USER) & (F.col("user") != ""))
+        .select("user", F.col("n").alias("count"))
+        .orderBy(F.col("count").desc(), F.col("user"))
         .limit(k)
     )
+    theirs = defaulted.select("user", "timestamp").join(F.broadcast(top), "user")
+    return theirs.groupBy("user", "count").agg(F.max("timestamp").alias("last_activity"))
 
 
 def _top_processes(groups: DataFrame, k: int) -> DataFrame:
@@ -147,7 +143,8 @@ def dashboard_summary(events: DataFrame, k: int = TOP_K) -> DataFrame:
     ``k`` authentication events), ``top_users`` and ``top_processes``
     (``k`` each, busiest first).  Empty input gives zeros and empty lists.
     """
-    groups = panel_groups(with_defaults(events), CRITICAL_LEVELS)
+    defaulted = with_defaults(events)
+    groups = panel_groups(defaulted, CRITICAL_LEVELS)
     parts = {
         "totals": groups.filter(F.col("gid") == TOTAL).select("n", "critical"),
         "by_type": groups.filter(F.col("gid") == BY_TYPE).select(
@@ -156,11 +153,11 @@ def dashboard_summary(events: DataFrame, k: int = TOP_K) -> DataFrame:
         "by_severity": groups.filter(F.col("gid") == BY_SEVERITY).select(
             F.col("severity").alias("key"), F.col("n").alias("value")
         ),
-        "agents": groups.filter(F.col("gid") == BY_HOST).select(
-            "hostname", "last_activity", F.col("n").alias("event_count")
+        "agents": defaulted.groupBy("hostname").agg(
+            F.max("timestamp").alias("last_activity"), F.count(F.lit(1)).alias("event_count")
         ),
         "auth": R.recent_auth(events, k, AUTH_TYPES),
-        "users": _top(groups, BY_USER, "user", k),
+        "users": _top_users(groups, defaulted, k),
         "processes": _top_processes(groups, k),
     }
     total = F.coalesce(F.max("totals.n"), F.lit(0)).cast("bigint")
@@ -206,17 +203,23 @@ def daily_report(
         "by_severity": groups.filter(F.col("gid") == BY_SEVERITY).select(
             F.col("severity").alias("key"), F.col("n").alias("value")
         ),
-        "agents": groups.filter(F.col("gid") == BY_HOST).select(
+        "agents": recent.groupBy("hostname")
+        .agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.max(F.struct("timestamp", "_id", "event_type", "severity")).alias("latest"),
+        )
+        .select(
             "hostname",
-            "last_activity",
-            F.col("n").alias("event_count"),
+            F.col("latest.timestamp").alias("last_activity"),
+            "event_count",
             F.col("latest.event_type").alias("last_event_type"),
             F.col("latest.severity").alias("severity"),
         ),
         "auth": R.recent_auth(recent, k, DAILY_AUTH_TYPES).select(*EVENT_COLUMNS),
-        "users": _top(groups, BY_USER, "user", k).select(
-            "user", F.col("count").alias("event_count")
-        ),
+        "users": groups.filter((F.col("gid") == BY_USER) & (F.col("user") != ""))
+        .select("user", F.col("n").alias("event_count"))
+        .orderBy(F.col("event_count").desc(), F.col("user"))
+        .limit(k),
         "processes": _top_processes(groups, k).select(
             "process", F.col("count").alias("event_count")
         ),

@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 # * UTC session time zone: event times are stored and reported in UTC.
 # * duplicate JSON keys are accepted and the later value wins, as in the store.
 # * maps built from JSON keep the last value of a repeated key.
+# * Python functions get few rows at a time, as one row may hold a long text.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 

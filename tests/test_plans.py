@@ -12,7 +12,9 @@ import warnings
 
 import pytest
 
+from auditlake.operators import logs as L
 from auditlake.operators import reports as R
+from auditlake.operators.tailing import tail_events
 from auditlake.plans import runs
 from tests.conftest import data_root
 
@@ -70,3 +72,19 @@ def test_clustered_lookups_reach_the_scan(spark):
     laid_out = with_documents(cluster_by(table, "port", work_dir(spark, "layout-plan")))
     assert "GreaterThan(_by_706f7274_num,1000.0)" in plan_of(find(laid_out, {"port": {"$gt": 1000}}))
     assert "EqualTo(_by_706f7274_num,22.0)" in plan_of(find(laid_out, {"port": 22}))
+
+
+def _scans(df, column: str) -> int:
+    """How often the plan reads the table that has this column."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return len([line for line in plan.split("\n") if "Relation [" in line and f"{column}#" in line])
+
+
+def test_ingestion_reads_its_lines_once(spark, sf_tiny):
+    read = lambda name: spark.read.parquet(f"{sf_tiny}/{name}.parquet")
+    events = L.ingest_log_lines(read("log_lines"), read("accounts"))
+    assert _scans(events, "landed_at") == 1
+    tailed = tail_events(
+        read("file_snapshots"), read("file_positions"), read("log_sources"), read("accounts"), "2026-03-31T12:00:00.000Z"
+    )
+    assert _scans(tailed, "content") == 1
