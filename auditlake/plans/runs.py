@@ -585,6 +585,7 @@ def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         S.live_event_counts(_stream_of(spark, data_dir, "siem_events")),
         f"{base}/changes",
         f"{base}/checkpoint",
+        ["window_start", "event_type", "severity"],
         available_now=True,
     )
     query.awaitTermination()
@@ -598,6 +599,7 @@ def stream_agent_status(spark: SparkSession, data_dir: str) -> DataFrame:
         S.live_agent_status(_stream_of(spark, data_dir, "siem_events")),
         f"{base}/changes",
         f"{base}/checkpoint",
+        ["hostname"],
         available_now=True,
     )
     query.awaitTermination()

@@ -36,9 +36,11 @@ from auditlake.functions.events import event_time, with_defaults
 from auditlake.operators.event_table import append_events
 from auditlake.operators.logs import ingest_log_lines
 from auditlake.operators.reports import latest_event_columns
-from auditlake.session import configure, glob_parents
+from auditlake.session import configure, glob_parents, glob_paths
 
 DEFAULT_INTERVAL = "30 seconds"
+# After so many batches, readers of a live panel need no older changes.
+BATCHES_PER_ERA = 500
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 
@@ -202,22 +204,33 @@ def snapshot_stream(
     return _triggered(writer, interval, available_now).start()
 
 
+def _era_folder(out: str, era: int | str) -> str:
+    return f"{out}/era={era}"
+
+
 def changes_stream(
     aggregate: DataFrame,
     out: str,
     checkpoint: str,
+    keys: list[str],
     interval: str | None = DEFAULT_INTERVAL,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Write, after every micro-batch, the groups of a streaming aggregate that changed.
 
     Update mode emits only the groups the batch touched, so the write grows
-    with the batch, not with the whole result.  Batch ``n`` goes to
-    ``out/batch_id=<n>/attempt=<id>``; :func:`current_view` reads the result.
+    with the batch, not with the whole result.  After every BATCHES_PER_ERA
+    batches the result so far, one row for each group of ``keys``, is written
+    as the base of the next era; :func:`current_view` needs that base and the
+    changes since.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, out, batch_id)
+        spark, era = batch.sparkSession, batch_id // BATCHES_PER_ERA
+        bases = f"{out}/bases"
+        if _latest_era(spark, out) not in (None, era) and not _committed_attempts(spark, bases, str(era)):
+            write_batch_once(current_view(spark, out, keys), bases, era)
+        write_batch_once(batch, _era_folder(out, era), batch_id)
 
     writer = (
         aggregate.writeStream.outputMode("update")
@@ -227,13 +240,26 @@ def changes_stream(
     return _triggered(writer, interval, available_now).start()
 
 
+def _latest_era(spark: SparkSession, out: str) -> int | None:
+    """The newest era with a committed batch."""
+    eras = sorted((int(p.rsplit("=", 1)[1]) for p in glob_paths(spark, _era_folder(out, "*"))), reverse=True)
+    return next((era for era in eras if _committed_attempts(spark, _era_folder(out, era))), None)
+
+
 def current_view(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The current result of an aggregate written by :func:`changes_stream`.
 
     Every group keeps the row of the latest batch that changed it; a
     grouped ``max_by`` with partial aggregation, so no group is collected.
     """
-    changes = read_committed(spark, out)
+    era = _latest_era(spark, out)
+    if era is None:
+        raise FileNotFoundError(f"no committed micro-batch in {out}")
+    changes = read_committed(spark, _era_folder(out, era))
+    base = _committed_attempts(spark, f"{out}/bases", str(era)).get(era)
+    if base:
+        before = spark.read.parquet(base).withColumn(BATCH_COLUMN, F.lit(-1))
+        changes = changes.unionByName(before)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")

@@ -14,6 +14,10 @@ from pyspark.sql import SparkSession
 
 from auditlake import configure
 
+# Python workers import the package too, wherever the tests are started.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
