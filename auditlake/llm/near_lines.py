@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.cutting import cut_out
 from auditlake.llm.storing import stored
-from auditlake.llm.words import Runs, Words, mixed, powers, slices, text_bytes, words_of
+from auditlake.llm.words import Runs, Words, mixed, slices, text_bytes, words_of
 
 MIN_WORDS = 5
 MIN_WORDS_CHANGED = 10

@@ -183,7 +183,8 @@ def tagged_spans(texts: list[str], params: Params) -> list[list[Span]]:
     number = np.repeat(middle[:, 0], MIDDLE)
     place = (middle[:, 1, None] + np.arange(MIDDLE)).ravel()
     kind = (tag - 1) // 2
-    new = (tag % 2 == 1) | (np.diff(place, prepend=-9) != 1) | (np.diff(kind, prepend=-9) != 0) | (np.diff(number, prepend=-1) != 0)
+    changed = lambda x: np.diff(x, prepend=-9) != 0
+    new = (tag % 2 == 1) | (np.diff(place, prepend=-9) != 1) | changed(kind) | changed(number)
     starts = np.flatnonzero(new)
     for a, b in zip(starts[tag[starts] > 0], np.append(starts[1:], len(tag))[tag[starts] > 0]):
         text = texts[number[a]]

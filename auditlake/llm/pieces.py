@@ -95,7 +95,8 @@ class Pieces:
                 piece, unit, place, rank, best = (x[~over] for x in (piece, unit, place, rank, best))
             due = np.flatnonzero(rank == best)
             if dropout and len(due):
-                chance = mixed(keys[unit[due]] ^ mixed((best[due].astype(np.uint64) << np.uint64(32)) + place[due].astype(np.uint64)))
+                merge = (best[due].astype(np.uint64) << np.uint64(32)) + place[due].astype(np.uint64)
+                chance = mixed(keys[unit[due]] ^ mixed(merge))
                 rank[due[chance < skipped]] = NO_MERGE
                 due = due[chance >= skipped]
             if not len(due):
