@@ -84,7 +84,7 @@ def _example_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             spans = plain_spans(text)
             covered = {i for start, _, end in spans for i in (start, end - 1)}
             others = [
-                (m.start(), -1, m.end()) for m in re.finditer(r"\S*[0-9]\S*", text)
+                (m.start(), -1, m.end()) for m in re.finditer(r"(?<!\S)[^\s0-9]*+[0-9]\S*", text)
                 if not any(i in covered for i in range(m.start(), min(m.end(), m.start() + 200)))
             ]
             for start, kind, end in spans[:EXAMPLES_PER_DOC] + others[:EXAMPLES_PER_DOC]:

@@ -108,7 +108,8 @@ def test_personal_data_on_made_up_texts(spark):
         item = [f"al{digits(2)}@mail{digits(1)}.example.com", ".".join(str(rng.randrange(256)) for _ in range(4)), card,
                 f"+1 ({digits(3)}) 555-{digits(4)}"][i % 4]
         made.append(f"{prose(rng, 15)} {item} {prose(rng, 15)} {digits(3)} {prose(rng, 5)}")
-    docs = documents(spark, made + ODD_TEXTS)
+    long = ["a@b" * 50_000, "1." * 50_000 + "x", "7" * 100_000]  # slow for patterns that try every start
+    docs = documents(spark, made + ODD_TEXTS + long)
     rows = {r.doc_id: r for r in personal_data(docs).collect()}
     for i in range(240):
         counts = [rows[i][f"n_{kind}"] for kind in KINDS]
