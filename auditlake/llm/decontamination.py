@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from auditlake.llm.words import Words, mixed, powers, slices, words_of
 
 # Words under a 1 must agree, those under a 0 may differ.  Together the masks
-# find ten words in a row with any one of them changed, and twelve with any two.
-MASKS = ("110011011", "101001111", "11010111", "11111001")
+# find every stretch of 10 to 19 words with four fifths equal, wherever the
+# changed words stand; any longer one holds such a stretch.
+MASKS = ("110101011", "1101111", "11110011", "111111", "111001011")
 MIN_WORDS = 10
-MIN_SAME = 0.8
+SAME, OF = 4, 5  # so many of so many words must be equal
 BLOCK_BYTES = 16 << 20
 
 OVERLAPS = (
@@ -69,15 +70,17 @@ class _Items:
         return np.unique(np.concatenate(found), axis=0)
 
     def overlap(self, words: Words, doc: int, item: int, shift: int) -> tuple[int, int, int, int] | None:
-        """The best overlap of a document and an item at one shift: words, equal words, first words."""
+        """The longest overlap of a document and an item at one shift: words, equal words, first words."""
         start = max(words.first[doc], self.words.first[item] + shift)
         end = min(words.first[doc + 1], self.words.first[item + 1] + shift)
         same = words.hashes[start:end] == self.words.hashes[start - shift : end - shift]
-        # The stretch in which equal words outweigh changed ones most.
-        score = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - MIN_SAME, -MIN_SAME))])
-        gain = score - np.minimum.accumulate(score)
-        stop = int(gain.argmax())
-        begin = int(score[: stop + 1].argmin())
+        # Enough words of a stretch are equal if the score does not fall from its begin to its end.
+        score = np.concatenate([[0], np.cumsum(np.where(same, OF - SAME, -SAME))])
+        highest_ahead = np.maximum.accumulate(score[::-1])[::-1]
+        stops = np.searchsorted(-highest_ahead, -score, side="right") - 1
+        # The longest stretch; of several, the one with most equal words.
+        begin = int(((stops - np.arange(len(score))) * len(score) + score[stops] - score).argmax())
+        stop = int(stops[begin])
         if stop - begin < MIN_WORDS:
             return None
         return (
@@ -109,9 +112,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find passages that documents share with benchmark items, a few words changed or not.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
-    ``text``.  Fixed masks are laid over every place of both; the hash of the words
-    they let through is the same if only masked words differ.  Around each pair of equal hashes the texts are compared word by
-    word: an overlap has at least ten words, four fifths of them equal.
+    ``text``.  Fixed masks are laid over every place of both; the hash of the
+    words they let through is the same if only masked words differ.  Around each
+    pair of equal hashes the texts are compared word by word: an overlap has at
+    least ten words, four fifths of them equal, wherever the changed ones stand.
 
     The benchmark goes to the tasks in blocks of about BLOCK_BYTES of text,
     and all documents are read once for each block, so benchmarks of any size

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 from auditlake.llm.decontamination import benchmark_overlaps
 from auditlake.llm.near_lines import without_repeated_lines
@@ -95,3 +96,35 @@ def test_benchmark_overlaps_tolerate_changed_words(spark):
     assert {r.doc_id: r.words - r.same_words for r in rows} == {10: 0, 11: 2, 12: 0}
     assert benchmark_overlaps(documents(spark, texts), benchmark.limit(0)).count() == 0
     assert benchmark_overlaps(documents(spark, []), benchmark).count() == 0
+
+
+def test_benchmark_overlaps_with_changed_words_at_every_place(spark):
+    items = [[f"w{size}x{i}" for i in range(size)] for size in (10, 12, 15, 17)]
+    texts, want = [], {}
+    for number, item in enumerate(items):
+        for changed in combinations(range(len(item)), len(item) // 5):
+            want[len(texts)] = (number, len(item), len(item) - len(changed))
+            texts.append(" ".join("other" if i in changed else w for i, w in enumerate(item)))
+    texts += [" ".join(["other"] * 3 + items[0][3:]), " ".join(items[0][:9])]
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    rows = benchmark_overlaps(documents(spark, texts), benchmark).collect()
+    assert {r.doc_id: (r.item_id, r.words, r.same_words) for r in rows} == want
+
+
+def test_benchmark_overlaps_are_the_longest(spark):
+    rng = random.Random(7)
+    item = [f"w{i}" for i in range(45)]
+    texts, want = [], {}
+    for number in range(300):
+        same = [rng.random() < 0.75 for _ in item]
+        texts.append(" ".join(w if s else "other" for w, s in zip(item, same)))
+        found = [
+            (end - start, sum(same[start:end]))
+            for start in range(len(item)) for end in range(start + 10, len(item) + 1)
+            if 5 * sum(same[start:end]) >= 4 * (end - start)
+        ]
+        if found:
+            want[number] = max(found)
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    rows = benchmark_overlaps(documents(spark, texts), benchmark).collect()
+    assert {r.doc_id: (r.words, r.same_words) for r in rows} == want
