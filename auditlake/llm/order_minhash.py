@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 14
 SAMPLED = 4
-# A bucket whose texts differ is split by either of the next two values.
-NEXT_VALUES = "slice(keys, value + 2, 2)"
+# Bits of a text's parities, and about how many texts of a bucket are compared by them at once.
+PARITIES = 1024
+BLOCK = 512
 
 
 def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +75,17 @@ def sketches(labels: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(labels: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each text a row of PARITIES bits: whether an odd number of its labels fall on each.
+
+    Two texts differ in at least as many labels as bits.
+    """
+    texts = len(first) - 1
+    bit = np.repeat(np.arange(texts) * PARITIES, np.diff(first)) + (labels % np.uint64(PARITIES)).astype(np.int64)
+    odd = np.bincount(bit, minlength=texts * PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).reshape(texts, PARITIES // 8)
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray) -> float:
     """Shingles that two texts share in the same order, as a part of all their shingles.
 
@@ -108,14 +120,19 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             moved = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(labels + place.astype(np.uint64)))])
             digest = np.stack([x[first[1:]] - x[first[:-1]] for x in (sums, moved)], axis=1).view(np.int64)
             ends = pa.array(np.arange(0, keys.size + 1, SKETCHES, dtype=np.int32))
+            odd = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(PARITIES // 8), len(texts), [None, pa.py_buffer(parities(labels, first))]
+            )
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(at, len(texts)),
                     pa.array(digest[:, 0]),
                     pa.array(digest[:, 1]),
                     pa.ListArray.from_arrays(ends, pa.array(keys.ravel())),
+                    pa.array(np.diff(first).astype(np.int64)),
+                    odd.cast(pa.binary()),
                 ],
-                names=["doc_id", "same", "order", "keys"],
+                names=["doc_id", "same", "order", "keys", "size", "odd"],
             )
 
 
@@ -132,6 +149,45 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "leader"]).filter(pa.array(keep))
 
 
+def _possible(every: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts of different groups whose sizes and parities allow them to be near equal.
+
+    Each row has the texts of two blocks of a bucket, or of one.  Without
+    ``every``, each text is paired only with the one that most others can be
+    near, which is enough to join large groups.
+    """
+    allowed = (1 - SIMILARITY) / (1 + SIMILARITY)
+    for batch in batches:
+        lists = batch.column("texts")
+        offsets, texts = lists.offsets.to_numpy(), lists.values
+        ids, group, size, right = (
+            texts.field(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "group", "size", "right")
+        )
+        odd = np.frombuffer(b"".join(texts.field("odd").to_pylist()), np.uint64).reshape(len(ids), -1)
+        found = [np.zeros((0, 2), np.int64)]
+        for start, end, one in zip(offsets[:-1], offsets[1:], batch.column("one").to_pylist()):
+            here = np.arange(start, end)
+            a, b = (here, here) if one else (here[~right[start:end]], here[right[start:end]])
+            near = np.zeros((len(a), len(b)), bool)
+            for at in range(0, len(a), 64):
+                i = a[at : at + 64, None]
+                apart = np.bitwise_count(odd[i] ^ odd[b]).sum(axis=2, dtype=np.int64)
+                apart = np.maximum(apart, np.abs(size[i] - size[b]))
+                near[at : at + 64] = (apart <= (size[i] + size[b]) * allowed + 1e-6) & (group[i] != group[b])
+            if not near.any():
+                continue
+            if not every:
+                most_a = (near * near.sum(axis=1)[:, None]).argmax(axis=0)
+                most_b = (near * near.sum(axis=0)).argmax(axis=1)
+                chosen = np.zeros_like(near)
+                chosen[np.arange(len(a)), most_b] = chosen[most_a, np.arange(len(b))] = True
+                near &= chosen
+            i, j = np.nonzero(near)
+            found.append(np.sort(np.stack([ids[a[i]], ids[b[j]]], axis=1), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1]), pa.array(pairs[:, 0])], names=["doc_id", "leader"])
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose texts are equal or near equal.
 
@@ -141,10 +197,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that a chain of such pairs connects.
 
     Texts that agree in an Order MinHash value meet in a bucket.  There, all
-    are compared with one leader, the text that meets most others, so a bucket
-    costs as many comparisons as it has texts.  Those unlike the leader meet
-    again in smaller buckets, where one of the next two values agrees as well,
-    until no two are left together.  Equal texts are compared once.
+    are compared with one leader, the text that meets most others, which joins
+    large groups with as many comparisons as they have texts.  Then every two
+    texts of a bucket that are not in one group yet are compared, first by
+    their sizes and parities, which rule out most pairs that are not near
+    equal and no others.  Equal texts are compared once.
 
     Returns a row per input row: ``doc_id``, ``class_id`` (the smallest
     ``doc_id`` of its group) and ``class_size``.  Texts without a word (null
@@ -153,11 +210,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.where("doc_id IS NOT NULL")
     sketched = stored(
-        named.mapInArrow(_sketched, "doc_id long, same long, order long, keys array<long>"), "sketches"
+        named.mapInArrow(_sketched, "doc_id long, same long, order long, keys array<long>, size long, odd binary"), "sketches"
     )
     texts = stored(sketched.groupBy("same", "order").agg(F.min("doc_id").alias("text_id")), "texts")
     keys = sketched.join(texts.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    keys = stored(keys.select("doc_id", "keys"), "distinct-sketches")
+    keys = stored(keys.select("doc_id", "keys", "size", "odd"), "distinct-sketches")
     links = _links(named, keys)
     groups = connected(links)
     classes = sketched.select("doc_id", "same", "order").join(texts, ["same", "order"])
@@ -174,39 +231,55 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Pairs of near-equal texts that connect each group."""
-    buckets = keys.select("doc_id", F.posexplode("keys").alias("value", "bucket")).where("bucket != 0")
+    buckets = keys.select("doc_id", F.explode("keys").alias("bucket")).where("bucket != 0")
     met = stored(buckets.groupBy("bucket").count().where("count > 1"), "buckets")
     buckets = stored(buckets.join(met, "bucket"), "met")
     company = stored(buckets.groupBy("doc_id").agg(F.sum("count").alias("company")), "company")
     near_texts = stored(docs.join(company.select("doc_id"), "doc_id", "left_semi"), "near-texts")
     lead_texts = near_texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("lead_text"))
-    buckets = buckets.join(company, "doc_id").select("bucket", "value", "doc_id", "company")
-    links = []
-    while True:
-        # Most company first, then the smallest doc_id.
-        foremost = F.max(F.struct("company", (-F.col("doc_id")).alias("minus_id")))
-        leaders = buckets.groupBy("bucket").agg(foremost.alias("foremost"), F.count("*").alias("texts"))
-        leaders = leaders.where("texts > 1").select("bucket", (-F.col("foremost.minus_id")).alias("leader"))
-        pairs = stored(
-            buckets.join(stored(leaders, "leaders"), "bucket").where("doc_id != leader"), "pairs"
-        )
-        if pairs.isEmpty():
-            break
-        compared = (
-            pairs.select("doc_id", "leader").distinct().join(near_texts, "doc_id").join(lead_texts, "leader")
-        )
-        links.append(stored(compared.mapInArrow(_alike, "doc_id long, leader long"), "links"))
-        apart = stored(pairs.join(links[-1], ["doc_id", "leader"], "left_anti"), "apart")
-        together = apart.groupBy("bucket").count().where("count > 1").select("bucket")
-        buckets = (
-            apart.join(stored(together, "together"), "bucket")
-            .join(keys, "doc_id")
-            .select("doc_id", "company", "bucket", "value", F.posexplode(F.expr(NEXT_VALUES)).alias("skipped", "key"))
-            .select(
-                F.xxhash64("bucket", "key").alias("bucket"),
-                (F.col("value") + F.col("skipped") + 1).alias("value"), "doc_id", "company",
-            )
-        )
-        buckets = stored(buckets, "smaller-buckets")
-    none = keys.select("doc_id", F.col("doc_id").alias("leader")).limit(0)
-    return reduce(DataFrame.unionAll, links, none)
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        compared = pairs.distinct().join(near_texts, "doc_id").join(lead_texts, "leader")
+        return stored(compared.mapInArrow(_alike, "doc_id long, leader long"), "links")
+
+    # Most company first, then the smallest doc_id.
+    foremost = F.max(F.struct("company", (-F.col("doc_id")).alias("minus_id")))
+    leaders = buckets.join(company, "doc_id").groupBy("bucket").agg(foremost.alias("foremost"))
+    leaders = stored(leaders.select("bucket", (-F.col("foremost.minus_id")).alias("leader")), "leaders")
+    links = alike(buckets.join(leaders, "bucket").where("doc_id != leader").select("doc_id", "leader"))
+    for every in (False, True):
+        blocks = _blocks(buckets.select("bucket", "doc_id"), leaders, connected(links), keys)
+        pairs = stored(blocks.mapInArrow(partial(_possible, every), "doc_id long, leader long"), "possible")
+        links = links.unionAll(alike(pairs))
+    return links
+
+
+def _blocks(buckets: DataFrame, leaders: DataFrame, groups: DataFrame, keys: DataFrame) -> DataFrame:
+    """Put texts of a bucket that are not in one group side by side, in blocks of about BLOCK texts.
+
+    Texts outside the leader's group meet all texts of the bucket; those in it
+    need not meet each other.
+    """
+    groups = stored(groups, "groups-so-far")
+    group_of = lambda node: F.coalesce("group", node)
+    home = leaders.join(groups, F.col("leader") == F.col("node"), "left").select("bucket", group_of("leader").alias("home"))
+    texts = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "bucket", "doc_id", group_of("doc_id").alias("group")
+    )
+    texts = stored(texts.join(stored(home, "homes"), "bucket").withColumn("stray", F.expr("group != home")), "grouped")
+    parts = texts.groupBy("bucket").agg(
+        F.ceil(F.count_if("stray") / BLOCK).alias("stray_blocks"), F.ceil(F.count_if(~F.col("stray")) / BLOCK).alias("home_blocks")
+    )
+    texts = texts.join(stored(parts.where("stray_blocks > 0"), "parts"), "bucket").join(keys.drop("keys"), "doc_id")
+    number = F.xxhash64("doc_id")
+    block = F.when(F.col("stray"), F.pmod(number, "stray_blocks")).otherwise(
+        F.col("stray_blocks") + F.pmod(number, "home_blocks")
+    )
+    last = F.col("stray_blocks") + F.when(F.col("stray"), F.col("home_blocks")).otherwise(0) - 1
+    texts = texts.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    right = (F.col("block") > F.col("other")).alias("right")
+    return (
+        texts.groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.collect_list(F.struct("doc_id", "group", "size", "odd", right)).alias("texts"))
+        .select((F.col("low") == F.col("high")).alias("one"), "texts")
+    )

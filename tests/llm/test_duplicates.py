@@ -54,6 +54,19 @@ def _shingles(text: str | None) -> set:
     return out
 
 
+def _groups(texts: list) -> list[int]:
+    """The smallest number of the texts that each is connected to, by brute force."""
+    shingles = [_shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(shingles):
+        for j in range(i):
+            b = shingles[j]
+            if a == b or len(a & b) >= 0.8 * len(a | b):
+                old, new = sorted((group[i], group[j]), reverse=True)
+                group = [new if g == old else g for g in group]
+    return group
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(3)
     texts = list(ODD_TEXTS)
@@ -64,19 +77,29 @@ def test_near_duplicates_match_brute_force(spark):
             for _ in range(rng.randint(0, max(1, len(words) // 60))):
                 copy[rng.randrange(len(copy))] = rng.choice(["kamine", ""])
             texts.append(" ".join(copy))
-    shingles = [_shingles(t) for t in texts]
-    group = list(range(len(texts)))
-    for i, a in enumerate(shingles):
-        for j in range(i):
-            b = shingles[j]
-            if a == b or len(a & b) >= 0.8 * len(a | b):
-                old, new = sorted((group[i], group[j]), reverse=True)
-                group = [new if g == old else g for g in group]
+    group = _groups(texts)
     rows = near_duplicates(documents(spark, texts)).collect()
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(group))
     assert all(r.class_size == group.count(r.class_id) for r in rows)
 
 
+def _edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
+    """These words with single ones, far from each other, replaced by new ones."""
+    places = rng.sample(range(3, len(words), 6), edits)
+    return [f"new{rng.random()}".replace(".", "x") if i in places else w for i, w in enumerate(words)]
+
+
+def test_near_duplicates_that_drift_away_from_many_copies(spark):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(304)]
+    texts = [" ".join(_edited(rng, base, 1)) for _ in range(100)]
+    for _ in range(40):
+        near = _edited(rng, base, 5)
+        texts += [" ".join(near), " ".join(_edited(rng, near, 4))]
+    rows = near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(_groups(texts)))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     rows = near_duplicates(documents(spark, ["one two", "one two"], [None, 3])).collect()
