@@ -100,6 +100,18 @@ def test_near_duplicates_that_drift_away_from_many_copies(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(_groups(texts)))
 
 
+def test_near_duplicates_within_a_family_of_one_template(spark):
+    rng = random.Random(5)
+    template = [f"w{i}" for i in range(304)]
+    texts = [" ".join(_edited(rng, template, 12)) for _ in range(150)]
+    for i in range(60):
+        texts.append(" ".join(_edited(rng, texts[i].split(" "), 5)))
+    rows = near_duplicates(documents(spark, texts)).collect()
+    found, want = {r.doc_id: r.class_id for r in rows}, _groups(texts)
+    assert len(set(want)) > 100
+    assert found == dict(enumerate(want))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     rows = near_duplicates(documents(spark, ["one two", "one two"], [None, 3])).collect()
