@@ -14,12 +14,16 @@ from pyspark.sql import types as T
 from auditlake.llm.units import UnitMemory, cut_units, unit_hashes
 from auditlake.llm.words import mixed, slices, text_bytes
 
-# Each place of a word uses one of so many segmentations of it.
-VARIANTS = 4
 BLANK = "▁"
 NO_MERGE = np.int32(1 << 30)
 
 
+def skipped(keys: np.ndarray, merges: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether each merge is skipped where the word has this key."""
+    limit = np.uint64(int(dropout * (1 << 64)) if dropout < 1 else (1 << 64) - 1)
+    return mixed(keys ^ mixed(merges.astype(np.uint64))) < limit
+
+
 class Pieces:
     """The pieces of a merge-type SentencePiece model with byte fallback."""
 
@@ -69,7 +73,8 @@ class Pieces:
         return np.where(self.pairs[at] == pair, self.rank[self.merged[at]], NO_MERGE)
 
     def merge(
-        self, characters: np.ndarray, sizes: np.ndarray, keys: np.ndarray, dropout: float
+        self, characters: np.ndarray, sizes: np.ndarray, keys: np.ndarray, dropout: float,
+        log: list[tuple[np.ndarray, np.ndarray]] | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Merge the characters of many units into pieces, in each unit the best pair first.
 
@@ -77,6 +82,7 @@ class Pieces:
         of this key, the place and the merge decides whether it is skipped,
         with probability ``dropout``; a skipped pair stays apart until one of
         its pieces changes.  Returns the ids of all units and how many each has.
+        The merges that were due, and their units, are added to ``log``.
         """
         piece = self.of_character[characters]
         unit = np.repeat(np.arange(len(sizes)), sizes)
@@ -84,7 +90,6 @@ class Pieces:
         rank = np.full(len(piece), NO_MERGE)
         inner = np.flatnonzero(unit[:-1] == unit[1:])
         rank[inner] = self.ranks(piece[inner], piece[inner + 1])
-        skipped = np.uint64(int(dropout * (1 << 64)) if dropout < 1 else (1 << 64) - 1)
         done = []
         while len(piece):
             begins = np.flatnonzero(np.diff(unit, prepend=-1))
@@ -94,11 +99,13 @@ class Pieces:
                 done.append((unit[over], piece[over]))
                 piece, unit, place, rank, best = (x[~over] for x in (piece, unit, place, rank, best))
             due = np.flatnonzero(rank == best)
-            if dropout and len(due):
-                merge = (best[due].astype(np.uint64) << np.uint64(32)) + place[due].astype(np.uint64)
-                chance = mixed(keys[unit[due]] ^ mixed(merge))
-                rank[due[chance < skipped]] = NO_MERGE
-                due = due[chance >= skipped]
+            if (dropout or log is not None) and len(due):
+                merge = (best[due].astype(np.int64) << 32) + place[due]
+                if log is not None:
+                    log.append((unit[due], merge))
+                skip = skipped(keys[unit[due]], merge, dropout)
+                rank[due[skip]] = NO_MERGE
+                due = due[~skip]
             if not len(due):
                 continue
             # Of merges that overlap, as in "aaa", every other one from the left.
@@ -140,21 +147,55 @@ def pieces_of(model_file: str) -> Pieces:
     return Pieces(model_file)
 
 
+def _characters(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all units in a row and how many each has."""
+    characters = np.frombuffer("".join(units.to_pylist()).encode("utf-32-le"), np.uint32)
+    return characters, pc.utf8_length(units).to_numpy().astype(np.int64)
+
+
 @lru_cache(maxsize=1)
-def _memory(model_file: str, dropout: float, seed: int) -> UnitMemory:
-    """Segmentations met by this worker; the key of a unit also depends on its variant."""
+def _memories(model_file: str) -> tuple[UnitMemory, UnitMemory]:
+    """The ids of units met by this worker if no merge is skipped, and the merges that lead to them."""
     pieces = pieces_of(model_file)
 
     def encode(units: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        characters = np.frombuffer("".join(units.to_pylist()).encode("utf-32-le"), np.uint32)
-        sizes = pc.utf8_length(units).to_numpy().astype(np.int64)
-        return pieces.merge(characters, sizes, mixed(keys + np.uint64(seed)), dropout)
+        return pieces.merge(*_characters(units), keys, 0)
+
+    def merges(units: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        log = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        pieces.merge(*_characters(units), keys, 0, log)
+        unit, merge = (np.concatenate(x) for x in zip(*log))
+        return merge[np.argsort(unit, kind="stable")], np.bincount(unit, minlength=len(units))
 
-    return UnitMemory(encode)
+    return UnitMemory(encode), UnitMemory(merges)
+
+
+def _varied(model_file: str, dropout: float, units: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all units in a row, and where each unit's begin.
+
+    ``keys`` has a number for each unit, which decides what merges it skips.
+    Only units that skip one are merged anew.
+    """
+    plain, merges = _memories(model_file)
+    hashes, every = unit_hashes(units), np.arange(len(units) + 1)
+    ids, first = plain.joined(plain.places(hashes, units), every)
+    if not dropout:
+        return ids, first
+    due, first_due = merges.joined(merges.places(hashes, units), every)
+    unit = np.repeat(every[:-1], np.diff(first_due))
+    anew = np.zeros(len(units), bool)
+    anew[unit[skipped(keys[unit], due, dropout)]] = True
+    anew = np.flatnonzero(anew)
+    if not len(anew):
+        return ids, first
+    others, count = pieces_of(model_file).merge(*_characters(units.take(pa.array(anew))), keys[anew], dropout)
+    start, sizes = first[:-1].copy(), np.diff(first)
+    start[anew], sizes[anew] = len(ids) + np.cumsum(count) - count, count
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return np.concatenate([ids, others])[np.repeat(start - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
 
 def _encoded(model_file: str, dropout: float, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    memory = _memory(model_file, dropout, seed)
     for batch in batches:
         ids = batch.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy()
         for at, texts in slices(batch.column("text"), 1 << 20):
@@ -166,9 +207,8 @@ def _encoded(model_file: str, dropout: float, seed: int, batches: Iterator[pa.Re
             units, first_unit = cut_units(data, begins, cut)
             own = np.repeat(ids[at : at + len(texts)].astype(np.uint64), np.diff(first_unit))
             place = (np.arange(len(units)) - np.repeat(first_unit[:-1], np.diff(first_unit))).astype(np.uint64)
-            variant = mixed(mixed(own + np.uint64(seed)) + place) % np.uint64(VARIANTS)
-            places = memory.places(unit_hashes(units) + variant, units)
-            found, first = memory.joined(places, first_unit)
+            found, first = _varied(model_file, dropout, units, mixed(mixed(own + np.uint64(seed)) + place))
+            first = first[first_unit]
             rows = batch.slice(at, len(texts))
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(found))],
@@ -204,9 +244,9 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
 
     Characters merge into pieces in the order of the model's scores, but each
     merge is skipped with probability ``dropout``, decided by a hash of the
-    seed, the word, the place and the merge.  So equal words get varied
-    segmentations, which are the same in every run, and all of them decode to
-    the same text.  With ``dropout`` 0 the ids are those of the model.
+    seed, the document, the word's place in it and the merge.  So each
+    occurrence of a word is segmented on its own, in the same way in every run,
+    and all of them decode to the same text.  With ``dropout`` 0 the ids are those of the model.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns its columns without
     ``text`` and with ``ids`` (replacing a column of that name).  Null texts

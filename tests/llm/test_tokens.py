@@ -76,6 +76,14 @@ def test_varied_pieces_decode_to_the_same_text(spark, folder):
     assert runs[0][len(texts) - 1].ids != runs[2][len(texts) - 1].ids
 
 
+def test_every_occurrence_of_a_word_is_segmented_on_its_own(spark, folder):
+    file = os.path.join(folder, "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=file)
+    ids = encode_pieces(documents(spark, ["international " * 500]), file, 0.3).first().ids
+    pieces = "".join(f"{p}|" for p in model.id_to_piece(ids))
+    assert len(set(pieces.split("▁"))) > 20
+
+
 def test_shards_match_the_mixture(spark):
     rng = random.Random(10)
     sources = ["hot"] * 700 + ["small"] * 48 + [None] * 160 + ["rare"]
