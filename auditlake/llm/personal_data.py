@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.llm.storing import stored
 from auditlake.llm.tagger import Params, decode, new_params, train
 
 KINDS = ("email", "ip", "card", "phone")
@@ -23,7 +24,7 @@ PATTERNS = (
     re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 )
 
-MAX_TRAINING_DOCS = 1500
+TRAINING_DOCS = 300  # with each kind of personal data, and without any
 EXAMPLES_PER_DOC = 8
 CONTEXT = 40
 HIDDEN = 20
@@ -76,6 +77,23 @@ def _classes(text: str) -> np.ndarray:
     return np.where(points < 128, CLASS[np.minimum(points, 127)], OTHER)
 
 
+def _examples(text: str) -> list[Span]:
+    """The spans in a text that are short enough to learn from, up to EXAMPLES_PER_DOC of each kind."""
+    short = [s for s in plain_spans(text) if s[2] - s[0] <= WINDOW]
+    return [s for kind in range(len(KINDS)) for s in [s for s in short if s[1] == kind][:EXAMPLES_PER_DOC]]
+
+
+def _kind_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The kinds of personal data in each document, -1 for none."""
+    for batch in batches:
+        kinds = [sorted({kind for _, kind, _ in _examples(t)}) or [-1] for t in batch.column("text").to_pylist()]
+        rows = np.repeat(np.arange(len(kinds)), [len(k) for k in kinds])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(rows)), pa.array([k for ks in kinds for k in ks], pa.int8())],
+            names=["doc_id", "kind"],
+        )
+
+
 def _example_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans with the text around them, and other strings with digits, of kind -1."""
     for batch in batches:
@@ -87,7 +105,7 @@ def _example_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 (m.start(), -1, m.end()) for m in re.finditer(r"(?<!\S)[^\s0-9]*+[0-9]\S*", text)
                 if not any(i in covered for i in range(m.start(), min(m.end(), m.start() + 200)))
             ]
-            for start, kind, end in spans[:EXAMPLES_PER_DOC] + others[:EXAMPLES_PER_DOC]:
+            for start, kind, end in _examples(text) + others[:EXAMPLES_PER_DOC]:
                 if end - start <= WINDOW:
                     rows.append((text[max(0, start - CONTEXT) : start], text[start:end], text[end : end + CONTEXT], kind))
         columns = list(zip(*rows)) or [[]] * 4
@@ -129,15 +147,19 @@ def _tags(before: str, found: str, after: str, kind: int) -> np.ndarray:
 
 
 def train_tagger(docs: DataFrame) -> Params | None:
-    """Train the tagger on spans that the patterns find in up to MAX_TRAINING_DOCS documents.
+    """Train the tagger on spans that the patterns find in a sample of documents.
 
-    Each span is learned as it stands and rewritten, beside other strings with
+    The sample has up to TRAINING_DOCS documents with each kind of personal
+    data, however rare it is, and as many with digits but without any.  Each span is learned as it stands and rewritten, beside other strings with
     digits, which are no personal data.  Returns None if there is no span.
     """
-    chosen = (
-        docs.where(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull())
-        .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCS)
-    )
+    marked = docs.where(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull())
+    kinds = stored(marked.mapInArrow(_kind_rows, "doc_id long, kind byte"), "kinds")
+    chosen = reduce(DataFrame.unionAll, [
+        kinds.where(F.col("kind") == kind).select("doc_id").distinct()
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
+        for kind in range(-1, len(KINDS))
+    ]).distinct()
     examples = docs.join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(
         _example_rows, "before string, found string, after string, kind byte"
     )

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from auditlake.llm import tagger
 from auditlake.llm.personal_data import KINDS, personal_data, plain_spans, tagged_spans, train_tagger, valid
@@ -120,3 +121,11 @@ def test_personal_data_on_made_up_texts(spark):
     found = tagged_spans(unseen, train_tagger(docs.select("doc_id", "text")))
     assert np.mean([len(spans) == 1 and spans[0][1] == 0 for spans in found]) > 0.8
     assert personal_data(documents(spark, [])).count() == 0
+
+
+def test_tagger_learns_from_rare_personal_data(spark):
+    """The address is invented; its document comes last in the order in which documents are drawn."""
+    last = spark.range(3000).orderBy(F.xxhash64("id").desc()).first().id
+    texts = [f"page {i}" for i in range(3000)]
+    texts[last] = "write to al12@mail.example.com today"
+    assert train_tagger(documents(spark, texts).select("doc_id", "text")) is not None
