@@ -19,6 +19,7 @@ from auditlake.llm.passages import without_repeated_passages
 from auditlake.llm.personal_data import personal_data
 from auditlake.llm.pieces import decode_pieces, encode_pieces
 from auditlake.llm.quality import acceptable
+from auditlake.llm.resampling import importance_ranks
 from auditlake.llm.sharding import interleaved_shards
 from auditlake.llm.token_files import read_tokens, with_checksums, write_tokens
 from auditlake.session import work_dir
@@ -112,3 +113,8 @@ def acceptable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds addresses, card and phone numbers."""
     return personal_data(load_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark texts, and draw one in twenty by it."""
+    return importance_ranks(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
