@@ -1,98 +1,67 @@
-"""A document collection that is inserted into, deleted from and laid out anew over time.
-
-A collection is a folder.  ``data`` holds folders of documents, which are
-never changed once written; ``versions`` records for each version which of
-them make up the collection.  A change writes its new data first and then the
-next version, so readers see either all of it or nothing, and two changes
-that start from the same version cannot both succeed.
-"""
+"""A document collection after a series of inserts, deletes and layout changes."""
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.documents import DOC_COLUMNS, cluster_by, delete_documents, without_id_member
-from auditlake.session import glob_parents
+from auditlake.operators.documents import DOC_COLUMNS, cluster_by, delete_documents, insert_documents
 from auditlake.sources.documents import scan_documents
 
 DOCUMENTS = "_id string, collection string, body string"
 
 
-class Collection:
-    """The collection stored in ``folder``; empty if nothing was written there yet."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
-
-    def version(self) -> int:
-        """The number of changes made so far."""
-        done = glob_parents(self.spark, f"{self.folder}/versions/version=*/_SUCCESS")
-        return max((int(path.rsplit("=", 1)[1]) for path in done), default=0)
-
-    def _parts(self, version: int) -> list[str]:
-        if not version:
-            return []
-        rows = self.spark.read.schema("part string").parquet(f"{self.folder}/versions/version={version}").collect()
-        return [row["part"] for row in rows]
-
-    def _commit(self, version: int, parts: list[str]) -> None:
-        rows = self.spark.createDataFrame([(part,) for part in parts], "part string")
-        rows.coalesce(1).write.parquet(f"{self.folder}/versions/version={version}")
-
-    def _new_part(self) -> str:
-        return f"{self.folder}/data/{uuid.uuid4().hex}"
-
-    def documents(self) -> DataFrame:
-        """All documents now present: ``(_id, collection, body)``."""
-        parts = self._parts(self.version())
-        none = self.spark.createDataFrame([], DOCUMENTS)
-        return reduce(DataFrame.unionAll, [self.spark.read.schema(DOCUMENTS).parquet(p) for p in parts], none)
-
-    def insert(self, batch: DataFrame) -> tuple[DataFrame, int, DataFrame]:
-        """Add the documents of a batch of ``(collection, body)`` rows under new ids.
-
-        Returns the documents added, their number, and the rows refused (with
-        a reason) because their body is not one JSON object.
-        """
-        version, part = self.version(), self._new_part()
-        scan = scan_documents(batch)
-        refused = f"{self.folder}/refused/{uuid.uuid4().hex}"
-        scan.rejected.write.parquet(refused)
-        seen = Observation("insert")
-        scan.documents.select(
-            F.expr("replace(uuid(), '-', '')").alias("_id"),
-            "collection",
-            without_id_member(F.col("body"), F.col("doc")).alias("body"),
-        ).observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(part)
-        self._commit(version + 1, [*self._parts(version), part])
-        added = self.spark.read.schema(DOCUMENTS).parquet(part)
-        return added, int(seen.get["n"]), self.spark.read.schema(scan.rejected.schema).parquet(refused)
-
-    def delete(self, flt: Any) -> int:
-        """Remove all documents that match a filter; returns how many there were."""
-        version, part = self.version(), self._new_part()
-        removed = delete_documents(self.documents(), flt, part).removed
-        self._commit(version + 1, [part])
-        return removed
-
-    def cluster(self, field: str) -> None:
-        """Order the documents by a field, so that lookups on it skip data."""
-        version, part = self.version(), self._new_part()
-        cluster_by(self.documents(), field, part)
-        self._commit(version + 1, [part])
-
-    def find(self, flt: Any) -> DataFrame:
-        """Documents that match a filter.
-
-        Parts that were ordered by the filter's field are read in part.
-        """
-        from auditlake.operators.documents import find_documents
-
-        parts = [self.spark.read.parquet(p) for p in self._parts(self.version())]
-        found = [find_documents(part, flt) for part in parts if part.columns]
-        return reduce(DataFrame.unionAll, found, self.spark.createDataFrame([], DOCUMENTS)).select(*DOC_COLUMNS)
+@dataclass
+class Request:
+    """What one request did: documents added (with their new ids) or removed, and rows refused."""
+
+    name: str
+    count: int = 0
+    added: DataFrame | None = None
+    refused: DataFrame | None = None
+
+
+@dataclass
+class Edited:
+    """The documents left after all requests, and what each request did."""
+
+    documents: DataFrame
+    requests: list[Request] = field(default_factory=list)
+
+
+def edit_collection(store: DataFrame, requests: Iterable[tuple[str, Any]], folder: str) -> Edited:
+    """Carry out requests in turn on a collection that starts empty, kept in a new ``folder``.
+
+    ``("insert", name)`` adds the documents of collection ``name`` of ``store``
+    under new ids, ``("delete", filter)`` removes those that match, and
+    ``("cluster", field)`` orders them by a field.  Inserts append to the
+    current table; the others read it and write the next one, so each request
+    works on what the one before left.  A job that stopped is run again in
+    another folder.
+    """
+    spark, number = store.sparkSession, 0
+    table = lambda: f"{folder}/table-{number}"
+    spark.createDataFrame([], DOCUMENTS).write.parquet(table())
+    # Only these columns: tables hold more after some requests than after others.
+    current = lambda: spark.read.schema(DOCUMENTS).parquet(table())
+    done = []
+    for turn, (request, argument) in enumerate(requests):
+        if request == "insert":
+            batch = store.where(F.col("collection") == argument).select(*DOC_COLUMNS)
+            result = insert_documents(batch, table(), batch_id=f"request-{turn}")
+            done.append(Request(request, result.count, result.inserted, scan_documents(batch).rejected))
+            continue
+        documents = current()
+        number += 1
+        if request == "delete":
+            done.append(Request(request, delete_documents(documents, argument, table()).removed))
+        elif request == "cluster":
+            cluster_by(documents, argument, table())
+            done.append(Request(request))
+        else:
+            raise ValueError(f"unknown request {request!r}")
+    return Edited(current(), done)

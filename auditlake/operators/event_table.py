@@ -7,6 +7,8 @@ the event came from (``path, inode, line_no``, null where that has no meaning).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,9 @@ from auditlake.functions.events import DATE_COLUMN, event_date
 from auditlake.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from auditlake.session import path_exists
 
+# Additions are looked for date by date up to so many dates.
+MOST_DAYS = 1000
+
 TABLE_SCHEMA = T.StructType(
     [
         *EVENT_SCHEMA.fields,
@@ -31,30 +36,54 @@ def read_events(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table)
 
 
+def _as_stored(events: DataFrame) -> DataFrame:
+    """Events with the table's columns, null where they have none."""
+    columns = [
+        (F.col(f.name) if f.name in events.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in TABLE_SCHEMA.fields
+        if f.name != DATE_COLUMN
+    ]
+    return events.select(*columns).withColumn(DATE_COLUMN, event_date("timestamp"))
+
+
+def not_held(rows: DataFrame, table: str) -> DataFrame:
+    """Those of ``rows`` (with the table's columns) whose ``_id`` and date no stored event has.
+
+    Only the partitions of the rows' own dates are read, and the one of events
+    without a date if a row has none.  Rows of more than MOST_DAYS dates are
+    looked for between the first and the last.
+    """
+    stored = read_events(rows.sparkSession, table)
+    days = [row[0] for row in rows.select(DATE_COLUMN).distinct().limit(MOST_DAYS + 1).collect()]
+    if len(days) <= MOST_DAYS:
+        dated = F.col(DATE_COLUMN).isin([day for day in days if day is not None])
+    else:
+        first, last = rows.agg(F.min(DATE_COLUMN), F.max(DATE_COLUMN)).first()
+        dated = F.col(DATE_COLUMN).between(first, last)
+        days.append(None)
+    near = stored.where(dated | F.col(DATE_COLUMN).isNull() if None in days else dated)
+    near = near.select(F.col("_id").alias("_stored"), F.col(DATE_COLUMN).alias("_day"))
+    same = (F.col("_id") == F.col("_stored")) & F.col(DATE_COLUMN).eqNullSafe(F.col("_day"))
+    return rows.join(near, same, "left_anti")
+
+
 def append_events(events: DataFrame, table: str) -> DataFrame:
     """Add the events that ``table`` does not hold yet; returns the whole table.
 
     An event is held if one with its ``_id`` and date is stored, so writing
-    the same events again adds nothing, and only the days that the new events
-    belong to are looked at.  Rows of one day are brought together before
-    they are written, large days in several files.
+    the same events again adds nothing.  Rows of one day are brought together
+    before they are written, large days in several files.
     """
-    stored_columns = [f for f in TABLE_SCHEMA.fields if f.name != DATE_COLUMN]
-    missing = F.lit(None)
-    rows = events.select(
-        *[
-            (F.col(f.name) if f.name in events.columns else missing).cast(f.dataType).alias(f.name)
-            for f in stored_columns
-        ]
-    ).withColumn(DATE_COLUMN, event_date("timestamp"))
-    spark = events.sparkSession
-    if path_exists(spark, table):
-        stored = read_events(spark, table).select(
-            F.col("_id").alias("_stored"), F.col(DATE_COLUMN).alias("_day")
-        )
-        same = (F.col("_id") == F.col("_stored")) & F.col(DATE_COLUMN).eqNullSafe(F.col("_day"))
-        rows = rows.join(stored, same, "left_anti")
-    rows.hint("rebalance", F.col(DATE_COLUMN)).write.mode("append").partitionBy(DATE_COLUMN).parquet(table)
+    spark, rows = events.sparkSession, _as_stored(events)
+    held = path_exists(spark, table)
+    if held:  # read twice: for the dates, and to be written
+        rows = rows.persist()
+    try:
+        new = not_held(rows, table) if held else rows
+        new.hint("rebalance", F.col(DATE_COLUMN)).write.mode("append").partitionBy(DATE_COLUMN).parquet(table)
+    finally:
+        if held:
+            rows.unpersist()
     return read_events(spark, table)
 
 
@@ -65,3 +94,18 @@ def drop_resent_events(events: DataFrame) -> DataFrame:
     the copies new ids.  Null and "" are different values.
     """
     return events.select(*EVENT_COLUMNS).dropDuplicates(list(EVENT_COLUMNS[1:]))
+
+
+@dataclass
+class Cleaned:
+    """An event table written anew, and how many events it no longer has."""
+
+    events: DataFrame
+    removed: int
+
+
+def write_without_resent(events: DataFrame, table: str) -> Cleaned:
+    """Write :func:`drop_resent_events` of ``events`` as the new table ``table``."""
+    kept = append_events(drop_resent_events(events), table)
+    # Counting stored rows reads the files' footers only.
+    return Cleaned(kept, events.count() - kept.count())

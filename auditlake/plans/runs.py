@@ -18,7 +18,7 @@ from auditlake.operators import event_table
 from auditlake.operators import logs as L
 from auditlake.operators import reports as R
 from auditlake.operators import tailing
-from auditlake.operators.collections import Collection
+from auditlake.operators.collections import edit_collection as edited
 from auditlake.operators.coverage import source_coverage as coverage_of
 from auditlake.operators.detections import guessed_logins as logins_after_failures
 from auditlake.operators.detections import rule_alerts as alerts_of
@@ -297,10 +297,9 @@ def add_new_events(spark: SparkSession, data_dir: str, folder: str) -> None:
 
 def drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the event table anew without events that agents sent again."""
-    events = _events(spark, data_dir)
-    kept = event_table.append_events(event_table.drop_resent_events(events), work_dir(spark, "events"))
-    log.info("removed %d resent events", events.count() - kept.count())
-    return kept.select(*EVENT_COLUMNS)
+    cleaned = event_table.write_without_resent(_events(spark, data_dir), work_dir(spark, "events"))
+    log.info("removed %d resent events", cleaned.removed)
+    return cleaned.events.select(*EVENT_COLUMNS)
 
 
 def rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,17 +487,11 @@ def edit_collection(spark: SparkSession, data_dir: str, requests: tuple = EDITS)
 
     ``insert`` names a collection of ``doc_store`` whose documents are added.
     """
-    collection = Collection(spark, work_dir(spark, "collection"))
-    store = _doc_store(spark, data_dir)
-    for request, argument in requests:
-        if request == "insert":
-            _, count, refused = collection.insert(store.where(F.col("collection") == argument))
-            log.info("inserted %d documents of %s, refused %d", count, argument, refused.count())
-        elif request == "delete":
-            log.info("deleted %d documents", collection.delete(argument))
-        else:
-            collection.cluster(argument)
-    return collection.documents().select("_id", "body")
+    result = edited(_doc_store(spark, data_dir), requests, work_dir(spark, "collection"))
+    for request in result.requests:
+        refused = request.refused.count() if request.refused is not None else 0
+        log.info("%s: %d documents, %d refused", request.name, request.count, refused)
+    return result.documents
 
 
 def load_spill_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -575,37 +568,41 @@ def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         available_now=True,
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/events")
+    return event_table.read_events(spark, f"{base}/events").select(*EVENT_COLUMNS)
 
 
-def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts per hour, type and severity over the event stream, once caught up."""
-    base = work_dir(spark, "stream-counts")
-    query = S.changes_stream(
-        S.live_event_counts(_stream_of(spark, data_dir, "siem_events")),
-        f"{base}/changes",
+def stream_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the events of the landed log lines, read as a stream, to the table of the stored events."""
+    base = work_dir(spark, "store")
+    event_table.append_events(_events(spark, data_dir), f"{base}/events")
+    query = S.ingest_stream(
+        _stream_of(spark, data_dir, "log_lines", max_files=100),
+        _accounts(spark, data_dir),
+        f"{base}/events",
         f"{base}/checkpoint",
-        ["window_start", "event_type", "severity"],
         available_now=True,
     )
     query.awaitTermination()
-    return S.current_view(spark, f"{base}/changes", ["window_start", "event_type", "severity"])
+    return event_table.read_events(spark, f"{base}/events").select(*EVENT_COLUMNS)
+
+
+def _live_panel(spark: SparkSession, panel: DataFrame, keys: list[str]) -> DataFrame:
+    """Run a live panel until its stream is caught up; returns its current rows."""
+    base = work_dir(spark, "live-panel")
+    S.changes_stream(panel, f"{base}/changes", f"{base}/checkpoint", keys, available_now=True).awaitTermination()
+    return S.current_view(spark, f"{base}/changes", panel.schema, keys)
+
+
+def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts per hour, type and severity over the event stream, once caught up."""
+    panel = S.live_event_counts(_stream_of(spark, data_dir, "siem_events"))
+    return _live_panel(spark, panel, ["window_start", "event_type", "severity"])
 
 
 def stream_agent_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running agent status over the event stream, once caught up, in agent-panel order."""
-    base = work_dir(spark, "stream-agents")
-    query = S.changes_stream(
-        S.live_agent_status(_stream_of(spark, data_dir, "siem_events")),
-        f"{base}/changes",
-        f"{base}/checkpoint",
-        ["hostname"],
-        available_now=True,
-    )
-    query.awaitTermination()
-    return S.current_view(spark, f"{base}/changes", ["hostname"]).orderBy(
-        F.col("last_activity").desc(), F.col("hostname")
-    )
+    panel = S.live_agent_status(_stream_of(spark, data_dir, "siem_events"))
+    return _live_panel(spark, panel, ["hostname"]).orderBy(F.col("last_activity").desc(), F.col("hostname"))
 
 
 # --- one-row reports ---------------------------------------------------------

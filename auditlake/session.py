@@ -72,16 +72,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
-
-
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Full paths of the files and folders that match a glob ``pattern``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [found.getPath().toString() for found in fs.globStatus(hadoop_path) or []]
-
-
-def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders holding the files that match a glob ``pattern``, as full paths."""
-    return [path.rsplit("/", 1)[0] for path in glob_paths(spark, pattern)]

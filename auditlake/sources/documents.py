@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 OBJECT_START = "^[ \\t\\n\\r]*\\{"
 
+# What Spark's reader takes by default and JSON does not have.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def marked(text: Column, before: str = '"', after: str = '"') -> Column:
     """``text`` in a JSON array, before an element that holds its MD5 digest.
@@ -47,13 +50,13 @@ def members(text: Column) -> Column:
     Values keep the way they are written (22.0 stays 22.0), and of a key given
     twice the last value stays.  Null if ``text`` is not exactly one object.
     """
-    objects = F.from_json(marked(text, '{"', '":0}'), "array<map<string,variant>>")
+    objects = F.from_json(marked(text, '{"', '":0}'), "array<map<string,variant>>", STRICT)
     whole = (F.size(objects) == 2) & F.map_contains_key(F.element_at(objects, 2), F.md5(text))
     # Parsed maps keep every entry of a key given twice; rebuilding them from
     # their entries applies the session's last-value-wins rule.
     rebuilt = lambda entries: F.map_from_entries(F.map_entries(entries))
     variants = rebuilt(F.element_at(objects, 1))
-    texts = rebuilt(F.from_json(text, "map<string,string>"))
+    texts = rebuilt(F.from_json(text, "map<string,string>", STRICT))
     entries = F.arrays_zip(
         F.map_keys(variants).alias("key"), F.map_values(variants).alias("v"), F.map_values(texts).alias("t")
     )
@@ -235,7 +238,7 @@ def scan_spill_files(files: DataFrame, content: str = "content") -> SpillScan:
     """
     configure(files.sparkSession)
     text = F.col(content)
-    both = F.from_json(marked(text, '["', '"]'), "array<array<variant>>")
+    both = F.from_json(marked(text, '["', '"]'), "array<array<variant>>", STRICT)
     whole = (F.size(both) == 2) & (F.try_variant_get(both[1][0], "$", "string") == F.md5(text))
     parsed = files.withColumn("_e", F.when(whole, both[0]))
 

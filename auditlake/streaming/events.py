@@ -2,31 +2,21 @@
 live dashboard panels.
 
 * :func:`ingest_stream`  -- log lines as they land, normalised into events
-  (the same parser as batch ingestion), appended to the event table.
-* :func:`deliver_stream` -- a stream of events appended to the event table by
-  Spark's Parquet file sink in rate-limited micro-batches.
+  (the same parser as batch ingestion), added to the event table.
+* :func:`deliver_stream` -- a stream of events added to the event table.
 * :func:`live_event_counts`, :func:`live_agent_status` -- running aggregates
   for the dashboard, kept in the streaming state store.  After every
-  micro-batch :func:`changes_stream` writes only the groups that changed,
-  and :func:`current_view` reads the latest row of every group;
-  :func:`snapshot_stream` writes the whole result instead, for aggregates
-  that stay small.
+  micro-batch :func:`changes_stream` appends only the groups that changed,
+  and :func:`current_view` reads the latest row of every group.
 
 Every job keeps its progress in a checkpoint folder, so a restarted query
-resumes after the last committed micro-batch.  Writes are exactly-once:
-the event table takes each event once, the file sink has its own commit log,
-and the writers of the panels put
-each attempt at micro-batch ``n`` in a fresh folder
-``batch_id=<n>/attempt=<id>``.  A batch replayed after a restart is skipped
-when an attempt of it has committed (its ``_SUCCESS`` marker exists), and
-readers take exactly one committed attempt per batch, so output of a
-failed attempt is never seen and nothing has to be deleted.
+resumes after the last committed micro-batch, and may repeat that one.  This
+does no harm: the event table takes each event once, and of a panel's rows
+only the latest of each group counts.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -36,47 +26,14 @@ from auditlake.functions.events import event_time, with_defaults
 from auditlake.operators.event_table import append_events
 from auditlake.operators.logs import ingest_log_lines
 from auditlake.operators.reports import latest_event_columns
-from auditlake.session import configure, glob_parents, glob_paths
+from auditlake.session import configure, path_exists
 
 DEFAULT_INTERVAL = "30 seconds"
-# After so many batches, readers of a live panel need no older changes.
-BATCHES_PER_ERA = 500
+# Every so many batches a live panel is written whole, and readers need no older changes.
+WHOLE_EVERY = 500
+# Partition columns of a panel's changes.
 BATCH_COLUMN = "batch_id"
-ATTEMPT_COLUMN = "attempt"
-
-
-def _committed_attempts(spark: SparkSession, out: str, batch: str = "*") -> dict[int, str]:
-    """One committed attempt folder per micro-batch written under ``out``."""
-    folders = glob_parents(spark, f"{out}/{BATCH_COLUMN}={batch}/{ATTEMPT_COLUMN}=*/_SUCCESS")
-    chosen: dict[int, str] = {}
-    for folder in sorted(folders):
-        batch_id = int(folder.rstrip("/").split("/")[-2].split("=", 1)[1])
-        chosen.setdefault(batch_id, folder)
-    return chosen
-
-
-def write_batch_once(batch: DataFrame, out: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write micro-batch ``batch_id`` under ``out`` unless an attempt of it has committed."""
-    spark = batch.sparkSession
-    if _committed_attempts(spark, out, str(batch_id)):
-        return
-    writer = batch.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{out}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
-
-
-def read_committed(spark: SparkSession, out: str) -> DataFrame:
-    """Rows of one committed attempt of every micro-batch written under ``out``.
-
-    The result keeps the ``batch_id`` column (and any partition column the
-    batches were written with).
-    """
-    attempts = _committed_attempts(spark, out)
-    if not attempts:
-        raise FileNotFoundError(f"no committed micro-batch in {out}")
-    paths = [attempts[b] for b in sorted(attempts)]
-    return spark.read.option("basePath", out).parquet(*paths).drop(ATTEMPT_COLUMN)
+WHOLE_COLUMN = "whole"
 
 
 def read_stream(
@@ -136,19 +93,17 @@ def deliver_stream(
     interval: str | None = DEFAULT_INTERVAL,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append a stream of events to the Parquet event table at ``table``.
+    """Add a stream of events to the event table ``table``, beside the events it already holds.
 
-    The file sink records every committed micro-batch in its own log, so a
-    failed or repeated batch never leaves a duplicate behind for readers of
-    the table.  Batches start at most every ``interval``; the source's
-    ``maxFilesPerTrigger`` bounds their size.
+    The table takes an ``_id`` once, so a batch repeated after a failed write
+    or a restart adds only what is missing.  Batches start at most every
+    ``interval``; the source's ``maxFilesPerTrigger`` bounds their size.
     """
-    writer = (
-        events.writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append_events(batch, table)
+
+    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _triggered(writer, interval, available_now).start()
 
 
@@ -180,34 +135,6 @@ def live_agent_status(events: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_stream(
-    aggregate: DataFrame,
-    out: str,
-    checkpoint: str,
-    interval: str | None = DEFAULT_INTERVAL,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Write the whole current result of a streaming aggregate after every micro-batch.
-
-    Snapshot ``n`` goes to ``out/batch_id=<n>/attempt=<id>``;
-    :func:`latest_snapshot` reads the newest committed one.
-    """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, out, batch_id)
-
-    writer = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _triggered(writer, interval, available_now).start()
-
-
-def _era_folder(out: str, era: int | str) -> str:
-    return f"{out}/era={era}"
-
-
 def changes_stream(
     aggregate: DataFrame,
     out: str,
@@ -216,21 +143,21 @@ def changes_stream(
     interval: str | None = DEFAULT_INTERVAL,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Write, after every micro-batch, the groups of a streaming aggregate that changed.
+    """Append to ``out``, after every micro-batch, the groups of a streaming aggregate that changed.
 
     Update mode emits only the groups the batch touched, so the write grows
-    with the batch, not with the whole result.  After every BATCHES_PER_ERA
-    batches the result so far, one row for each group of ``keys``, is written
-    as the base of the next era; :func:`current_view` needs that base and the
-    changes since.
+    with the batch, not with the whole result.  Every WHOLE_EVERY batches all
+    groups are written, one row for each value of ``keys``, and
+    :func:`current_view` reads what was written since.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, era = batch.sparkSession, batch_id // BATCHES_PER_ERA
-        bases = f"{out}/bases"
-        if _latest_era(spark, out) not in (None, era) and not _committed_attempts(spark, bases, str(era)):
-            write_batch_once(current_view(spark, out, keys), bases, era)
-        write_batch_once(batch, _era_folder(out, era), batch_id)
+        whole = batch_id > 0 and batch_id % WHOLE_EVERY == 0
+        rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
+        if whole:
+            earlier = _changes(batch.sparkSession, out, batch.schema).where(F.col(BATCH_COLUMN) < batch_id)
+            rows = _latest(earlier.unionByName(rows), keys).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        rows.withColumn(WHOLE_COLUMN, F.lit(whole)).write.mode("append").partitionBy(WHOLE_COLUMN, BATCH_COLUMN).parquet(out)
 
     writer = (
         aggregate.writeStream.outputMode("update")
@@ -240,40 +167,26 @@ def changes_stream(
     return _triggered(writer, interval, available_now).start()
 
 
-def _latest_era(spark: SparkSession, out: str) -> int | None:
-    """The newest era with a committed batch."""
-    eras = sorted((int(p.rsplit("=", 1)[1]) for p in glob_paths(spark, _era_folder(out, "*"))), reverse=True)
-    return next((era for era in eras if _committed_attempts(spark, _era_folder(out, era))), None)
-
+def _changes(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """What :func:`changes_stream` wrote since all groups were last written."""
+    columns = StructType(schema.fields).add(WHOLE_COLUMN, "boolean").add(BATCH_COLUMN, "long")
+    if not path_exists(spark, out):  # no batch yet
+        return spark.createDataFrame([], columns).drop(WHOLE_COLUMN)
+    written = spark.read.schema(columns).parquet(out)
+    last_whole = written.where(WHOLE_COLUMN).agg(F.max(BATCH_COLUMN)).first()[0]
+    return written.where(F.col(BATCH_COLUMN) >= (last_whole or 0)).drop(WHOLE_COLUMN)
 
-def current_view(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The current result of an aggregate written by :func:`changes_stream`.
 
-    Every group keeps the row of the latest batch that changed it; a
-    grouped ``max_by`` with partial aggregation, so no group is collected.
-    """
-    era = _latest_era(spark, out)
-    if era is None:
-        raise FileNotFoundError(f"no committed micro-batch in {out}")
-    changes = read_committed(spark, _era_folder(out, era))
-    base = _committed_attempts(spark, f"{out}/bases", str(era)).get(era)
-    if base:
-        before = spark.read.parquet(base).withColumn(BATCH_COLUMN, F.lit(-1))
-        changes = changes.unionByName(before)
+def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Every group's row of the latest batch that changed it, by partial aggregation."""
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
-    )
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest committed snapshot written by :func:`snapshot_stream`.
+def current_view(spark: SparkSession, out: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The current result of an aggregate (with ``schema``) written by :func:`changes_stream`.
 
-    The newest batch is found from the committed folders' names, so the
-    cost does not grow with the size of the snapshots kept.
+    A batch that was written twice has the same rows twice, which changes nothing.
     """
-    attempts = _committed_attempts(spark, out)
-    if not attempts:
-        raise FileNotFoundError(f"no committed snapshot in {out}")
-    return spark.read.parquet(attempts[max(attempts)])
+    return _latest(_changes(spark, out, schema), keys)

@@ -9,11 +9,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from auditlake.operators.collections import Collection
+from auditlake.operators.collections import edit_collection
 from auditlake.operators.documents import cluster_by, delete_documents, export_json, insert_documents
 from auditlake.plans import runs
 from auditlake.session import work_dir
-from auditlake.sources.documents import import_collection, scan_documents, scan_spill_files
+from auditlake.sources.documents import import_collection, restore_collections, scan_documents, scan_spill_files
 from tests.conftest import data_root
 
 # Made-up bodies with something after the value.
@@ -37,6 +37,22 @@ def test_text_after_a_value_is_rejected(spark):
     assert [r.file_path for r in scan.rejected.collect()] == ["bad"]
 
 
+def test_only_strict_json_is_read(spark):
+    """Made-up texts that Spark's own JSON reader would take."""
+    objects = ["{'x':{'a':1}}", '{"x":{"a":NaN}}', '{"x":{"a":Infinity}}', '{"x":{"a":-INF}}', "{x:{}}"]
+    dumps = spark.createDataFrame([*enumerate([*objects, '{"x":{"a":"it\'s"}}'])], "dump_name string, content string")
+    result = import_collection(dumps)
+    assert [r.dump_name for r in result.documents.collect()] == [str(len(objects))]
+    assert result.failed.count() == len(objects)
+    spills = spark.createDataFrame([(str(i), f"[{text}]") for i, text in enumerate(["{'user':'a'}", '{"n":NaN}'])], "file_path string, content string")
+    assert scan_spill_files(spills).rejected.count() == 2
+    old = [("2026-03-01T00:00:00Z-x.json", "2026-03-01", '{"k":{"n":1}}'), ("2026-03-02T00:00:00Z-x.json", "2026-03-02", "{'k':{'n':2}}")]
+    dated = spark.createDataFrame(old, "dump_name string, dumped_at string, content string")
+    restored = restore_collections(dated.withColumn("dumped_at", F.col("dumped_at").cast("timestamp")), "2026-03-20T00:00:00Z")
+    assert [r.body for r in restored.documents.collect()] == ['{"n":1}']
+    assert restored.unreadable.count() == 1
+
+
 def test_numbers_keep_their_kind_when_the_id_is_replaced(spark):
     """A made-up body that brings its own id."""
     batch = spark.createDataFrame([("k", "c", '{"_id": "x", "n": 22.0, "i": 22, "t": "a\\"b"}')], "_id string, collection string, body string")
@@ -56,21 +72,30 @@ def test_insert_into_a_rewritten_table(spark, change):
 
 
 def test_collection_through_a_series_of_changes(spark):
-    rows = [("assets", '{"n": 1, "on": true}'), ("assets", '{"n": 2, "on": false}'), ("assets", "[1]")]
-    batch = spark.createDataFrame(rows, "collection string, body string")
-    collection = Collection(spark, work_dir(spark, "changes"))
-    held = lambda: sorted(json.loads(r.body)["n"] for r in collection.documents().collect())
-    assert (held(), collection.version()) == ([], 0)
-    added, count, refused = collection.insert(batch)
-    assert (added.count(), count, refused.count(), held()) == (2, 2, 1, [1, 2])
-    assert (collection.delete({"on": False}), held()) == (1, [1])
-    collection.cluster("n")
-    assert held() == [1]
-    collection.insert(batch)
-    assert (held(), collection.version()) == ([1, 1, 2], 4)
-    assert sorted(json.loads(r.body)["n"] for r in collection.find({"n": 1}).collect()) == [1, 1]
-    assert collection.documents().select("_id").distinct().count() == 3
-    assert (collection.delete({}), held()) == (3, [])
+    rows = [("a", "assets", '{"n": 1, "on": true}'), ("b", "assets", '{"n": 2, "on": false}'), ("c", "assets", "[1]")]
+    store = spark.createDataFrame(rows, "_id string, collection string, body string")
+    steps = [("insert", "assets"), ("delete", {"on": False}), ("cluster", "n"), ("insert", "assets"), ("delete", {})]
+    for last, held in enumerate([[], [1, 2], [1], [1], [1, 1, 2], []]):
+        result = edit_collection(store, steps[:last], work_dir(spark, "changes"))
+        assert sorted(json.loads(r.body)["n"] for r in result.documents.collect()) == held
+    assert [r.count for r in result.requests] == [2, 1, 0, 2, 3]
+    assert [r.refused.count() for r in result.requests if r.refused] == [1, 1]
+    ids = [r._id for request in result.requests if request.added for r in request.added.collect()]
+    assert len(set(ids)) == 4
+
+
+def test_edits_that_stopped_are_run_again(spark, monkeypatch):
+    store = spark.createDataFrame([("a", "assets", '{"n": 1}')], "_id string, collection string, body string")
+    steps = [("insert", "assets"), ("delete", {"n": 2}), ("insert", "assets")]
+
+    def stops(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("auditlake.operators.collections.delete_documents", stops)
+        with pytest.raises(OSError):
+            edit_collection(store, steps, work_dir(spark, "stopped"))
+    assert edit_collection(store, steps, work_dir(spark, "stopped")).documents.count() == 2
 
 
 def _object(text):

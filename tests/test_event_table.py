@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake.operators import reports as R
-from auditlake.operators.event_table import append_events, read_events
+from auditlake.operators.event_table import append_events, not_held, read_events, write_without_resent
 from auditlake.plans import runs
 from auditlake.schema import EVENT_COLUMNS
 from auditlake.session import work_dir
@@ -46,6 +46,34 @@ def test_event_dates_are_dates_only(spark):
     }
 
 
+def test_additions_read_only_their_own_days(spark, monkeypatch):
+    days = [f"2026-03-{day:02}" for day in range(1, 9)] + [None]
+    row = lambda day, name: (f"{day}-{name}", day and f"{day}T10:00:00Z")
+    table = work_dir(spark, "days")
+    stored = append_events(spark.createDataFrame([row(day, "old") for day in days], "_id string, timestamp string"), table)
+
+    def look_for(*asked):
+        rows = stored.where(F.col("event_date").isin([d for d in asked if d]) | (F.lit(None in asked) & F.col("event_date").isNull()))
+        rows = spark.createDataFrame(rows.collect() + rows.withColumn("_id", F.lit("new")).collect(), stored.schema)
+        new = not_held(rows, table)
+        assert [r._id for r in new.collect()] == ["new"] * len(asked)
+        filters = [line for line in new._jdf.queryExecution().toString().splitlines() if "FileScan" in line]
+        assert filters and all("PartitionFilters: []" not in line for line in filters)
+
+    look_for("2026-03-02")
+    look_for("2026-03-02", None)
+    monkeypatch.setattr("auditlake.operators.event_table.MOST_DAYS", 1)
+    look_for("2026-03-02", "2026-03-04", None)
+
+
+def test_number_of_resent_events(spark):
+    rows = [("1", "t", "h"), ("2", "t", "h"), ("3", "t", None), ("4", None, "h")]
+    events = spark.createDataFrame(rows, "_id string, timestamp string, hostname string")
+    events = events.select(*[F.col(c) if c in events.columns else F.lit("").alias(c) for c in EVENT_COLUMNS])
+    cleaned = write_without_resent(events, work_dir(spark, "cleaned"))
+    assert (cleaned.removed, cleaned.events.count()) == (1, 3)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_resent_events_go(spark, scale):
     data_dir = os.path.join(data_root(), scale)
