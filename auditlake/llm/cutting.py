@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditlake.llm.storing import stored
+
 REMOVED = T.ArrayType(
     T.StructType(
         [
@@ -23,6 +25,16 @@ REMOVED = T.ArrayType(
 Spans = Callable[[str, dict[int, int]], list[tuple[int, int, int]]]
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows that have both, but for ids that stand for several texts."""
+    named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text"
+    )
+    digest = F.xxhash64("text")
+    texts = named.groupBy("doc_id").agg(F.min(digest).alias("a"), F.max(digest).alias("b"))
+    return named.join(stored(texts.where("a != b").select("doc_id"), "repeated-ids"), "doc_id", "left_anti")
+
+
 def cut_out(docs: DataFrame, units: DataFrame, spans: Spans) -> DataFrame:
     """Cut ``units`` out of their documents' texts.
 

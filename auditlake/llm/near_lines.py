@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.llm.cutting import cut_out
+from auditlake.llm.cutting import cut_out, told_apart
 from auditlake.llm.storing import stored
-from auditlake.llm.words import Runs, Words, mixed, slices, text_bytes, words_of
+from auditlake.llm.words import Runs, mixed, slices, text_bytes, words_of
 
 MIN_WORDS = 5
 MIN_WORDS_CHANGED = 10
@@ -27,7 +28,7 @@ class _Lines:
 
     def __init__(self, texts: pa.Array):
         data, begins = text_bytes(texts)
-        words: Words = words_of(texts, in_place=True)
+        self.words = words = words_of(texts, in_place=True)
         newlines = np.concatenate([[0], np.cumsum(data == 0x0A)])
         line = newlines[words.start]
         text = np.repeat(np.arange(len(texts)), np.diff(words.first))
@@ -89,15 +90,19 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys have their bit set in a bitmap of :func:`_key_filter`."""
+    bit = keys >> np.uint64(64 - FILTER_BITS)
+    return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
 def _variant_rows(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         for at, texts in slices(batch.column("text")):
             lines = _Lines(texts)
             keys, of = lines.halves()
-            bit = keys >> np.uint64(64 - FILTER_BITS)
-            known = (shared[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1)
-            keys, kinds, line = lines.variants(np.unique(of[known == 1]))
+            keys, kinds, line = lines.variants(np.unique(of[_marked(shared, keys)]))
             yield pa.RecordBatch.from_arrays(
                 [
                     _long(keys), pa.array(kinds.astype(np.int8)), _long(lines.hashes[line]),
@@ -130,29 +135,94 @@ def _spans(text: str, firsts: dict[int, int]) -> list[tuple[int, int, int]]:
     return out
 
 
+def _line_texts(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each line that the bitmap ``wanted`` allows for, once in a slice of texts."""
+    for batch in batches:
+        for _, texts in slices(batch.column("text")):
+            lines = _Lines(texts)
+            hashes, at = np.unique(lines.hashes, return_index=True)
+            at = at[_marked(wanted, hashes)]
+            data, _ = text_bytes(pc.ascii_lower(texts))
+            start, end = lines.words.start, lines.words.end
+            words = [
+                b" ".join(data[start[w] : end[w]].tobytes() for w in range(lines.start[i], lines.end[i])).decode()
+                for i in at
+            ]
+            yield pa.RecordBatch.from_arrays([_long(lines.hashes[at]), pa.array(words, pa.string())], names=["line", "words"])
+
+
+def one_word_apart(a: str, b: str) -> bool:
+    """Whether one word replaced, added or left out makes one line of the other."""
+    short, long = sorted((a.split(" "), b.split(" ")), key=len)
+    same = next((i for i, (x, y) in enumerate(zip(short, long)) if x != y), len(short))
+    rest = same + (len(short) == len(long))
+    return len(long) - len(short) <= 1 and a != b and short[rest:] == long[same + 1 :]
+
+
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(batch.column("words").to_pylist(), batch.column("kept_words").to_pylist())
+        yield batch.select(["line", "doc_id", "unit"]).filter(pa.array([one_word_apart(a, b) for a, b in pairs], pa.bool_()))
+
+
+def _near_kept_lines(members: DataFrame) -> DataFrame:
+    """For lines that are one word apart from an earlier line that stays, that line.
+
+    ``members`` says which lines meet under a key: ``key``, ``kind``, ``line``
+    and ``first``, the line's first place.  In each round, lines near an
+    earlier one that stays go, and lines stay once no line before them that
+    they are near is open.  Returns ``line``, ``kept`` and ``first``, the first
+    place of ``kept``.
+    """
+    members = members.withColumn("stays", F.lit(False))
+    gone = []
+    while True:
+        this = F.struct("first", "line")
+        place = lambda kind, stays: F.min(F.when((F.col("kind") == kind) & (F.col("stays") == stays), this))
+        groups = members.groupBy("key").agg(
+            *[place(kind, stays).alias(f"{name}_{kind}") for name, stays in (("kept", True), ("open", False)) for kind in (CHANGED, SHORTENED, WHOLE)]
+        )
+        # Lines with a gap are near each other, shortened lines only the whole ones.
+        other = lambda name: F.min(
+            F.when(F.col("kind") == CHANGED, F.col(f"{name}_{CHANGED}"))
+            .when(F.col("kind") == SHORTENED, F.col(f"{name}_{WHOLE}"))
+            .otherwise(F.col(f"{name}_{SHORTENED}"))
+        )
+        seen = members.where("NOT stays").join(groups, "key").groupBy("line", "first").agg(
+            other("kept").alias("kept"), other("open").alias("open")
+        )
+        before = lambda place: F.coalesce(F.col(f"{place}.first") < F.col("first"), F.lit(False))
+        seen = stored(seen.select("line", "kept", before("kept").alias("goes"), before("open").alias("waits")), "line-round")
+        gone.append(seen.where("goes").select("line", F.col("kept.line").alias("kept"), F.col("kept.first").alias("first")))
+        if seen.where("waits AND NOT goes").isEmpty():
+            return reduce(DataFrame.unionAll, gone)
+        members = members.join(seen.select("line", "goes", "waits"), "line", "left").where("goes IS NULL OR NOT goes")
+        members = stored(members.select("key", "kind", "line", "first", F.coalesce(~F.col("waits"), "stays").alias("stays")), "line-members")
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove lines that an earlier line has already, or has but for one word.
 
     ``docs`` needs ``doc_id`` and ``text``.  Lines are compared by their words,
-    without case and punctuation.  A line of MIN_WORDS words or more goes if an
-    earlier one (by ``doc_id``, then place) is equal, and one of
-    MIN_WORDS_CHANGED words or more also if one word was replaced, added or
-    left out.
+    without case and punctuation.  Taken in order (by ``doc_id``, then place), a
+    line of MIN_WORDS words or more goes if an earlier one that stays is equal,
+    and one of MIN_WORDS_CHANGED words or more also if one word was replaced,
+    added or left out.  So for every line that goes, one like it stays.
 
     To find these, each line gives a key for every word that may differ: the
     line without it.  Keys that hold the gap's place match between lines of
     equal length, keys without it match whole lines that are shorter by a
-    word, so a match of keys is the proof of an edit distance of one.  Lines
-    that share no half with any other line cannot match and give no keys; a
-    bitmap of fixed size tells most of them, and errs only towards more keys.
+    word.  Lines that share no half with any other line cannot match and give
+    no keys; a bitmap of fixed size tells most of them, and errs only towards
+    more keys.  Before a line goes, its words are compared with those of the
+    line that stays.
 
     Returns all rows and columns of ``docs`` with the shortened ``text`` and
-    ``removed`` (see ``cut_out``).  Rows without ``doc_id`` or text stay as
-    they are, and a text may end up empty.
+    ``removed`` (see ``cut_out``).  Rows without ``doc_id`` or text, and those
+    whose ``doc_id`` also stands for another text, stay as they are and are not
+    compared.  A text may end up empty.
     """
-    named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text"
-    )
+    named = told_apart(docs)
     lines = stored(
         named.mapInArrow(_line_rows, "doc_id long, unit int, line long, halves array<long>"), "lines"
     )
@@ -164,20 +234,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy("key", "kind", "line").agg(F.min(place).alias("first")),
         "line-variants",
     )
-    first = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("first")))
-    matches = variants.groupBy("key").agg(
-        F.min("line").alias("a"), F.max("line").alias("b"),
-        first(CHANGED).alias("changed"), first(SHORTENED).alias("shortened"), first(WHOLE).alias("whole"),
-    )
-    matches = stored(matches.where("a != b").drop("a", "b"), "line-matches")
-    other = (
-        F.when(F.col("kind") == CHANGED, F.col("changed"))
-        .when(F.col("kind") == SHORTENED, F.col("whole"))
-        .otherwise(F.col("shortened"))
-    )
-    near = variants.join(matches, "key").select("line", other.alias("first")).where("first IS NOT NULL")
+    met = variants.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b")
+    near = stored(_near_kept_lines(stored(variants.join(met.select("key"), "key"), "line-members")), "near-lines")
+
+    wanted = _key_filter(near.select(F.explode(F.array("line", "kept")).alias("key")))
+    texts = named.mapInArrow(partial(_line_texts, wanted), "line long, words string")
+    texts = stored(texts.groupBy("line").agg(F.min("words").alias("words")), "line-texts")
+    compared = near.join(texts, "line").join(texts.toDF("kept", "kept_words"), "kept")
+    verified = compared.select("line", "first.*", "words", "kept_words").mapInArrow(_verified, "line long, doc_id long, unit int")
+
     equal = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    firsts = equal.select("line", "first").unionAll(near).groupBy("line").agg(F.min("first").alias("first"))
-    later = lines.select("doc_id", "unit", "line").join(stored(firsts, "first-lines"), "line")
-    later = later.where(F.col("first") < place)
+    firsts = equal.select("line", "first").unionAll(verified.select("line", place.alias("first")))
+    # A line near one that stays goes with all its copies, so that line comes before its own first place.
+    firsts = stored(firsts.groupBy("line").agg(F.min("first").alias("first")), "first-lines")
+    later = lines.select("doc_id", "unit", "line").join(firsts, "line").where(F.col("first") < place)
     return cut_out(docs, later.select("doc_id", "unit", F.col("first.doc_id").alias("first_doc_id")), _spans)

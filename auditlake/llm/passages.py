@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.llm.cutting import cut_out
+from auditlake.llm.cutting import cut_out, told_apart
 from auditlake.llm.storing import stored
 from auditlake.llm.words import Runs, slices, text_bytes, words_of
 
@@ -55,6 +56,13 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _same_source(units: range, firsts: dict[int, int]) -> Iterator[tuple[int, int]]:
+    """Cut consecutive units where the document that has them first changes."""
+    for _, group in groupby(units, key=firsts.__getitem__):
+        group = list(group)
+        yield group[0], group[-1] + 1
+
+
 def _passages(text: str, firsts: dict[int, int]) -> list[tuple[int, int, int]]:
     """Runs of repeated units that are long enough, as spans of characters."""
     texts = pa.array([text])
@@ -68,7 +76,9 @@ def _passages(text: str, firsts: dict[int, int]) -> list[tuple[int, int, int]]:
     if not runs:
         return []
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    return [(int(characters[places[a]]), int(characters[places[b]]), firsts[a]) for a, b in runs]
+    # A passage put together from several documents is several spans.
+    parts = [(a, b) for start, end in runs for a, b in _same_source(range(start, end), firsts)]
+    return [(int(characters[places[a]]), int(characters[places[b]]), firsts[a]) for a, b in parts]
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -83,12 +93,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns all rows and columns of ``docs`` with the shortened ``text`` and
     ``removed``, an array of ``start``, ``end`` (characters of the original
-    text) and ``first_doc_id``, the document that keeps the passage.  Rows
-    without ``doc_id`` or text stay as they are.
+    text) and ``first_doc_id``, the document that keeps this part; a passage
+    that several documents keep is several parts.  Rows without ``doc_id`` or
+    text, and those whose ``doc_id`` also stands for another text, stay as they
+    are and are not compared.
     """
-    named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text"
-    )
+    named = told_apart(docs)
     units = named.mapInArrow(_digests, "digest long, doc_id long, unit int, again boolean")
     repeated = units.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n"))
     repeated = stored(repeated.where("n > 1").select("digest", "first_doc_id"), "repeated-units")

@@ -7,7 +7,7 @@ import re
 from itertools import combinations
 
 from auditlake.llm.decontamination import benchmark_overlaps
-from auditlake.llm.near_lines import without_repeated_lines
+from auditlake.llm.near_lines import one_word_apart, without_repeated_lines
 from auditlake.llm.passages import without_repeated_passages
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -45,7 +45,7 @@ def test_repeated_lines_match_brute_force(spark):
                 words == o or len(words) >= 10 and len(o) >= 10 and _one_apart(words, o) for o in seen
             )
             kept += [] if again else [line]
-            seen.append(words)
+            seen += [] if again else [words]
         want.append(kept)
     docs = documents(spark, texts)
     rows = without_repeated_lines(docs)
@@ -56,6 +56,75 @@ def test_repeated_lines_match_brute_force(spark):
         assert r.removed or r.text == texts[r.doc_id]
 
 
+def test_lines_stay_if_only_lines_that_went_are_like_them(spark):
+    """Made-up lines, each one word different from the one before."""
+    words = [[f"w{i + (i < step) * 100}" for i in range(12)] for step in range(13)]
+    rows = {r.doc_id: r for r in without_repeated_lines(documents(spark, [" ".join(w) for w in words])).collect()}
+    kept = [i for i, r in sorted(rows.items()) if r.text]
+    assert kept == list(range(0, 13, 2))
+    assert all(r.removed[0].first_doc_id in kept for r in rows.values() if not r.text)
+
+
+def test_one_word_apart():
+    rng = random.Random(8)
+    for _ in range(3000):
+        a, b = ([rng.choice("abc") for _ in range(rng.randint(1, 5))] for _ in range(2))
+        assert one_word_apart(" ".join(a), " ".join(b)) == (a != b and _one_apart(tuple(a), tuple(b)))
+
+
+def test_ids_that_stand_for_two_texts(spark):
+    rng = random.Random(9)
+    passage = "Tano " + prose(rng, 60).replace("\n", " ") + "."
+    texts = [passage, passage + " " + prose(rng, 40), prose(rng, 120), prose(rng, 30), prose(rng, 30)]
+    docs = documents(spark, texts, [1, 2, 2, 3, 3])
+    for cut in (without_repeated_lines, without_repeated_passages):
+        assert sorted(r.text for r in cut(docs).collect()) == sorted(texts)
+
+
+def _units(text: str) -> list[tuple]:
+    """(words, start) of each line, sentence and part that begins with a capital."""
+    out, end = [], 0
+    for word in re.finditer("[0-9A-Za-z\x80-\U0010ffff]+", text):
+        if not out or re.search("[\n.!?]", text[end : word.start()]) or word[0][0] in "ABCDEFGHIJKLMNOPQRSTUVWXYZ":
+            out.append(([], word.start()))
+        out[-1][0].extend(_words(word[0]))
+        end = word.end()
+    return [(tuple(words), start) for words, start in out]
+
+
+def test_repeated_passages_match_brute_force(spark):
+    rng = random.Random(10)
+    pool = [prose(rng, n).strip(",. \n").capitalize() + ". " for n in (2, 5, 9, 14, 30) for _ in range(8)]
+    texts = [*ODD_TEXTS, *("".join(rng.choices(pool, k=rng.randint(1, 9))) for _ in range(60))]
+    first: dict[tuple, int] = {}
+    for doc_id, text in enumerate(texts):
+        units, keepers = _units(text or ""), []
+        for words, _ in units:
+            keepers.append(first.get(words))
+            first.setdefault(words, doc_id)
+        gone, run = [], []
+        for i in range(len(units) + 1):
+            if i < len(units) and keepers[i] is not None:
+                run.append(i)
+                continue
+            if sum(len(units[j][0]) for j in run) >= 25:
+                gone += run
+            run = []
+        texts[doc_id] = (text, {i: keepers[i] for i in gone}, [start for _, start in units] + [len(text or "")])
+    rows = {r.doc_id: r for r in without_repeated_passages(documents(spark, [t for t, _, _ in texts])).collect()}
+    several = 0
+    for doc_id, (text, gone, starts) in enumerate(texts):
+        covered = {}
+        for span in rows[doc_id].removed:
+            covered |= {i: span.first_doc_id for i, at in enumerate(starts[:-1]) if span.start <= at < span.end}
+        assert covered == gone, doc_id
+        assert rows[doc_id].text == (text and "".join(
+            [text[: starts[0]], *(text[a:b] for i, (a, b) in enumerate(zip(starts, starts[1:])) if i not in gone)]
+        ))
+        several += len(set(gone.values())) > 1
+    assert several
+
+
 def test_repeated_passages_go_and_their_first_stays(spark):
     rng = random.Random(5)
     passage = "Kélu " + prose(rng, 60).replace("\n", " ") + " ende."
