@@ -286,6 +286,11 @@ def compile_filter(flt: Any, df: DataFrame) -> Column:
     return _Compiler(form).compile(flt)
 
 
+def compile_document_filter(flt: Any, doc: Column) -> Column:
+    """The boolean Column of filter ``flt`` over one parsed document, a ``variant``."""
+    return _Compiler(_Schemaless(doc)).compile(flt)
+
+
 def parse_filter(text: str) -> Any:
     """A filter given as JSON text."""
     return json.loads(text)

@@ -29,9 +29,10 @@ def rule_alerts(
     """Count recent events by rule and host, and keep the counts that reach the rule's threshold.
 
     ``rules`` are documents (with ``_id`` and ``doc``) whose ``match`` is a
-    filter of the store's query language.  All rules are applied in one pass
-    over the events.  The rules themselves are read to the driver: they are
-    written by people, and become part of the query.
+    filter of the store's query language.  Rules with equal filters share one
+    count of the events by host, and all counts are made in one pass.  Only the
+    distinct filters are read to the driver: they are written by people, and
+    become part of the query.
     """
     field = lambda name, kind: F.try_variant_get("doc", f"$.{name}", kind)
     kind = lambda name: F.coalesce(F.schema_of_variant(field(name, "variant")), F.lit(""))
@@ -44,26 +45,22 @@ def rule_alerts(
         F.to_json(field("match", "variant")).alias("match"),
     )
     usable = F.col("threshold").isNotNull() & F.coalesce(F.col("match") != "null", F.lit(False))
-    applied = enabled.where(usable).collect()
+    applied = enabled.where(usable)
+    filters = [row["match"] for row in applied.select("match").distinct().collect()]
     recent = recent_events(events, as_of, hours).select(*EVENT_COLUMNS)
     matches = [
-        F.when(F.coalesce(compile_filter(json.loads(rule["match"]), recent), F.lit(False)), F.lit(number))
-        for number, rule in enumerate(applied)
+        F.when(F.coalesce(compile_filter(json.loads(text), recent), F.lit(False)), F.lit(text)) for text in filters
     ]
     hits = (
         recent.select(
             F.coalesce("hostname", F.lit("unknown")).alias("hostname"),
             event_time("timestamp").alias("time"),
-            F.explode(F.array_compact(F.array(*matches) if matches else F.array().cast("array<int>"))).alias("rule"),
+            F.explode(F.array_compact(F.array(*matches) if matches else F.array().cast("array<string>"))).alias("match"),
         )
-        .groupBy("rule", "hostname")
+        .groupBy("match", "hostname")
         .agg(F.count("*").alias("event_count"), F.max("time").alias("last_event"))
     )
-    known = recent.sparkSession.createDataFrame(
-        [(n, r["rule_id"], r["rule_name"], r["severity"], r["threshold"]) for n, r in enumerate(applied)],
-        "rule int, rule_id string, rule_name string, severity string, threshold double",
-    )
-    alerts = hits.join(known, "rule").where("event_count >= threshold").select(
+    alerts = hits.join(applied, "match").where("event_count >= threshold").select(
         "rule_id", "rule_name", "severity", "hostname", "event_count", "last_event"
     )
     return Alerts(alerts, enabled.where(~usable))

@@ -10,15 +10,16 @@ table and a failed job can simply be re-run.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from auditlake.functions.filters import compile_filter
-from auditlake.session import path_exists
-from auditlake.sources.documents import members, object_text, read_documents
+from auditlake.functions.filters import _Schemaless, compile_document_filter, compile_filter
+from auditlake.session import configure, path_exists
+from auditlake.sources.documents import is_object, members, object_text, parsed_object, read_documents
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +43,16 @@ def find(docs: DataFrame, flt: Any) -> DataFrame:
 
 
 def find_documents(table: DataFrame, flt: Any) -> DataFrame:
-    """Rows ``(_id, collection, body)`` of a collection table matching ``flt``."""
-    return find(read_documents(table), flt).select(*DOC_COLUMNS)
+    """Rows ``(_id, collection, body)`` of a collection table matching ``flt``.
+
+    Bodies are parsed once each, inside the filter; tables written by
+    :func:`cluster_by` are read by their stored documents instead.
+    """
+    if "doc" in table.columns:
+        return find(read_documents(table), flt).select(*DOC_COLUMNS)
+    configure(table.sparkSession)
+    matches = lambda doc: is_object(doc) & F.coalesce(compile_document_filter(flt, doc), F.lit(False))
+    return table.where(F.exists(F.array(parsed_object(F.col("body"))), matches)).select(*DOC_COLUMNS)
 
 
 def document_id(batch_id: str, key: Column) -> Column:
@@ -181,37 +190,50 @@ def _layout_hint(docs: DataFrame, flt: Any) -> Column | None:
     return None
 
 
-def cluster_by(table: DataFrame, field: str, out: str, partitions: int | None = None) -> DataFrame:
+def _typed_value(doc: Column, field: str) -> tuple[Column, Column, Column]:
+    """A field's kind, its number and its text."""
+    value = _Schemaless(doc).field(field)
+    kind = F.schema_of_variant(value)
+    is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return (
+        F.when(value.isNull(), F.lit("MISSING")).otherwise(kind),
+        F.when(is_number, F.try_variant_get(value, "$", "double")),
+        F.when(kind == "STRING", F.try_variant_get(value, "$", "string")),
+    )
+
+
+def cluster_by(
+    table: DataFrame, field: str, out: str, partitions: int | None = None, lookups: Iterable[str] = ()
+) -> DataFrame:
     """Rewrite a collection table ordered by ``field`` so lookups on it skip data.
 
     The field's value is copied to typed key columns (kind, number, text);
     rows are range-partitioned and sorted on them, with ``_id`` as the last
     key so a value shared by many documents still spreads over partitions.
     Parquet keeps min/max statistics per row group, which :func:`find` uses
-    for single-field conditions.  The parsed document is stored too (as a
-    ``variant``), so lookups on the new table do not parse the bodies again.
+    for single-field conditions.  The values of ``lookups``, further fields, are
+    copied too and get Parquet bloom filters, so that looking for a value that
+    few documents have skips the row groups without it, wherever they lie.  The
+    parsed document is stored too (as a ``variant``), so lookups on the new
+    table do not parse the bodies again.
     Document content is unchanged.
     """
-    from auditlake.functions.filters import _Schemaless
-
     docs = read_documents(table)
-    kind_c, num_c, str_c = _layout_columns(field)
-    v = _Schemaless(F.col("doc")).field(field)
-    kind = F.schema_of_variant(v)
-    is_num = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    keyed = docs.select(
-        *DOC_COLUMNS,
-        "doc",
-        F.when(v.isNull(), F.lit("MISSING")).otherwise(kind).alias(kind_c),
-        F.when(is_num, F.try_variant_get(v, "$", "double")).alias(num_c),
-        F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).alias(str_c),
-    )
-    keys = (kind_c, num_c, str_c, "_id")
+    fields = [field, *(other for other in lookups if other != field)]
+    copied = [
+        column.alias(name) for f in fields for name, column in zip(_layout_columns(f), _typed_value(F.col("doc"), f))
+    ]
+    keyed = docs.select(*DOC_COLUMNS, "doc", *copied)
+    keys = (*_layout_columns(field), "_id")
     # Without a partition count the session's shuffle partitions apply and
     # adaptive execution may merge small ranges.
     ranged = keyed.repartitionByRange(partitions, *keys) if partitions else keyed.repartitionByRange(*keys)
     laid_out = ranged.sortWithinPartitions(*keys)
-    laid_out.write.mode("errorifexists").parquet(out)
+    writer = laid_out.write.mode("errorifexists")
+    for other in fields[1:]:
+        for name in _layout_columns(other)[1:]:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
+    writer.parquet(out)
     return table.sparkSession.read.parquet(out)
 
 

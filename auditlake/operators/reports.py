@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.events import (
+    DATE_COLUMN,
     as_of_column,
     event_time,
     prune_to_window,
@@ -314,6 +315,22 @@ def page(events: DataFrame, skip: int = 0, limit: int = 50) -> DataFrame:
     return ordered.limit(max(limit, 0))
 
 
+def page_after(events: DataFrame, timestamp: str | None, _id: str | None, limit: int = 50) -> DataFrame:
+    """The next ``limit`` rows in recency order after the event with this timestamp and ``_id``.
+
+    However far the reader has come, only ``limit`` rows are sorted, and an
+    event table partitioned by date is not read beyond the event's day.
+    """
+    at, own = F.col("timestamp"), F.col("_id")
+    # Nulls come last: nothing but smaller ids follows an event without a timestamp.
+    same = at.eqNullSafe(F.lit(timestamp)) & (F.lit(False) if _id is None else own.isNull() | (own < _id))
+    later = F.lit(False) if timestamp is None else at.isNull() | (at < timestamp)
+    rest = events.where(same | later)
+    if DATE_COLUMN in events.columns and timestamp is not None:
+        rest = rest.where(F.col(DATE_COLUMN).isNull() | (F.col(DATE_COLUMN) <= timestamp[:10]))
+    return rest.orderBy(*_recency()).limit(max(limit, 0))
+
+
 def page_info(events: DataFrame, skip: int = 0, limit: int = 50) -> DataFrame:
     """Paging counters: total, page size, current page and page count."""
     total = F.count(F.lit(1))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.events import DATE_COLUMN, with_defaults
+from auditlake.operators import activity
 from auditlake.operators import documents as D
 from auditlake.operators import event_table
 from auditlake.operators import logs as L
@@ -138,6 +139,13 @@ def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.recent_events(_events(spark, data_dir), as_of=AS_OF, hours=24)
 
 
+def rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, hosts and users of the last seven days for every day, from stored daily summaries."""
+    table = work_dir(spark, "daily-summaries")
+    activity.add_to_summaries(_events(spark, data_dir), "stored-events", table)
+    return activity.rolling_activity(activity.read_summaries(spark, table), days=7)
+
+
 def recent_auth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recent login and privilege events."""
     return R.recent_auth(_events(spark, data_dir), k=10)

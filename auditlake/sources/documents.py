@@ -39,9 +39,11 @@ def marked(text: Column, before: str = '"', after: str = '"') -> Column:
 
 def parsed_object(text: Column) -> Column:
     """``text`` as a variant if it is exactly one JSON value, else null."""
-    both = F.try_parse_json(marked(text))
-    whole = F.try_variant_get(both, "$[1]", "string") == F.md5(text)
-    return F.when(whole, F.variant_get(both, "$[0]", "variant"))
+    whole = lambda both: F.try_variant_get(both, "$[1]", "string") == F.md5(text)
+    # A function over one element parses it once, however often it reads the result.
+    return F.transform(
+        F.array(F.try_parse_json(marked(text))), lambda both: F.when(whole(both), F.variant_get(both, "$[0]", "variant"))
+    )[0]
 
 
 def members(text: Column) -> Column:
@@ -74,6 +76,11 @@ def object_text(entries: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
 
+def is_object(doc: Column) -> Column:
+    """Whether a parsed value is a JSON object."""
+    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+
+
 def with_documents(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed body, a variant) and ``is_document``.
 
@@ -85,10 +92,7 @@ def with_documents(df: DataFrame, body: str = "body") -> DataFrame:
     stored = next((f for f in df.schema.fields if f.name == "doc"), None)
     if stored is not None and isinstance(stored.dataType, T.VariantType):
         return df.withColumn("is_document", F.col("doc").isNotNull())
-    is_object = F.schema_of_variant(F.col("doc")).startswith("OBJECT")
-    return df.withColumn("doc", parsed_object(F.col(body))).withColumn(
-        "is_document", F.coalesce(is_object, F.lit(False))
-    )
+    return df.withColumn("doc", parsed_object(F.col(body))).withColumn("is_document", is_object(F.col("doc")))
 
 
 # Spark's limit for one parsed value.

@@ -8,12 +8,13 @@ Agents land each file under a folder that names where it came from::
 Shell history is landed under a visible file name: Spark skips files whose
 names start with a dot, so a ``.bash_history`` copied as is would be read
 as empty.  Each file is read whole, so line numbers are exact and a lone CR
-never splits a line; files are read in parallel, one task per file.
+never splits a line; files are read in parallel, one task per file.  Very
+large files can be read by several tasks each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlake.session import configure
@@ -54,6 +55,23 @@ def _whole_file_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _split_file_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of files that several tasks may read a part of each, numbered through the whole file."""
+    part = ["path", "begin"]
+    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("begin"),
+        # Rises by one from line to line of a part.
+        F.monotonically_increasing_id().alias("row"),
+    )
+    earlier = Window.partitionBy("path").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy(*part).agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    parts = parts.select(*part, "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("row") - F.col("first") + F.col("before") + 1
+    return lines.join(parts, part).select(*_origin(F.col("path")), number.alias("line_no"), "line")
+
+
 def read_logs(
     spark: SparkSession, root: str, sources: DataFrame | None = None, whole_files: bool = True
 ) -> DataFrame:
@@ -65,9 +83,9 @@ def read_logs(
     only files of enabled sources of their host are kept.
 
     Each file is one row when read whole, which bounds a file by Spark's
-    row size.  With ``whole_files=False`` files are split and read in
-    parallel, still cut only at LF, and ``line_no`` is null because a split
-    does not know how many lines came before it.
+    row size.  With ``whole_files=False`` large files are read in parts by
+    several tasks, still cut only at LF.  The lines of each part are counted
+    first, so that line numbers are the same.
     """
     name = root.rstrip("/").rsplit("/", 1)[-1]
     if name.startswith((".", "_")):
@@ -79,12 +97,7 @@ def read_logs(
     if whole_files:
         lines = _whole_file_lines(spark, root)
     else:
-        raw = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-        lines = raw.select(
-            *_origin(F.col("_metadata.file_path")),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.col("value").alias("line"),
-        )
+        lines = _split_file_lines(spark, root)
     if sources is not None:
         enabled = sources.filter(F.col("enabled")).select(
             "hostname", F.col("name").alias("source_name")

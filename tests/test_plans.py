@@ -14,8 +14,13 @@ import pytest
 
 from auditlake.operators import logs as L
 from auditlake.operators import reports as R
+from auditlake.operators.detections import rule_alerts
+from auditlake.operators.documents import cluster_by, find_documents
 from auditlake.operators.tailing import tail_events
 from auditlake.plans import runs
+from auditlake.schema import EVENT_COLUMNS
+from auditlake.session import work_dir
+from auditlake.sources.documents import read_documents
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -88,3 +93,31 @@ def test_ingestion_reads_its_lines_once(spark, sf_tiny):
         read("file_snapshots"), read("file_positions"), read("log_sources"), read("accounts"), "2026-03-31T12:00:00.000Z"
     )
     assert _scans(tailed, "content") == 1
+
+
+def test_lookups_parse_each_document_once(spark, sf_small):
+    for name in ("find_or", "find_range", "find_in"):
+        plan = getattr(runs, name)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson(") == 1, plan
+
+
+def test_equal_rules_share_one_count(spark):
+    """Made-up rules that differ in everything but their filter."""
+    bodies = [f'{{"enabled": true, "threshold": {n}, "name": "r{n}", "match": {{"user": "ann"}}}}' for n in range(1, 40)]
+    store = spark.createDataFrame([(str(i), "alert_rules", b) for i, b in enumerate(bodies)], "_id string, collection string, body string")
+    event = {c: "x" for c in EVENT_COLUMNS} | {"user": "ann", "timestamp": "2026-03-20T00:00:00Z"}
+    events = spark.createDataFrame([event | {"_id": str(i)} for i in range(20)])
+    alerts = rule_alerts(read_documents(store), events).alerts
+    assert alerts.count() == 20
+    assert alerts._jdf.queryExecution().optimizedPlan().toString().count("= ann") == 1
+
+
+def test_rare_values_skip_row_groups(spark):
+    """Made-up documents with a value in one of many files."""
+    rows = [(str(i), "c", f'{{"port": {i % 7}, "owner": "user{i}"}}') for i in range(4000)]
+    docs = spark.createDataFrame(rows, "_id string, collection string, body string")
+    table = cluster_by(docs, "port", work_dir(spark, "bloom"), partitions=8, lookups=["owner"])
+    found = find_documents(table, {"owner": "user1234"})
+    assert [r._id for r in found.collect()] == ["1234"]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() < 1500

@@ -43,7 +43,7 @@ def test_read_landed_files(spark):
         (r.source_name, r.hostname, r.username, os.path.basename(r.path), r.line_no, r.line)
         for r in read_logs(spark, root, sources, whole_files=False).collect()
     )
-    assert split == sorted((s, h, u, p, None, line) for s, h, u, p, _, line in got)
+    assert split == got
     lines = read_logs(spark, root).withColumn("inode", F.lit("0")).withColumn("landed_at", F.current_timestamp())
     accounts = spark.createDataFrame([], "hostname string, uid int, name string, entry_no int")
     events = {(r.source, r.event_type, r.user) for r in L.normalize(lines, accounts).collect()}
@@ -57,3 +57,21 @@ def test_hidden_root_is_refused(spark):
 
     with pytest.raises(ValueError):
         read_logs(spark, "/data/logs/.bash_history")
+
+
+def test_lines_of_split_files_keep_their_numbers(spark):
+    root = work_dir(spark, "split").replace("file:", "")
+    # Made-up logs: lines of many lengths, empty ones, a last line with and without an end.
+    for host, end in (("h1", b"\n"), ("h2", b"")):
+        lines = [b"x" * (i * 7 % 90) for i in range(700)] + [b"last"]
+        _write(root, f"source=syslog/host={host}/big.log", b"\n".join(lines) + end)
+    _write(root, "source=syslog/host=h3/small.log", b"one\n")
+    whole = sorted(map(tuple, read_logs(spark, root).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = read_logs(spark, root, whole_files=False)
+        assert lines.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, lines.collect())) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
