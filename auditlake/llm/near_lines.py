@@ -96,6 +96,11 @@ def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _with_marked_keys(bitmap: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(_marked(bitmap, batch.column("key").to_numpy().view(np.uint64))))
+
+
 def _variant_rows(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
@@ -234,8 +239,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy("key", "kind", "line").agg(F.min(place).alias("first")),
         "line-variants",
     )
-    met = variants.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b")
-    near = stored(_near_kept_lines(stored(variants.join(met.select("key"), "key"), "line-members")), "near-lines")
+    # Different lines meet under a key with a gap, whole lines and shortened ones under one without.
+    side = F.when(F.col("kind") == CHANGED, F.shiftleft("line", 2)).otherwise(F.when(F.col("kind") == WHOLE, 1).otherwise(-1))
+    met = variants.groupBy("key").agg(F.min(side).alias("a"), F.max(side).alias("b")).where("a != b")
+    met = stored(met.select("key"), "shared-keys")
+    # Most lines meet no other, which the bitmap tells before they are shuffled.
+    members = variants.mapInArrow(partial(_with_marked_keys, _key_filter(met)), variants.schema).join(met, "key", "left_semi")
+    members = stored(members, "line-members")
+    near = stored(_near_kept_lines(members), "near-lines")
 
     wanted = _key_filter(near.select(F.explode(F.array("line", "kept")).alias("key")))
     texts = named.mapInArrow(partial(_line_texts, wanted), "line long, words string")
