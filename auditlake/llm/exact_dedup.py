@@ -1,4 +1,4 @@
-"""Exact duplicates by merging sorted runs of text digests level by level."""
+"""Exact duplicates by grouping text digests level by level."""
 
 from __future__ import annotations
 
@@ -20,11 +20,11 @@ def exact_copies(docs: DataFrame, runs: int = 64, fan_in: int = 8) -> DataFrame:
     """Group documents whose texts are equal but for white space.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Each
-    row's normalised text becomes a SHA-256 digest.  The rows form ``runs``
-    runs sorted by digest, and each level merges ``fan_in`` neighbouring runs
-    into one, keeping per digest the smallest identifier and the count, until
-    one run is left.  Copies count as equal only if digest and length agree.
-    The merge is spread over all tasks by run and digest, and a text repeated
+    row's normalised text becomes a SHA-256 digest.  The rows are dealt to
+    ``runs`` runs, and each level groups ``fan_in`` of them together, keeping
+    per digest the smallest identifier and the count, until one run is left.
+    Copies count as equal only if digest and length agree.  Each level is
+    spread over all tasks by run and digest, and a text repeated
     a billion times enters a level as one row per run and task.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the smallest
