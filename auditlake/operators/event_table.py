@@ -36,37 +36,41 @@ def read_events(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table)
 
 
-def _as_stored(events: DataFrame) -> DataFrame:
-    """Events with the table's columns, null where they have none."""
+def _as_stored(events: DataFrame, *others: str) -> DataFrame:
+    """Events with the table's columns, null where they have none, and the ``others`` named."""
     columns = [
         (F.col(f.name) if f.name in events.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in TABLE_SCHEMA.fields
         if f.name != DATE_COLUMN
     ]
-    return events.select(*columns).withColumn(DATE_COLUMN, event_date("timestamp"))
+    return events.select(*columns, *others).withColumn(DATE_COLUMN, event_date("timestamp"))
 
 
-def not_held(rows: DataFrame, table: str) -> DataFrame:
-    """Those of ``rows`` (with the table's columns) whose ``_id`` and date no stored event has.
+def not_in(rows: DataFrame, stored: DataFrame, day: str) -> DataFrame:
+    """Those of ``rows`` whose ``_id`` and ``day`` no row of ``stored``, a table partitioned by ``day``, has.
 
-    Only the partitions of the rows' own dates are read, and the one of events
-    without a date if a row has none.  Rows of more than MOST_DAYS dates are
+    Only the partitions of the rows' own days are read, and the one of events
+    without a day if a row has none.  Rows of more than MOST_DAYS days are
     looked for between the first and the last.
     """
-    stored = read_events(rows.sparkSession, table)
-    days = [row[0] for row in rows.select(DATE_COLUMN).distinct().limit(MOST_DAYS + 1).collect()]
+    days = [row[0] for row in rows.select(day).distinct().limit(MOST_DAYS + 1).collect()]
     if len(days) <= MOST_DAYS:
-        dated = F.col(DATE_COLUMN).isin([day for day in days if day is not None])
+        dated = F.col(day).isin([value for value in days if value is not None])
     else:
-        first, last = rows.agg(F.min(DATE_COLUMN), F.max(DATE_COLUMN)).first()
-        dated = F.col(DATE_COLUMN).between(first, last)
+        first, last = rows.agg(F.min(day), F.max(day)).first()
+        dated = F.col(day).between(first, last)
         days.append(None)
-    near = stored.where(dated | F.col(DATE_COLUMN).isNull() if None in days else dated)
-    near = near.select(F.col("_id").alias("_stored"), F.col(DATE_COLUMN).alias("_day"))
-    same = (F.col("_id") == F.col("_stored")) & F.col(DATE_COLUMN).eqNullSafe(F.col("_day"))
+    near = stored.where(dated | F.col(day).isNull() if None in days else dated)
+    near = near.select(F.col("_id").alias("_stored"), F.col(day).alias("_day"))
+    same = (F.col("_id") == F.col("_stored")) & F.col(day).eqNullSafe(F.col("_day"))
     return rows.join(near, same, "left_anti")
 
 
+def not_held(rows: DataFrame, table: str) -> DataFrame:
+    """Those of ``rows`` (with the table's columns) that the event table ``table`` does not hold."""
+    return not_in(rows, read_events(rows.sparkSession, table), DATE_COLUMN)
+
+
 def append_events(events: DataFrame, table: str) -> DataFrame:
     """Add the events that ``table`` does not hold yet; returns the whole table.
 
@@ -87,6 +91,14 @@ def append_events(events: DataFrame, table: str) -> DataFrame:
     return read_events(spark, table)
 
 
+def write_version(events: DataFrame, table: str) -> DataFrame:
+    """Write all ``events`` as the new table ``table``; columns that the table lacks are kept beside its own."""
+    others = [name for name in events.columns if name not in TABLE_SCHEMA.names]
+    rows = _as_stored(events, *others)
+    rows.hint("rebalance", F.col(DATE_COLUMN)).write.partitionBy(DATE_COLUMN).parquet(table)
+    return events.sparkSession.read.schema(rows.schema).parquet(table)
+
+
 def drop_resent_events(events: DataFrame) -> DataFrame:
     """One event of each group that agrees in everything but ``_id``.
 

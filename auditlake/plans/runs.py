@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.events import DATE_COLUMN, with_defaults
-from auditlake.operators import activity
+from auditlake.operators import access, activity, archive
 from auditlake.operators import documents as D
 from auditlake.operators import event_table
 from auditlake.operators import logs as L
+from auditlake.operators import profiles
 from auditlake.operators import reports as R
 from auditlake.operators import tailing
 from auditlake.operators.collections import edit_collection as edited
@@ -324,6 +325,36 @@ def guessed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins_after_failures(_events(spark, data_dir))
 
 
+def account_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each account was last used, with those never used and those that no host lists."""
+    return access.account_review(_accounts(spark, data_dir), _events(spark, data_dir))
+
+
+def attack_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses from which passwords of several accounts were tried."""
+    return access.attack_addresses(_events(spark, data_dir))
+
+
+def breach_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts and users that an intruder may have reached after a guessed login."""
+    return access.breach_reach(_events(spark, data_dir))
+
+
+def archive_events(spark: SparkSession, data_dir: str, as_of: str = AS_OF, keep_days: int = 7) -> DataFrame:
+    """Move old events to the archive; returns the events of both places."""
+    base = work_dir(spark, "retention")
+    result = archive.archive_events(_events(spark, data_dir), f"{base}/events", f"{base}/archive", as_of, keep_days)
+    kept = result.events.select(*EVENT_COLUMNS, F.lit(None).cast("date").alias(archive.ARCHIVE_DAY))
+    return kept.unionAll(result.archive)
+
+
+def reparse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the event table anew with all lines parsed by the present rules."""
+    result = archive.write_reparsed(_events(spark, data_dir), _accounts(spark, data_dir), work_dir(spark, "events"))
+    log.info("parsing changed %d events", result.changed)
+    return result.events.select(*EVENT_COLUMNS, "changed")
+
+
 # --- document store ----------------------------------------------------------
 
 # Filters of the document lookups, as a client of the store writes them.
@@ -479,6 +510,20 @@ def restore_collections(spark: SparkSession, data_dir: str, as_of: str = "2026-0
     return restored.select("collection", "_id", "body")
 
 
+def profile_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of each collection with their types, how often they occur and how much they vary."""
+    return profiles.profile_collections(_doc_store(spark, data_dir))
+
+
+def collection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each dump of a collection added, changed and removed; unreadable dumps are reported."""
+    history = profiles.collection_history(load_table(spark, data_dir, "store_dumps"))
+    report = work_dir(spark, "unreadable-dumps")
+    history.unreadable.write.parquet(report)
+    log.info("dumps that were passed over are listed in %s", report)
+    return history.changes
+
+
 # What happens to a collection in turn: a request and what it works on.
 EDITS = (
     ("insert", "assets"),

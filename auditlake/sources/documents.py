@@ -178,6 +178,11 @@ def import_collection(dumps: DataFrame, content: str = "content") -> ImportResul
     return ImportResult(documents, failed)
 
 
+def collection_of(dump_name: str) -> Column:
+    """The collection that a dump holds: what follows the last hyphen of its name, without ``.json``."""
+    return F.regexp_replace(F.substring_index(dump_name, "-", -1), r"\.json$", "")
+
+
 @dataclass
 class Restored:
     """Documents of the newest readable dumps; dumps passed over; collections without a readable dump."""
@@ -195,9 +200,8 @@ def restore_collections(dumps: DataFrame, as_of: str) -> Restored:
     Documents of older dumps are gone on purpose and stay gone.
     """
     configure(dumps.sparkSession)
-    name = F.regexp_replace(F.substring_index("dump_name", "-", -1), r"\.json$", "")
     due = dumps.where(F.col("dumped_at") <= F.lit(as_of).cast("timestamp")).select(
-        "dump_name", "dumped_at", "content", name.alias("collection")
+        "dump_name", "dumped_at", "content", collection_of("dump_name").alias("collection")
     )
     readable = members(F.col("content")).isNotNull()
     checked = due.select("dump_name", "dumped_at", "collection", readable.alias("readable"))
