@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.llm.storing import stored
 from auditlake.llm.words import Words, mixed, powers, slices, words_of
 
 # Words under a 1 must agree, those under a 0 may differ.  Together the masks
@@ -118,8 +119,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     least ten words, four fifths of them equal, wherever the changed ones stand.
 
     The benchmark goes to the tasks in blocks of about BLOCK_BYTES of text,
-    and all documents are read once for each block, so benchmarks of any size
-    work in bounded memory.
+    and all documents are read once for each block.  What one block finds is
+    written before the next is read, so benchmarks of any size work in the
+    memory that one block takes.
 
     Returns a row for each document and item that overlap, with the longest
     overlap: its number of words and of equal words, and its first word (from
@@ -135,8 +137,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks = 1 + size // BLOCK_BYTES
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    found = [
-        docs.mapInArrow(_overlaps(_Items(items.where(block == b).toArrow())), OVERLAPS)
-        for b in range(blocks)
-    ]
-    return reduce(DataFrame.unionAll, found)
+    overlaps = lambda b: docs.mapInArrow(_overlaps(_Items(items.where(block == b).toArrow())), OVERLAPS)
+    if blocks == 1:
+        return overlaps(0)
+    return reduce(DataFrame.unionAll, [stored(overlaps(b), "overlaps") for b in range(blocks)])

@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+from auditlake.llm import decontamination
 from auditlake.llm.decontamination import benchmark_overlaps
 from auditlake.llm.near_lines import one_word_apart, without_repeated_lines
 from auditlake.llm.passages import without_repeated_passages
@@ -197,3 +198,13 @@ def test_benchmark_overlaps_are_the_longest(spark):
     benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
     rows = benchmark_overlaps(documents(spark, texts), benchmark).collect()
     assert {r.doc_id: (r.words, r.same_words) for r in rows} == want
+
+
+def test_benchmark_in_blocks_gives_the_same_overlaps(spark, monkeypatch):
+    rng = random.Random(31)
+    items = [prose(rng, 30) for _ in range(12)] + [None, ""]
+    docs = documents(spark, [f"{prose(rng, 20)} {items[i % 12]} {items[i % 7]}" for i in range(40)] + ODD_TEXTS)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    whole = sorted(benchmark_overlaps(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 500)
+    assert whole and sorted(benchmark_overlaps(docs, benchmark).collect()) == whole
