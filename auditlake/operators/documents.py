@@ -12,6 +12,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import add, and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -31,9 +33,9 @@ def find(docs: DataFrame, flt: Any) -> DataFrame:
 
     ``docs`` is in the schemaless form (a ``doc`` variant column, as from
     :func:`auditlake.sources.documents.read_documents`) or the typed form.
-    When the table was laid out by :func:`cluster_by`, single-field
-    conditions on the layout field also filter its key columns so Parquet
-    statistics can skip data; results are unchanged.
+    When the table was laid out by :func:`cluster_by`, conditions on its
+    fields also filter their key columns so Parquet statistics can skip data;
+    results are unchanged.
     """
     pred = compile_filter(flt, docs)
     hint = _layout_hint(docs, flt)
@@ -162,11 +164,14 @@ def _layout_columns(field: str) -> tuple[str, str, str]:
 
 
 def _layout_hint(docs: DataFrame, flt: Any) -> Column | None:
-    if not isinstance(flt, dict) or len(flt) != 1:
-        return None
-    (field, cond), = flt.items()
-    if field.startswith("$"):
+    """What the key columns can tell of ``flt``, if anything."""
+    if not isinstance(flt, dict) or any(field.startswith("$") for field in flt):
         return None
+    hints = [hint for hint in (_field_hint(docs, *item) for item in flt.items()) if hint is not None]
+    return reduce(and_, hints) if hints else None
+
+
+def _field_hint(docs: DataFrame, field: str, cond: Any) -> Column | None:
     _, num, text = _layout_columns(field)
     if num not in docs.columns or text not in docs.columns:
         return None
@@ -202,8 +207,57 @@ def _typed_value(doc: Column, field: str) -> tuple[Column, Column, Column]:
     )
 
 
+# Two fields are interleaved by which of this many ranges their values fall in;
+# the ranges come from about so many documents.
+RANGE_BITS = 8
+SAMPLED_DOCUMENTS = 10_000
+# Longer texts are told apart by their beginnings.
+CUT_LENGTH = 64
+
+
+def _range_cuts(table: DataFrame, fields: list[str]) -> list[tuple[list, list]]:
+    """For each field the numbers, and the texts, that cut a sample of its values into equal ranges."""
+    share = min(1.0, SAMPLED_DOCUMENTS / max(table.count(), 1))
+    docs = read_documents(table.sample(share, seed=1))
+    typed = [_typed_value(F.col("doc"), field)[1:] for field in fields]
+    rows = docs.select(*[c for num, text in typed for c in (num, F.substring(text, 1, CUT_LENGTH))]).collect()
+
+    def cuts(values: list) -> list:
+        ranges = 1 << RANGE_BITS
+        return [values[len(values) * i // ranges] for i in range(1, ranges)] if values else []
+
+    # UTF-8 order is Spark's order of strings.
+    columns = [sorted((v for v in column if v is not None), key=_byte_order) for column in zip(*rows)]
+    columns = columns or [[]] * (2 * len(fields))
+    return [(cuts(columns[i]), cuts(columns[i + 1])) for i in range(0, len(columns), 2)]
+
+
+def _byte_order(value: float | str) -> float | bytes:
+    return value.encode("utf-8") if isinstance(value, str) else value
+
+
+def _range_of(value: Column, cuts: list) -> Column:
+    """How many of ``cuts`` are not above ``value``, by binary search; 0 for no value."""
+    if not cuts:
+        return F.lit(0)
+    steps = F.lit([1 << bit for bit in reversed(range(RANGE_BITS))])
+    listed = F.lit(cuts)
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(listed[n + step - 1] <= value, n + step).otherwise(n))
+
+
+def _interleaved(first: Column, second: Column) -> Column:
+    """A number with the bits of both, in turns, so that rows near in it are near in both."""
+    bit = lambda number, i, to: F.shiftleft(F.shiftright(number, i).bitwiseAND(F.lit(1)), to)
+    return reduce(add, [bit(first, i, 2 * i + 1) + bit(second, i, 2 * i) for i in range(RANGE_BITS)])
+
+
 def cluster_by(
-    table: DataFrame, field: str, out: str, partitions: int | None = None, lookups: Iterable[str] = ()
+    table: DataFrame,
+    field: str,
+    out: str,
+    partitions: int | None = None,
+    lookups: Iterable[str] = (),
+    second: str | None = None,
 ) -> DataFrame:
     """Rewrite a collection table ordered by ``field`` so lookups on it skip data.
 
@@ -211,26 +265,36 @@ def cluster_by(
     rows are range-partitioned and sorted on them, with ``_id`` as the last
     key so a value shared by many documents still spreads over partitions.
     Parquet keeps min/max statistics per row group, which :func:`find` uses
-    for single-field conditions.  The values of ``lookups``, further fields, are
-    copied too and get Parquet bloom filters, so that looking for a value that
+    for conditions on the field.  With a ``second`` field the rows are ordered
+    by both at once, so that lookups on either skip data, though each skips less
+    than lookups on a field that orders the table alone.  The values of
+    ``lookups``, further fields, are copied too and get Parquet bloom filters, so that looking for a value that
     few documents have skips the row groups without it, wherever they lie.  The
     parsed document is stored too (as a ``variant``), so lookups on the new
     table do not parse the bodies again.
     Document content is unchanged.
     """
     docs = read_documents(table)
-    fields = [field, *(other for other in lookups if other != field)]
+    ordered = [field] if second in (None, field) else [field, second]
+    fields = [*ordered, *(other for other in lookups if other not in ordered)]
     copied = [
         column.alias(name) for f in fields for name, column in zip(_layout_columns(f), _typed_value(F.col("doc"), f))
     ]
     keyed = docs.select(*DOC_COLUMNS, "doc", *copied)
-    keys = (*_layout_columns(field), "_id")
+    keys = [*_layout_columns(field), "_id"]
+    if len(ordered) == 2:
+        ranges = []
+        for name, (numbers, texts) in zip(ordered, _range_cuts(table, ordered)):
+            _, num, text = _layout_columns(name)
+            ranges.append(_range_of(F.col(num), numbers) + _range_of(F.col(text), texts))
+        keyed = keyed.withColumn("_cell", _interleaved(*ranges))
+        keys.insert(0, "_cell")
     # Without a partition count the session's shuffle partitions apply and
     # adaptive execution may merge small ranges.
     ranged = keyed.repartitionByRange(partitions, *keys) if partitions else keyed.repartitionByRange(*keys)
-    laid_out = ranged.sortWithinPartitions(*keys)
+    laid_out = ranged.sortWithinPartitions(*keys).drop("_cell")
     writer = laid_out.write.mode("errorifexists")
-    for other in fields[1:]:
+    for other in fields[len(ordered) :]:
         for name in _layout_columns(other)[1:]:
             writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
     writer.parquet(out)

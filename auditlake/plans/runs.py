@@ -484,6 +484,13 @@ def cluster_by(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*D.DOC_COLUMNS)
 
 
+def cluster_by_two_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the collections so that lookups by ``port`` and by ``name`` both skip data; returns the documents."""
+    folder = work_dir(spark, "collection")
+    table = D.cluster_by(_doc_store(spark, data_dir), CLUSTER_FIELD, folder, second="name")
+    return table.select(*D.DOC_COLUMNS)
+
+
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every document with its id as JSON lines; returns what was written."""
     return D.export_json(_doc_store(spark, data_dir), work_dir(spark, "export"))

@@ -121,3 +121,22 @@ def test_rare_values_skip_row_groups(spark):
     assert [r._id for r in found.collect()] == ["1234"]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
     assert scan.metrics().apply("numOutputRows").value() < 1500
+
+
+def test_lookups_on_either_of_two_fields_skip_row_groups(spark):
+    """Made-up documents ordered by a number and a text that have nothing to do with each other."""
+    rows = [(str(i), "c", f'{{"port": {i * 7919 % 4000}, "owner": "user{i * 104729 % 4000:04}"}}') for i in range(4000)]
+    rows += [("odd1", "c", '{"port": "none"}'), ("odd2", "c", '{"owner": null}'), ("odd3", "c", "{}")]
+    docs = spark.createDataFrame(rows, "_id string, collection string, body string")
+    table = cluster_by(docs, "port", work_dir(spark, "two-fields"), partitions=64, second="owner")
+    assert sorted(map(tuple, table.select("_id", "collection", "body").collect())) == sorted(rows)
+    for flt in ({"port": 1234}, {"owner": "user0777"}, {"port": {"$gt": 3990}}, {"port": "none"}, {"port": 7919 % 4000, "owner": "user0729"}):
+        found = find_documents(table, flt)
+        assert sorted(r._id for r in found.collect()) == sorted(r._id for r in find_documents(docs, flt).collect())
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        assert 0 < scan.metrics().apply("numOutputRows").value() < 1300, flt
+
+
+def test_two_fields_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], "_id string, collection string, body string")
+    assert cluster_by(docs, "port", work_dir(spark, "two-fields"), second="owner").count() == 0
