@@ -75,15 +75,45 @@ def sketches(labels: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def parities(labels: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each text a row of PARITIES bits: whether an odd number of its labels fall on each.
+def parities(labels: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each text a row of bits: whether an odd number of its labels fall on each.
 
-    Two texts differ in at least as many labels as bits.
+    A row has PARITIES bits, doubled until there is one for each label.  Two
+    texts differ in at least as many labels as bits.
     """
-    texts = len(first) - 1
-    bit = np.repeat(np.arange(texts) * PARITIES, np.diff(first)) + (labels % np.uint64(PARITIES)).astype(np.int64)
-    odd = np.bincount(bit, minlength=texts * PARITIES) & 1
-    return np.packbits(odd.astype(np.uint8)).reshape(texts, PARITIES // 8)
+    size = np.diff(first)
+    bits = PARITIES << np.ceil(np.log2(np.maximum(size / PARITIES, 1))).astype(np.int64)
+    begins = np.concatenate([[0], np.cumsum(bits)])
+    bit = np.repeat(begins[:-1], size) + (labels % np.repeat(bits, size).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(bit, minlength=begins[-1]) & 1).astype(np.uint8))
+    ends = (begins // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(odd)])
+
+
+def may_be_near(a: list[bytes], size_a: np.ndarray, b: list[bytes], size_b: np.ndarray) -> np.ndarray:
+    """Which texts of ``a`` and ``b`` can be near equal, by their parities and numbers of shingles.
+
+    Long rows of bits are first folded to PARITIES bits, and pairs that these
+    leave are compared by twice as many, up to the length that both have.
+    """
+    allowed = (size_a[:, None] + size_b) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    near = np.abs(size_a[:, None] - size_b) <= allowed
+    a, b = ([np.frombuffer(odd, np.uint64) for odd in side] for side in (a, b))
+    long_a, long_b = (np.array([len(odd) for odd in side], np.int64) for side in (a, b))
+    length = PARITIES // 64
+    folded = lambda side, chosen: np.stack([np.bitwise_xor.reduce(side[i].reshape(-1, length)) for i in chosen])
+    while True:
+        i = np.flatnonzero((long_a >= length) & near.any(axis=1))
+        j = np.flatnonzero((long_b >= length) & near.any(axis=0))
+        if not len(i) or not len(j):
+            return near
+        x, y = folded(a, i), folded(b, j)
+        step = max(1, 1024 // length)
+        for at in range(0, len(i), step):
+            these = np.ix_(i[at : at + step], j)
+            apart = np.bitwise_count(x[at : at + step, None] ^ y).sum(axis=2, dtype=np.int64)
+            near[these] &= apart <= allowed[these]
+        length *= 2
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray) -> float:
@@ -120,9 +150,6 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             moved = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(labels + place.astype(np.uint64)))])
             digest = np.stack([x[first[1:]] - x[first[:-1]] for x in (sums, moved)], axis=1).view(np.int64)
             ends = pa.array(np.arange(0, keys.size + 1, SKETCHES, dtype=np.int32))
-            odd = pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(PARITIES // 8), len(texts), [None, pa.py_buffer(parities(labels, first))]
-            )
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(at, len(texts)),
@@ -130,7 +157,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(digest[:, 1]),
                     pa.ListArray.from_arrays(ends, pa.array(keys.ravel())),
                     pa.array(np.diff(first).astype(np.int64)),
-                    odd.cast(pa.binary()),
+                    parities(labels, first),
                 ],
                 names=["doc_id", "same", "order", "keys", "size", "odd"],
             )
@@ -156,24 +183,19 @@ def _possible(every: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     ``every``, each text is paired only with the one that most others can be
     near, which is enough to join large groups.
     """
-    allowed = (1 - SIMILARITY) / (1 + SIMILARITY)
     for batch in batches:
         lists = batch.column("texts")
         offsets, texts = lists.offsets.to_numpy(), lists.values
         ids, group, size, right = (
             texts.field(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "group", "size", "right")
         )
-        odd = np.frombuffer(b"".join(texts.field("odd").to_pylist()), np.uint64).reshape(len(ids), -1)
+        odd = texts.field("odd").to_pylist()
         found = [np.zeros((0, 2), np.int64)]
         for start, end, one in zip(offsets[:-1], offsets[1:], batch.column("one").to_pylist()):
             here = np.arange(start, end)
             a, b = (here, here) if one else (here[~right[start:end]], here[right[start:end]])
-            near = np.zeros((len(a), len(b)), bool)
-            for at in range(0, len(a), 64):
-                i = a[at : at + 64, None]
-                apart = np.bitwise_count(odd[i] ^ odd[b]).sum(axis=2, dtype=np.int64)
-                apart = np.maximum(apart, np.abs(size[i] - size[b]))
-                near[at : at + 64] = (apart <= (size[i] + size[b]) * allowed + 1e-6) & (group[i] != group[b])
+            near = may_be_near([odd[i] for i in a], size[a], [odd[i] for i in b], size[b])
+            near &= group[a][:, None] != group[b]
             if not near.any():
                 continue
             if not every:
@@ -231,7 +253,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Pairs of near-equal texts that connect each group."""
-    buckets = keys.select("doc_id", F.explode("keys").alias("bucket")).where("bucket != 0")
+    # Long texts have more bits to compare and count as several.
+    weight = (F.octet_length("odd") * 8 / PARITIES).cast("long").alias("weight")
+    buckets = keys.select("doc_id", weight, F.explode("keys").alias("bucket")).where("bucket != 0")
     met = stored(buckets.groupBy("bucket").count().where("count > 1"), "buckets")
     buckets = stored(buckets.join(met, "bucket"), "met")
     company = stored(buckets.groupBy("doc_id").agg(F.sum("count").alias("company")), "company")
@@ -248,7 +272,7 @@ def _links(docs: DataFrame, keys: DataFrame) -> DataFrame:
     leaders = stored(leaders.select("bucket", (-F.col("foremost.minus_id")).alias("leader")), "leaders")
     links = alike(buckets.join(leaders, "bucket").where("doc_id != leader").select("doc_id", "leader"))
     for every in (False, True):
-        blocks = _blocks(buckets.select("bucket", "doc_id"), leaders, connected(links), keys)
+        blocks = _blocks(buckets.select("bucket", "doc_id", "weight"), leaders, connected(links), keys)
         pairs = stored(blocks.mapInArrow(partial(_possible, every), "doc_id long, leader long"), "possible")
         links = links.unionAll(alike(pairs))
     return links
@@ -264,11 +288,14 @@ def _blocks(buckets: DataFrame, leaders: DataFrame, groups: DataFrame, keys: Dat
     group_of = lambda node: F.coalesce("group", node)
     home = leaders.join(groups, F.col("leader") == F.col("node"), "left").select("bucket", group_of("leader").alias("home"))
     texts = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", group_of("doc_id").alias("group")
+        "bucket", "doc_id", "weight", group_of("doc_id").alias("group")
     )
     texts = stored(texts.join(stored(home, "homes"), "bucket").withColumn("stray", F.expr("group != home")), "grouped")
     parts = texts.groupBy("bucket").agg(
-        F.ceil(F.count_if("stray") / BLOCK).alias("stray_blocks"), F.ceil(F.count_if(~F.col("stray")) / BLOCK).alias("home_blocks")
+        *[
+            F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / BLOCK).alias(name)
+            for chosen, name in ((F.col("stray"), "stray_blocks"), (~F.col("stray"), "home_blocks"))
+        ]
     )
     texts = texts.join(stored(parts.where("stray_blocks > 0"), "parts"), "bucket").join(keys.drop("keys"), "doc_id")
     number = F.xxhash64("doc_id")

@@ -7,9 +7,11 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
+import numpy as np
+
 from auditlake.llm.components import connected
 from auditlake.llm.exact_dedup import exact_copies
-from auditlake.llm.order_minhash import near_duplicates
+from auditlake.llm.order_minhash import may_be_near, near_duplicates, parities
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -116,3 +118,28 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     rows = near_duplicates(documents(spark, ["one two", "one two"], [None, 3])).collect()
     assert {(r.doc_id, r.class_id) for r in rows} == {(None, None), (3, 3)}
+
+
+def test_parities_rule_out_unrelated_texts_of_any_length_and_no_near_ones():
+    rng = np.random.default_rng(5)
+    for size in (30, 1000, 1500, 3000, 10_000, 70_000):
+        base = rng.integers(0, 1 << 63, size, np.uint64)
+        fresh = lambda n: rng.integers(0, 1 << 63, n, np.uint64)
+        changed = size // 9  # on both sides, which leaves four fifths of all labels shared
+        near = [base, np.concatenate([base[changed:], fresh(changed)]), np.concatenate([base, fresh(size // 4)]), base[size // 5 :]]
+        other = [fresh(size) for _ in range(5)]
+        texts = near + other
+        sizes = np.array([len(t) for t in texts])
+        bits = parities(np.concatenate(texts), np.concatenate([[0], np.cumsum(sizes)])).to_pylist()
+        possible = may_be_near(bits, sizes, bits, sizes)
+        assert possible[0, :4].all() and possible[:4, 0].all()
+        assert (possible[4:] == np.eye(9, dtype=bool)[4:]).all()
+
+
+def test_long_texts_with_a_passage_in_common(spark):
+    rng = random.Random(8)
+    passage = prose(rng, 3000)
+    texts = [f"{prose(rng, 3000)} {passage} {prose(rng, 3000)}" for _ in range(12)]
+    texts += [texts[3] + " and more", "so " + texts[7]]
+    classes = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert classes == {i: i for i in range(12)} | {12: 3, 13: 7}
