@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from auditlake.llm.units import UnitMemory, cut_units, unit_hashes
 from auditlake.llm.words import mixed, slices, text_bytes
 
+# Texts are encoded and decoded in parts, as the arrays on a part take many times its size.
+ENCODED_BYTES = 1 << 19
+DECODED_IDS = 1 << 17
 BLANK = "▁"
 NO_MERGE = np.int32(1 << 30)
 
@@ -198,7 +201,7 @@ def _varied(model_file: str, dropout: float, units: pa.Array, keys: np.ndarray)
 def _encoded(model_file: str, dropout: float, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy()
-        for at, texts in slices(batch.column("text"), 1 << 20):
+        for at, texts in slices(batch.column("text"), ENCODED_BYTES):
             lead = pc.if_else(pc.equal(texts, ""), "", " ")
             data, begins = text_bytes(pc.binary_join_element_wise(lead, texts, ""))
             space = (data == 0x20) | (data == 0x0A)
@@ -220,8 +223,12 @@ def _decoded(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     pieces = pieces_of(model_file)
     for batch in batches:
         lists = batch.column("ids")
-        for at in range(0, len(batch), 256):
-            part = lists.slice(at, 256)
+        all_offsets = lists.offsets.to_numpy()
+        end = 0
+        while end < len(batch):
+            at = end
+            end = max(at + 1, int(np.searchsorted(all_offsets, all_offsets[at] + DECODED_IDS, side="right")) - 1)
+            part = lists.slice(at, end - at)
             offsets = part.offsets.to_numpy()
             ids = part.values.to_numpy()[offsets[0] : offsets[-1]]
             start = pieces.first_byte[ids]
@@ -235,7 +242,7 @@ def _decoded(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             texts = pa.StringArray.from_buffers(
                 len(part), pa.py_buffer(first.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data[stays]))
             )
-            rows = batch.slice(at, 256)
+            rows = batch.slice(at, end - at)
             yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*batch.schema.names, "text"])
 
 
