@@ -14,6 +14,9 @@ from auditlake.functions.filters import compile_filter
 from auditlake.operators.reports import DEFAULT_AS_OF, recent_events
 from auditlake.schema import EVENT_COLUMNS
 
+# Rules that share a filter are given its counts in groups of about so many rules.
+RULES_AT_ONCE = 1000
+
 
 @dataclass
 class Alerts:
@@ -30,9 +33,11 @@ def rule_alerts(
 
     ``rules`` are documents (with ``_id`` and ``doc``) whose ``match`` is a
     filter of the store's query language.  Rules with equal filters share one
-    count of the events by host, and all counts are made in one pass.  Only the
-    distinct filters are read to the driver: they are written by people, and
-    become part of the query.
+    count of the events by host, and all counts are made in one pass.  Each such
+    rule may raise an alert for every host, so the rules of one filter are dealt
+    into groups, which separate tasks compare with the counts.  Only the distinct
+    filters are read to the driver: they are written by people, and become part
+    of the query.
     """
     field = lambda name, kind: F.try_variant_get("doc", f"$.{name}", kind)
     kind = lambda name: F.coalesce(F.schema_of_variant(field(name, "variant")), F.lit(""))
@@ -46,10 +51,11 @@ def rule_alerts(
     )
     usable = F.col("threshold").isNotNull() & F.coalesce(F.col("match") != "null", F.lit(False))
     applied = enabled.where(usable)
-    filters = [row["match"] for row in applied.select("match").distinct().collect()]
+    groups = F.ceil(F.count("*") / RULES_AT_ONCE).cast("int").alias("groups")
+    filters = applied.groupBy("match").agg(groups).collect()
     recent = recent_events(events, as_of, hours).select(*EVENT_COLUMNS)
     matches = [
-        F.when(F.coalesce(compile_filter(json.loads(text), recent), F.lit(False)), F.lit(text)) for text in filters
+        F.when(F.coalesce(compile_filter(json.loads(f.match), recent), F.lit(False)), F.lit(f.match)) for f in filters
     ]
     hits = (
         recent.select(
@@ -60,7 +66,14 @@ def rule_alerts(
         .groupBy("match", "hostname")
         .agg(F.count("*").alias("event_count"), F.max("time").alias("last_event"))
     )
-    alerts = hits.join(applied, "match").where("event_count >= threshold").select(
+    dealt = F.broadcast(events.sparkSession.createDataFrame(filters, "match string, groups int"))
+    tasks = max(1, sum(f.groups for f in filters))
+    hits = hits.join(dealt, "match").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    applied = applied.join(dealt, "match").withColumn(
+        "group", F.pmod(F.xxhash64("rule_id"), F.col("groups")).cast("int")
+    )
+    keys = ["match", "group"]
+    alerts = hits.repartition(tasks, *keys).join(applied.repartition(tasks, *keys), keys).where("event_count >= threshold").select(
         "rule_id", "rule_name", "severity", "hostname", "event_count", "last_event"
     )
     return Alerts(alerts, enabled.where(~usable))

@@ -92,3 +92,18 @@ def test_rule_alerts(spark):
 def test_rule_alerts_run_on_stored_rules(spark, scale):
     alerts = runs.rule_alerts(spark, os.path.join(data_root(), scale))
     assert alerts.groupBy("rule_id", "hostname").count().where(F.col("count") > 1).count() == 0
+
+
+def test_rules_of_one_filter_are_shared_among_tasks(spark):
+    """Made-up rules, all with the same filter, and one event of each host; neither side is small enough to broadcast."""
+    body = '{"enabled": true, "threshold": 1, "match": {"event_type": "x"}}'
+    rules = read_documents(spark.range(9000).select(F.col("id").cast("string").alias("_id"), F.lit(body).alias("body")))
+    event = {c: F.lit("x") for c in EVENT_COLUMNS} | {"timestamp": F.lit("2026-03-10T12:00:00Z"), "hostname": F.col("id").cast("string")}
+    events = spark.range(20).select(*[value.alias(name) for name, value in event.items()])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        alerts = rule_alerts(rules, events, as_of="2026-03-10T13:00:00Z").alerts
+        assert alerts.select("rule_id", "hostname").distinct().count() == alerts.count() == 9000 * 20
+        assert max(r["count"] for r in alerts.groupBy(F.spark_partition_id()).count().collect()) <= 9000 * 20 / 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
