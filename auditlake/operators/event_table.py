@@ -46,9 +46,11 @@ def _as_stored(events: DataFrame, *others: str) -> DataFrame:
     return events.select(*columns, *others).withColumn(DATE_COLUMN, event_date("timestamp"))
 
 
-def not_in(rows: DataFrame, stored: DataFrame, day: str) -> DataFrame:
+def not_in(rows: DataFrame, stored: DataFrame, day: str, how: str = "left_anti") -> DataFrame:
     """Those of ``rows`` whose ``_id`` and ``day`` no row of ``stored``, a table partitioned by ``day``, has.
 
+    With ``left_semi`` as ``how``, those that a row of ``stored`` has.
+
     Only the partitions of the rows' own days are read, and the one of events
     without a day if a row has none.  Rows of more than MOST_DAYS days are
     looked for between the first and the last.
@@ -63,7 +65,7 @@ def not_in(rows: DataFrame, stored: DataFrame, day: str) -> DataFrame:
     near = stored.where(dated | F.col(day).isNull() if None in days else dated)
     near = near.select(F.col("_id").alias("_stored"), F.col(day).alias("_day"))
     same = (F.col("_id") == F.col("_stored")) & F.col(day).eqNullSafe(F.col("_day"))
-    return rows.join(near, same, "left_anti")
+    return rows.join(near, same, how)
 
 
 def not_held(rows: DataFrame, table: str) -> DataFrame:
@@ -71,24 +73,32 @@ def not_held(rows: DataFrame, table: str) -> DataFrame:
     return not_in(rows, read_events(rows.sparkSession, table), DATE_COLUMN)
 
 
-def append_events(events: DataFrame, table: str) -> DataFrame:
+def _held(rows: DataFrame, table: str) -> DataFrame:
+    """Those of ``rows`` that the event table ``table`` holds."""
+    return not_in(rows, read_events(rows.sparkSession, table), DATE_COLUMN, how="left_semi")
+
+
+def append_events(events: DataFrame, table: str, ids: DataFrame | None = None, by_day: bool = False) -> DataFrame:
     """Add the events that ``table`` does not hold yet; returns the whole table.
 
     An event is held if one with its ``_id`` and date is stored, so writing
     the same events again adds nothing.  Rows of one day are brought together
-    before they are written, large days in several files.
+    before they are written, large days in several files; ``by_day`` says that
+    they already lie together.
+
+    First only the ids are compared with the stored ones, and whole events are
+    joined only if some are held.  ``ids`` gives each event's ``_id`` and
+    ``timestamp`` where they cost less than the events (repeats do no harm).
     """
-    spark, rows = events.sparkSession, _as_stored(events)
-    held = path_exists(spark, table)
-    if held:  # read twice: for the dates, and to be written
-        rows = rows.persist()
-    try:
-        new = not_held(rows, table) if held else rows
-        new.hint("rebalance", F.col(DATE_COLUMN)).write.mode("append").partitionBy(DATE_COLUMN).parquet(table)
-    finally:
-        if held:
-            rows.unpersist()
-    return read_events(spark, table)
+    rows = _as_stored(events)
+    if path_exists(events.sparkSession, table):
+        ids = (events if ids is None else ids).select("_id", event_date("timestamp").alias(DATE_COLUMN))
+        if not _held(ids, table).isEmpty():
+            rows, by_day = not_held(rows, table), False
+    if not by_day:
+        rows = rows.hint("rebalance", F.col(DATE_COLUMN))
+    rows.write.mode("append").partitionBy(DATE_COLUMN).parquet(table)
+    return read_events(events.sparkSession, table)
 
 
 def write_version(events: DataFrame, table: str) -> DataFrame:

@@ -393,6 +393,9 @@ def generic_events(lines: DataFrame) -> DataFrame:
     )
 
 
+# Lines of one day are worked on in so many parts.
+DAY_PARTS = 16
+
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
@@ -495,6 +498,11 @@ def normalize(
     )
 
 
+def line_event_ids(lines: DataFrame) -> DataFrame:
+    """``_id`` and ``timestamp`` of the events that :func:`ingest_log_lines` makes of landed lines, without parsing them."""
+    return lines.select(line_id(lines).alias("_id"), event_timestamp(None).alias("timestamp"))
+
+
 def ingest_log_lines(
     lines: DataFrame,
     accounts: DataFrame,
@@ -504,8 +512,14 @@ def ingest_log_lines(
 
     ``_id`` hashes the whole row to 128 bits, so it is unique over distinct
     rows and the same line always gets the same id.
+
+    Equal rows are brought together by the day they landed and one of
+    DAY_PARTS parts of it, so the events of a day lie together as well and can
+    be written by day without being moved again.
     """
-    distinct = lines.dropDuplicates()
+    part = F.pmod(F.xxhash64(*lines.columns), F.lit(DAY_PARTS))
+    dealt = lines.withColumn("_day", F.to_date("landed_at")).withColumn("_part", part).repartition("_day", "_part")
+    distinct = dealt.dropDuplicates().drop("_day", "_part")
     with_id = distinct.withColumn("_id", line_id(lines))
     events = normalize(with_id, accounts, ingested_at, keep=("_id", "path", "inode", "line_no"))
     return events.select("_id", *EVENT_FIELDS, "path", "inode", "line_no")

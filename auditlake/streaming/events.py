@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from auditlake.functions.events import event_time, with_defaults
 from auditlake.operators.event_table import append_events
-from auditlake.operators.logs import ingest_log_lines
+from auditlake.operators.logs import ingest_log_lines, line_event_ids
 from auditlake.operators.reports import latest_event_columns
 from auditlake.session import configure, path_exists
 
@@ -80,7 +80,7 @@ def ingest_stream(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_events(ingest_log_lines(batch, accounts), table)
+        append_events(ingest_log_lines(batch, accounts), table, ids=line_event_ids(batch), by_day=True)
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _triggered(writer, interval, available_now).start()

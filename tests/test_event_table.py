@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators import reports as R
 from auditlake.operators.event_table import append_events, not_held, read_events, write_without_resent
+from auditlake.operators.logs import ingest_log_lines, line_event_ids
 from auditlake.plans import runs
 from auditlake.schema import EVENT_COLUMNS
 from auditlake.session import work_dir
@@ -66,6 +67,23 @@ def test_additions_read_only_their_own_days(spark, monkeypatch):
     look_for("2026-03-02", "2026-03-04", None)
 
 
+def test_whole_events_are_joined_only_if_some_are_held(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(
+        "auditlake.operators.event_table.not_held", lambda rows, table: joined.append(rows.columns) or not_held(rows, table)
+    )
+    data_dir = os.path.join(data_root(), "odd")
+    lines, accounts = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("log_lines", "accounts"))
+    table = work_dir(spark, "ids-first")
+    add = lambda rows: append_events(ingest_log_lines(rows, accounts), table, ids=line_event_ids(rows), by_day=True)
+    morning, rest = lines.where("hour(landed_at) < 12"), lines.where("hour(landed_at) >= 12")
+    add(morning)
+    add(rest)
+    assert not joined
+    count = add(lines).count()
+    assert joined and count == ingest_log_lines(lines, accounts).count()
+
+
 def test_number_of_resent_events(spark):
     rows = [("1", "t", "h"), ("2", "t", "h"), ("3", "t", None), ("4", None, "h")]
     events = spark.createDataFrame(rows, "_id string, timestamp string, hostname string")
